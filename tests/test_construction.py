@@ -45,3 +45,13 @@ def test_yearweek_iso(spark):
         year_week(F.lit("2024-12-30").cast("date")).alias("b"),
     )
     assert r.collect()[0].asDict() == {"a": 202053, "b": 202501}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_month_card_summary_and_supplier_spend(spark, data_dir, folder):
+    from siteledger.plans import overview, procurement
+
+    root = f"{data_dir}/{folder}"
+    con = duck(root)
+    assert_same(overview.run_month_job_card_summary(spark, root), con, overview.MONTH_JOB_CARD_SUMMARY_SQL)
+    assert_same(procurement.run_supplier_spend_month(spark, root), con, procurement.SUPPLIER_SPEND_MONTH_SQL)
