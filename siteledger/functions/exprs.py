@@ -94,8 +94,17 @@ def count_if(cond: Column) -> Column:
 
 
 def mul_money(a: str | Column, b: str | Column) -> Column:
-    """Exact decimal product rounded back to 4 places, typed decimal(38,4)."""
-    return F.round(col(a).cast(MONEY) * col(b).cast(MONEY), 4).cast(TOTAL)
+    """Exact decimal product of two decimal(18,4) values: decimal(37,8), never rounded.
+
+    Amounts stay exact through sums; a result rounds once, when it is cast
+    to decimal(38,4) for output.
+    """
+    return col(a).cast(MONEY) * col(b).cast(MONEY)
+
+
+def exact_sum(c: str | Column) -> Column:
+    """Sum that is 0 over no rows, keeping the input's exact scale."""
+    return F.coalesce(F.sum(col(c)), F.lit(0))
 
 
 def line_amount(qty: str | Column = "qty", rate: str | Column = "rate") -> Column:

@@ -1,0 +1,21 @@
+"""Size-checked broadcast of lookup tables.
+
+A lookup side (a catalogue, a one-row-per-key summary) is broadcast only
+after its row count is measured against a bound; above the bound the join
+stays a shuffle join and adaptive execution plans it from runtime sizes.
+Broadcasting a bounded lookup also keeps a hot key on the large side from
+concentrating in one shuffle partition.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def lookup_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else as is."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -25,7 +25,7 @@ def norm(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, decimal.Decimal):
-        return str(v.quantize(decimal.Decimal("0.0001")))
+        return str(v.quantize(decimal.Decimal("0.0001"), rounding=decimal.ROUND_HALF_UP))
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
