@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from siteledger.sources.tables import cut_lineage
+
 
 def asc_nulls_first(c: str) -> Column:
     return F.col(c).asc_nulls_first()
@@ -42,30 +44,36 @@ def ranked(df: DataFrame, order: Sequence[Column], k: int | None, position: str
 
 
 def number_all(df: DataFrame, order: Sequence[Column], position: str = "position") -> DataFrame:
-    """Number every row of ``df`` in ``order`` without a single-task window."""
+    """Number every row of ``df`` in ``order`` without a single-task window.
+
+    The rows are range-partitioned and sorted on ``order``; within a
+    partition ``monotonically_increasing_id`` counts rows in that order
+    (its upper bits are the partition index). The sorted rows are
+    materialised once into the shared checkpoint folder, so the per-partition
+    counts and the numbering read the same partitioning even when adaptive
+    execution coalesces partitions.
+    """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pid = "__pid"
-    local = "__local"
     sorted_df = (
         df.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
-        .withColumn(pid, F.spark_partition_id())
-    )
-    numbered = sorted_df.withColumn(
-        local, F.row_number().over(Window.partitionBy(pid).orderBy(*order))
+        .withColumn("__mid", F.monotonically_increasing_id())
     )
-    counts = numbered.groupBy(pid).agg(F.count(F.lit(1)).alias("__n"))
+    sorted_df = cut_lineage(sorted_df)
+    pid = F.shiftrightunsigned(F.col("__mid"), 33)
+    local = F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1))
+    counts = sorted_df.groupBy(pid.alias("__pid")).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
-        pid,
+        "__pid",
         F.coalesce(
-            F.sum("__n").over(Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("__offset"),
     )
-    # One row per shuffle partition: a bounded broadcast.
-    out = numbered.join(F.broadcast(offsets), pid)
+    # One row per range partition: a bounded broadcast.
+    out = sorted_df.withColumn("__pid", pid).join(F.broadcast(offsets), "__pid")
     return out.select(
-        (F.col("__offset") + F.col(local)).cast("bigint").alias(position),
+        (F.col("__offset") + local + 1).cast("bigint").alias(position),
         *[F.col(c) for c in df.columns],
     )
