@@ -605,3 +605,26 @@ SELECT b.name, b.parent, b.idx,
             CAST(CASE WHEN COALESCE(b.rate, 0) = 0 THEN COALESCE(i.standard_rate, 0) ELSE b.rate END AS DECIMAL(19,4)) END AS amount,
   i.name IS NOT NULL AS enriched
 FROM boq_line b LEFT JOIN item_master i ON i.name = b.item_code"""
+
+BOQ_ORDER_IMPORT_SQL = f"""
+WITH latest AS (
+  SELECT project, name FROM sales_order WHERE docstatus = 1 AND project IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY project ORDER BY creation DESC, name DESC) = 1),
+resolved AS (
+  SELECT p.name AS project,
+    CASE WHEN p.sales_order IS NOT NULL AND p.sales_order <> '' THEN p.sales_order ELSE l.name END AS sales_order
+  FROM project p LEFT JOIN latest l ON l.project = p.name),
+items AS (SELECT name AS sales_order, unnest(items) AS it, generate_subscripts(items, 1) AS pos FROM sales_order),
+x AS (
+  SELECT r.project, r.sales_order, i.pos, i.it.idx AS idx, i.it.item_code AS item_code, i.it.item_name AS item_name,
+    i.it.description AS description, i.it.uom AS uom, i.it.qty AS qty, i.it.rate AS rate
+  FROM resolved r JOIN items i ON i.sales_order = r.sales_order),
+a AS (
+  SELECT * FROM x
+  WHERE NOT EXISTS (SELECT 1 FROM boq_line b WHERE b.parent = x.project AND b.item_code = x.item_code)
+  QUALIFY item_code IS NULL OR row_number() OVER (PARTITION BY project, item_code ORDER BY idx, pos) = 1)
+SELECT a.project, a.sales_order, CAST(row_number() OVER (PARTITION BY a.project ORDER BY a.idx, a.pos) AS INTEGER) AS position,
+  a.item_code, CASE WHEN a.item_name IS NOT NULL AND a.item_name <> '' THEN a.item_name ELSE a.item_code END AS title,
+  {_COST_TYPE.format(g='im.item_group')} AS item_type,
+  a.uom, a.qty, a.rate, CAST(a.qty AS DECIMAL(19,4)) * CAST(a.rate AS DECIMAL(19,4)) AS amount, a.description
+FROM a LEFT JOIN item_master im ON im.name = a.item_code"""

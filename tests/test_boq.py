@@ -16,6 +16,7 @@ CASES = [
     (boq.run_project_sales_order, boq.PROJECT_SALES_ORDER_SQL),
     (boq.run_item_cost_type, boq.ITEM_COST_TYPE_SQL),
     (boq.run_boq_item_enrichment, boq.BOQ_ITEM_ENRICHMENT_SQL),
+    (boq.run_boq_order_import, boq.BOQ_ORDER_IMPORT_SQL),
 ]
 
 
@@ -121,3 +122,21 @@ def test_sync_is_idempotent(spark, data_dir):
     second_plan, _ = boq.sync_plan(lines1, tasks1)
     assert second_plan.filter(F.col("created")).count() == 0
     assert tasks1.count() == t.task.count() + first["plan"].filter(F.col("created")).select("task").distinct().count()
+
+
+def test_order_import_replace_keeps_repeats_and_clears_lines(spark, data_dir):
+    from siteledger.sources.tables import Tables
+
+    t = Tables(spark, f"{data_dir}/sf0.01")
+    app = boq.import_boq_from_orders(t.project, t.sales_order, t.item_master, t.boq_line, "append")
+    rep = boq.import_boq_from_orders(t.project, t.sales_order, t.item_master, t.boq_line, "replace")
+    n_app, n_rep = app["added"].count(), rep["added"].count()
+    assert n_rep >= n_app > 0
+    touched = [r.project for r in rep["added"].select("project").distinct().collect()]
+    new = rep["lines"].filter(F.col("parent").isin(touched))
+    assert new.count() == n_rep
+    assert new.filter(F.col("row_type") != "Sub-Section").count() == 0
+    # Append numbers new lines after each project's highest stored idx.
+    top = {r.parent: r.m for r in t.boq_line.groupBy("parent").agg(F.max("idx").alias("m")).collect()}
+    for r in app["lines"].join(app["added"].select(F.col("project").alias("parent")).distinct(), "parent").groupBy("parent").agg(F.max("idx").alias("m")).collect():
+        assert r.m > top.get(r.parent, 0)
