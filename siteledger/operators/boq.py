@@ -57,8 +57,15 @@ def assign_sections(lines: DataFrame, block: int = BLOCK) -> DataFrame:
     within = Window.partitionBy("parent", "__blk").orderBy("idx").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    lw = lw.withColumn("__local", F.max(F.when(F.col("is_section"), F.col("idx"))).over(within))
-    blocks = lw.groupBy("parent", "__blk").agg(F.max("__local").alias("__last"))
+    sec_idx = F.when(F.col("is_section"), F.col("idx"))
+    lw = lw.withColumn("__local", F.max(sec_idx).over(within))
+    # The block summary comes straight from the scan with map-side partial
+    # aggregation, so only one row per (project, block) is shuffled for it.
+    blocks = (
+        lines.select("parent", blk.alias("__blk"), F.when(is_sec, F.col("idx")).alias("__s"))
+        .groupBy("parent", "__blk")
+        .agg(F.max("__s").alias("__last"))
+    )
     before = Window.partitionBy("parent").orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = blocks.select("parent", "__blk", F.max("__last").over(before).alias("__carry"))
     out = lw.join(carry, ["parent", "__blk"], "left")

@@ -84,3 +84,9 @@ def apply_uploads(uploads: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
 def run_boq_paste_ingest(spark: SparkSession, root: str) -> DataFrame:
     kept, _ = parse_uploads(Tables(spark, root).boq_upload)
     return kept
+
+
+def run_boq_upload_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The BOQ line table after applying every pasted upload in order."""
+    t = Tables(spark, root)
+    return apply_uploads(t.boq_upload, t.boq_line)["lines"]

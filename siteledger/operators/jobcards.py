@@ -351,22 +351,34 @@ def item_spend_by_project(cards: DataFrame, tasks: DataFrame, items: DataFrame)
     )
 
 
-def item_usage_distinct_approx(cards: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per material item: exact line count and estimated distinct cards and projects.
-
-    HyperLogLog++ sketches merge across partitions, so an item used on a
-    third of all cards never funnels its card names into one task.
+def item_usage_distinct_approx(cards: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Per material item: line count, and distinct cards and projects using it.
+
+    With ``rsd=None`` (the default) the distinct counts are exact: Spark
+    de-duplicates (item, card) pairs in a first aggregation and counts them
+    per item in a second, both with map-side partial aggregation, so an item
+    used on a third of all cards is spread over many tasks. With ``rsd`` set
+    they are HyperLogLog++ estimates of that relative standard deviation,
+    whose mergeable sketches shuffle less when items have very many users;
+    a sketch holds about ``(1.04 / rsd) ** 2`` registers per item and task,
+    so small ``rsd`` values cost memory.
     """
     m = cards.select(F.col("name").alias("card"), "project", F.explode("materials").alias("m")).select(
         "card", "project", F.col("m.item_code").alias("item_code")
     )
+    if rsd is None:
+        cards_n = F.countDistinct("card")
+        projects_n = F.countDistinct("project")
+    else:
+        cards_n = F.approx_count_distinct("card", rsd)
+        projects_n = F.approx_count_distinct("project", rsd)
     return (
         m.filter(F.col("item_code").isNotNull())
         .groupBy("item_code")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.approx_count_distinct("card", rsd).cast("double").alias("cards_est"),
-            F.approx_count_distinct("project", rsd).cast("double").alias("projects_est"),
+            cards_n.cast("double").alias("cards_est"),
+            projects_n.cast("double").alias("projects_est"),
         )
     )
 

@@ -177,8 +177,12 @@ def task_status_mix(tasks: DataFrame) -> DataFrame:
 
 
 def kpis(tables: Tables, as_of=AS_OF, capped: bool = False) -> DataFrame:
-    """Headline counts: open projects, active and overdue tasks, month cards, draft requests
-    are omitted here (requests live in procurement); completed this month."""
+    """Headline counts: open projects, active and overdue tasks, tasks completed
+    this month and this month's job cards.
+
+    Counts are over the full relations; ``capped=True`` counts the capped
+    lists instead, as a page showing only those lists would.
+    """
     t = tables.task
     p = tables.project
     c = tables.job_card
@@ -189,7 +193,7 @@ def kpis(tables: Tables, as_of=AS_OF, capped: bool = False) -> DataFrame:
         overdue = overdue_tasks(t, as_of).agg(F.count(F.lit(1)).alias("overdue_tasks"))
         cards = month_job_cards(c, as_of).agg(F.count(F.lit(1)).alias("month_cards"))
         done = completed_since(t, m).agg(F.count(F.lit(1)).alias("completed_month"))
-        return projects.crossJoin(active).crossJoin(overdue).crossJoin(cards).crossJoin(done)
+        return projects.crossJoin(active).crossJoin(overdue).crossJoin(done).crossJoin(cards)
     task_row = t.agg(
         count_if(F.col("status").isin(OPEN_OR_WORKING)).alias("active_tasks"),
         count_if(F.col("status").isin(OPEN_OR_WORKING) & (F.col("exp_end_date") < lit_date(as_of))).alias(
@@ -261,6 +265,10 @@ def run_task_status_mix(spark: SparkSession, root: str) -> DataFrame:
     return task_status_mix(Tables(spark, root).task)
 
 
+def run_construction_kpis(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    return kpis(Tables(spark, root), as_of)
+
+
 # ---- reference SQL (DuckDB), used by the tests --------------------------------------
 
 OPEN_PROJECTS_SQL = """
@@ -325,3 +333,12 @@ SELECT status, COUNT(*) AS cnt,
   CAST(floor(COUNT(*) / (SUM(COUNT(*)) OVER ()) * 100 + 0.5) AS BIGINT) AS pct
 FROM task WHERE status IN ('Open', 'Working') GROUP BY status
 """
+
+CONSTRUCTION_KPIS_SQL = """
+SELECT
+  (SELECT COUNT(*) FROM project WHERE status = 'Open') AS projects,
+  (SELECT COUNT(*) FROM task WHERE status IN ('Open', 'Working')) AS active_tasks,
+  (SELECT COUNT(*) FROM task WHERE status IN ('Open', 'Working') AND exp_end_date < DATE '2026-03-20') AS overdue_tasks,
+  (SELECT COUNT(*) FROM task WHERE status = 'Completed' AND modified >= TIMESTAMP '2026-03-01 00:00:00') AS completed_month,
+  (SELECT COUNT(*) FROM job_card WHERE CAST(creation AS DATE) >= DATE '2026-03-01') AS month_cards
+"""

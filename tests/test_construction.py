@@ -15,6 +15,7 @@ CASES = [
     (c.run_weekly_completions, c.WEEKLY_COMPLETIONS_SQL),
     (c.run_project_progress, c.PROJECT_PROGRESS_SQL),
     (c.run_task_status_mix, c.TASK_STATUS_MIX_SQL),
+    (c.run_construction_kpis, c.CONSTRUCTION_KPIS_SQL),
 ]
 
 

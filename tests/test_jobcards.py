@@ -41,3 +41,14 @@ def test_item_usage_estimates_within_five_percent(spark, data_dir, folder):
         assert r.lines == lines
         for est, want in ((r.cards_est, cards), (r.projects_est, projects)):
             assert (want == 0 and est == 0) or abs(est - want) <= 0.05 * want
+
+
+def test_item_usage_sketch_option_within_bound(spark, data_dir):
+    from siteledger.sources.tables import Tables
+
+    cards = Tables(spark, f"{data_dir}/sf0.01").job_card
+    exact = {r.item_code: r for r in jc.item_usage_distinct_approx(cards).collect()}
+    est = {r.item_code: r for r in jc.item_usage_distinct_approx(cards, rsd=0.01).collect()}
+    assert set(est) == set(exact)
+    for code, r in exact.items():
+        assert abs(est[code].cards_est - r.cards_est) <= 0.05 * r.cards_est
