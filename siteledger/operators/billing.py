@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.functions.exprs import MONEY, TOTAL, blank, filled, mul_money, n0_money
+from siteledger.functions.lookup import lookup_side
 from siteledger.operators.boq import resolve_sales_order
 from siteledger.operators.jobcards import job_card_totals, sum_amounts
 from siteledger.sources.tables import Tables
@@ -260,7 +261,15 @@ def invoice_tasks(tasks: DataFrame, projects: DataFrame, orders: DataFrame) -> d
     t = tasks.filter(blank("sales_invoice"))
     p = projects.select(F.col("name").alias("project"), F.col("customer").alias("__customer"), F.lit(True).alias("__known"))
     so = resolve_sales_order(projects, orders).select("project", F.col("sales_order").alias("__so"))
-    j = t.join(p, "project", "left").join(so, "project", "left")
+    # Tasks without a project skip the joins, so their NULL keys never meet in one partition.
+    with_project = t.filter(filled("project")).join(lookup_side(p), "project", "left").join(lookup_side(so), "project", "left")
+    without = t.filter(blank("project")).select(
+        "*",
+        F.lit(None).cast("string").alias("__customer"),
+        F.lit(None).cast("boolean").alias("__known"),
+        F.lit(None).cast("string").alias("__so"),
+    )
+    j = with_project.unionByName(without)
     reason = (
         F.when(blank("project"), F.lit("no project"))
         .when(F.col("__known").isNull() | blank("__customer"), F.lit("no customer"))
@@ -324,7 +333,7 @@ def run_task_sales_invoicing(spark: SparkSession, root: str) -> DataFrame:
     return invoice_tasks(t.task, t.project, t.sales_order)["rows"]
 
 
-# ---- reference SQL (DuckDB), used by the tests --------------------------------------
+# ---- SQL stating each result for DuckDB, used by the tests -------------------------
 
 _M = """m AS (SELECT j.name AS card, j.project, j.set_warehouse, x.idx, x.item_code, x.qty, x.uom, x.rate,
     CASE WHEN x.warehouse IS NOT NULL AND x.warehouse <> '' THEN x.warehouse

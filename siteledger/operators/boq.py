@@ -177,9 +177,16 @@ def rejected_projects(summary: DataFrame) -> DataFrame:
 
 
 def existing_links(lines: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Lines with ``linked``: true when the line's task link names an existing task."""
+    """Lines with ``linked``: true when the line's task link names an existing task.
+
+    Many lines have no link. Only linked lines take part in the join, so
+    the NULL keys never pile up in one shuffle partition.
+    """
     names = tasks.select(F.col("name").alias("task"), F.lit(True).alias("linked")).dropDuplicates(["task"])
-    return lines.join(names, "task", "left").withColumn("linked", F.coalesce("linked", F.lit(False)))
+    has = filled("task")
+    joined = lines.filter(has).join(names, "task", "left").withColumn("linked", F.coalesce("linked", F.lit(False)))
+    rest = lines.filter(~has).withColumn("linked", F.lit(False))
+    return joined.unionByName(rest)
 
 
 def boq_sync_counts(lines: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -534,7 +541,7 @@ def run_boq_item_enrichment(spark: SparkSession, root: str) -> DataFrame:
     return enrich_boq_lines(t.boq_line, t.item_master)
 
 
-# ---- reference SQL (DuckDB), used by the tests --------------------------------------
+# ---- SQL stating each result for DuckDB, used by the tests -------------------------
 
 _ASSIGNED = """assigned AS (
   SELECT *, COALESCE(row_type = 'Section', false) AS is_section,

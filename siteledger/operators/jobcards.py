@@ -88,7 +88,7 @@ def bins(items: DataFrame) -> DataFrame:
 def enrich_job_cards(cards: DataFrame, tasks: DataFrame, projects: DataFrame) -> DataFrame:
     """Each card's project from its task, and customer from that project."""
     t = tasks.select(F.col("name").alias("task"), F.col("project").alias("t_project")).dropDuplicates(["task"])
-    p = projects.select(F.col("name").alias("p_name"), F.col("customer").alias("p_customer"))
+    p = lookup_side(projects.select(F.col("name").alias("p_name"), F.col("customer").alias("p_customer")))
     j = cards.select(F.col("name").alias("card"), "task").join(t, "task", "left")
     proj = F.when(filled("t_project"), F.col("t_project"))
     j = j.withColumn("project", proj).join(p, F.col("project") == F.col("p_name"), "left")
@@ -429,7 +429,7 @@ def run_item_usage_distinct_approx(spark: SparkSession, root: str) -> DataFrame:
     return item_usage_distinct_approx(Tables(spark, root).job_card)
 
 
-# ---- reference SQL (DuckDB), used by the tests --------------------------------------
+# ---- SQL stating each result for DuckDB, used by the tests -------------------------
 
 _MAT_COLS = "mat AS (SELECT card, set_warehouse, project, docstatus, m.idx, m.item_code, m.item_name, m.qty, m.uom, m.warehouse, m.rate, m.amount FROM mat0)"
 _SVC = """svc0 AS (SELECT j.name AS card, j.project, j.docstatus, s FROM job_card j CROSS JOIN UNNEST(j.services) AS u(s)),

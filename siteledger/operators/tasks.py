@@ -270,7 +270,7 @@ def run_task_tree_integrity(spark: SparkSession, root: str) -> DataFrame:
     return tree_integrity(Tables(spark, root).task)
 
 
-# ---- reference SQL (DuckDB), used by the tests --------------------------------------
+# ---- SQL stating each result for DuckDB, used by the tests -------------------------
 
 _CLOSURE = """closure AS (
   WITH RECURSIVE walk(task, ancestor, depth) AS (

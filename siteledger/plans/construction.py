@@ -269,7 +269,7 @@ def run_construction_kpis(spark: SparkSession, root: str, as_of=AS_OF) -> DataFr
     return kpis(Tables(spark, root), as_of)
 
 
-# ---- reference SQL (DuckDB), used by the tests --------------------------------------
+# ---- SQL stating each result for DuckDB, used by the tests -------------------------
 
 OPEN_PROJECTS_SQL = """
 SELECT row_number() OVER (ORDER BY expected_end_date ASC NULLS FIRST, name) AS position,

@@ -170,11 +170,21 @@ def headline(sales: DataFrame, purchases: DataFrame, as_of=AS_OF) -> DataFrame:
     )
 
 
-def finance(tables: Tables, as_of=AS_OF) -> dict[str, DataFrame]:
-    """The whole finance dashboard as lazy DataFrames."""
+def finance(tables: Tables, as_of=AS_OF, payments: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The whole finance dashboard as lazy DataFrames.
+
+    ``payments`` is the payment-entry register ``(payment_type, docstatus,
+    posting_date, paid_amount)``; money in and out this month is included
+    when it is given.
+    """
     si, pi = tables.sales_invoice, tables.purchase_invoice
     ar, ap = aging(si, as_of), aging(pi, as_of)
-    return {
+    extra = {}
+    if payments is not None:
+        from siteledger.plans.procurement import payments_month
+
+        extra["payments"] = payments_month(payments, as_of)
+    return extra | {
         "kpis": headline(si, pi, as_of),
         "ar_aging": ar,
         "ap_aging": ap,
@@ -272,7 +282,7 @@ def run_project_margin(spark: SparkSession, root: str) -> DataFrame:
     return project_margin(t.project, t.sales_invoice, t.purchase_invoice, t.job_card)
 
 
-# ---- reference SQL (DuckDB), used by the tests --------------------------------------
+# ---- SQL stating each result for DuckDB, used by the tests -------------------------
 
 _AGING_SQL = """
 SELECT

@@ -279,7 +279,7 @@ def run_working_hours_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return working_hours_quantiles(t.attendance, t.employee)
 
 
-# ---- reference SQL (DuckDB), used by the tests --------------------------------------
+# ---- SQL stating each result for DuckDB, used by the tests -------------------------
 
 _ONCE = "(SELECT DISTINCT * FROM attendance)"
 

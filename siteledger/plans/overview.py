@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.functions.exprs import TOTAL, count_if, lit_date, month_start, pct, sum0
+from siteledger.functions.ranking import ranked
 from siteledger.plans.construction import card_total_cost, month_cards, open_projects
 from siteledger.plans.equipment import OPERATIONAL, assets_by_status
+from siteledger.plans.finance import draft_total, open_sales_orders
 from siteledger.plans.labour import attendance_today_by_status, submitted_on
+from siteledger.plans.procurement import open_purchase_orders
 from siteledger.sources.tables import Tables
 
 AS_OF = dt.date(2026, 3, 20)
@@ -95,20 +98,45 @@ def overview_kpis(
     )
 
 
-def overview(tables: Tables, assets: DataFrame, as_of=AS_OF) -> dict[str, DataFrame]:
-    """The whole overview as lazy DataFrames; ``assets`` comes from the asset register."""
+def overview(
+    tables: Tables,
+    assets: DataFrame,
+    as_of=AS_OF,
+    requests: DataFrame | None = None,
+    purchase_orders: DataFrame | None = None,
+) -> dict[str, DataFrame]:
+    """The whole overview as lazy DataFrames.
+
+    ``assets``, ``requests`` and ``purchase_orders`` come from the asset,
+    material-request and purchase-order registers; the figures that need
+    a register that is not given are left out.
+    """
     t = tables
-    cards = month_cards(t.job_card, as_of)
-    return {
+    cards = month_cards(t.job_card, as_of).select("name", "status", card_total_cost().alias("total_cost"))
+    m = lit_date(month_start(as_of))
+
+    def month_sum(df: DataFrame) -> DataFrame:
+        return df.filter((F.col("docstatus") == 1) & (F.col("posting_date") >= m)).agg(sum0("grand_total").alias("total"))
+
+    out = {
         "kpis": overview_kpis(
             t.project, t.task, t.employee, t.attendance, t.sales_invoice, t.purchase_invoice, assets, as_of
         ),
         "projects": open_projects(t.project, 5),
-        "fjc": cards.select("name", "status", card_total_cost().alias("total_cost")),
+        "fjc": ranked(cards, [F.col("name").asc()], 100),
         "job_card_month_summary": month_job_card_summary(t.job_card, as_of),
         "att_today": attendance_today_by_status(t.attendance, as_of),
         "assets": assets_by_status(assets),
+        "invoices_due": draft_total(t.purchase_invoice),
+        "pi_month": month_sum(t.purchase_invoice),
+        "si_month": month_sum(t.sales_invoice),
+        "sos": open_sales_orders(t.sales_order),
     }
+    if requests is not None:
+        out["mr_count"] = requests.agg(count_if(F.col("docstatus") == 0).alias("count"))
+    if purchase_orders is not None:
+        out["pos"] = open_purchase_orders(purchase_orders)
+    return out
 
 
 def run_month_job_card_summary(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:

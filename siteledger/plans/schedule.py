@@ -1,7 +1,7 @@
 """Project schedule: Gantt rows, spans, calendars and statistics for all projects.
 
-The reference view builds one project's Gantt chart in the browser by a
-depth-first walk. Here every project's rows are built at once: the task
+A Gantt view lists a project, then depth-first its task tree with each
+task's job cards. Here every project's rows are built at once: the task
 tree is walked downwards one level per equi-join, each row carries its
 path of sort keys from the project root, and the depth-first position is
 the rank of that path. Ranking uses a range-partitioned global sort, so a
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.functions.exprs import TOTAL, count_if, filled, lit_date, n0_money
+from siteledger.functions.lookup import lookup_side
 from siteledger.functions.ranking import number_all
 from siteledger.sources.tables import Tables, cut_lineage
 
@@ -55,7 +56,7 @@ def delayed(as_of) -> Column:
 
 def project_tasks(projects: DataFrame, tasks: DataFrame) -> DataFrame:
     """Tasks whose project names an existing project."""
-    return tasks.join(projects.select(F.col("name").alias("project")), "project", "left_semi")
+    return tasks.join(lookup_side(projects.select(F.col("name").alias("project"))), "project", "left_semi")
 
 
 def schedule_stats(projects: DataFrame, tasks: DataFrame, cards: DataFrame, as_of=AS_OF) -> DataFrame:
@@ -183,7 +184,7 @@ def schedule_rows(projects: DataFrame, tasks: DataFrame, cards: DataFrame, as_of
     t = tasks.filter(F.col("project").isNotNull()).select(
         "name", "project", "parent_task", "lft", "subject", "status", "progress", "exp_start_date", "exp_end_date"
     )
-    t = t.join(projects.select(F.col("name").alias("project")), "project", "left_semi")
+    t = t.join(lookup_side(projects.select(F.col("name").alias("project"))), "project", "left_semi")
     roots = t.filter(~filled("parent_task")).select(
         "*",
         F.array(_task_key()).alias("path"),
@@ -283,7 +284,7 @@ def schedule_rows(projects: DataFrame, tasks: DataFrame, cards: DataFrame, as_of
     rows = rows.join(kids, "row_key", "left").withColumn("has_children", F.coalesce("has_children", F.lit(False)))
     numbered = number_all(rows, [F.col("project").asc(), F.col("path").asc()], position="__g")
     first = numbered.groupBy("project").agg(F.min("__g").alias("__first"))
-    out = numbered.join(first, "project")
+    out = numbered.join(lookup_side(first), "project")
     return out.select(
         "project",
         (F.col("__g") - F.col("__first") + 1).cast("bigint").alias("position"),
@@ -348,7 +349,7 @@ def run_project_schedule(spark: SparkSession, root: str, as_of=AS_OF) -> DataFra
     return schedule_rows(t.project, t.task, t.job_card, as_of)
 
 
-# ---- reference SQL (DuckDB), used by the tests --------------------------------------
+# ---- SQL stating each result for DuckDB, used by the tests -------------------------
 
 SCHEDULE_PROJECTS_SQL = """
 SELECT row_number() OVER (ORDER BY status ASC NULLS FIRST, expected_end_date ASC NULLS FIRST, modified DESC NULLS LAST, name) AS position,

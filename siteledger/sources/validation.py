@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.functions.exprs import COST_TYPES, TASK_STATUSES, blank, filled
+from siteledger.functions.lookup import lookup_side
 from siteledger.sources.tables import Tables
 
 ROW_TYPES = ["Section", "Sub-Section"]
@@ -61,7 +62,7 @@ def validate_tables(
     ``valid_job_card``; a row with any violation (for a card, also one of
     its lines) is withheld from the valid output.
     """
-    bl = _with_link(boq_line_defaults(lines), F.col("parent"), _keys(projects), "__parent_ok")
+    bl = _with_link(boq_line_defaults(lines), F.col("parent"), lookup_side(_keys(projects)), "__parent_ok")
     bl_rules = _violations(
         bl,
         "boq_line",
@@ -90,7 +91,7 @@ def validate_tables(
             _rule(~F.col("status").isin(CARD_STATUSES), "enum:status"),
         ],
     )
-    item_keys = _keys(items)
+    item_keys = lookup_side(_keys(items))
 
     def line_rules(kind: str, arr: str, extra: bool) -> DataFrame:
         ln = cards.select(F.col("name").alias("__card"), F.explode(F.coalesce(arr, F.array())).alias("l")).select(
