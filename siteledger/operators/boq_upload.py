@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siteledger.functions.exprs import MONEY
-from siteledger.sources.boq_paste import parse_uploads
+from siteledger.sources.boq_paste import parse_uploads, trim_ws
 from siteledger.sources.tables import Tables
 
 
@@ -36,7 +36,7 @@ def apply_uploads(uploads: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
         F.col("name").alias("upload"),
         "project",
         "uploaded_at",
-        (F.lower(F.trim(F.coalesce("mode", F.lit("")))) == "replace").alias("replace"),
+        (F.lower(trim_ws(F.coalesce("mode", F.lit("")))) == "replace").alias("replace"),
     )
     counts = kept.groupBy("upload").agg(F.count(F.lit(1)).alias("n"))
     u = once.join(counts, "upload")
