@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteledger.functions.combine import one_row, with_total
 from siteledger.functions.exprs import (
     TOTAL,
     count_if,
@@ -162,11 +163,10 @@ def project_progress(projects: DataFrame, tasks: DataFrame, as_of=AS_OF) -> Data
 def status_mix(df: DataFrame, status: str = "status", count_name: str = "cnt") -> DataFrame:
     """Count per status with its whole-percent share of all rows.
 
-    The total is a one-row aggregate joined to the grouped counts.
+    The total is a window sum over the grouped counts, one row per status.
     """
     counts = df.groupBy(status).agg(F.count(F.lit(1)).alias(count_name))
-    tot = counts.agg(F.sum(count_name).alias("__total"))
-    return counts.crossJoin(tot).select(
+    return with_total(counts, count_name).select(
         status, count_name, pct(F.col(count_name), F.col("__total")).alias("pct")
     )
 
@@ -193,7 +193,7 @@ def kpis(tables: Tables, as_of=AS_OF, capped: bool = False) -> DataFrame:
         overdue = overdue_tasks(t, as_of).agg(F.count(F.lit(1)).alias("overdue_tasks"))
         cards = month_job_cards(c, as_of).agg(F.count(F.lit(1)).alias("month_cards"))
         done = completed_since(t, m).agg(F.count(F.lit(1)).alias("completed_month"))
-        return projects.crossJoin(active).crossJoin(overdue).crossJoin(done).crossJoin(cards)
+        return one_row(projects, active, overdue, done, cards)
     task_row = t.agg(
         count_if(F.col("status").isin(OPEN_OR_WORKING)).alias("active_tasks"),
         count_if(F.col("status").isin(OPEN_OR_WORKING) & (F.col("exp_end_date") < lit_date(as_of))).alias(
@@ -205,7 +205,7 @@ def kpis(tables: Tables, as_of=AS_OF, capped: bool = False) -> DataFrame:
     )
     projects = p.agg(count_if(F.col("status") == "Open").alias("projects"))
     cards = month_cards(c, as_of).agg(F.count(F.lit(1)).alias("month_cards"))
-    return projects.crossJoin(task_row).crossJoin(cards)
+    return one_row(projects, task_row, cards)
 
 
 def construction(tables: Tables, as_of=AS_OF) -> dict[str, DataFrame]:

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siteledger.functions.combine import one_row
 from siteledger.functions.exprs import count_if, lit_date, sum0
 from siteledger.functions.ranking import ranked
 from siteledger.plans.construction import status_mix
@@ -97,7 +98,7 @@ def equipment_kpis(assets: DataFrame, tasks: DataFrame, repairs: DataFrame, as_o
         F.count(F.lit(1)).alias("repairs"),
         sum0(F.when(in_year, F.col("repair_cost"))).alias("repair_cost_ytd"),
     )
-    return a.crossJoin(m).crossJoin(r).select(
+    return one_row(a, m, r).select(
         "assets",
         "operational",
         "under_maintenance",

@@ -2,8 +2,8 @@
 
 Receivables and payables share one implementation. Every headline figure
 over one invoice table is computed in a single aggregate, so each table is
-scanned once per dashboard rather than once per figure; one-row aggregates
-are then combined with a cross join of single rows.
+scanned once per dashboard rather than once per figure; the one-row
+aggregates are then stacked and folded into one row, with no join.
 
 "Unpaid" means submitted (docstatus 1) with ``outstanding_amount > 0``, so
 credit notes (negative outstanding) are excluded. Aging counts the days
@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteledger.functions.combine import one_row
 from siteledger.functions.exprs import (
     TOTAL,
     add_months,
@@ -99,7 +100,7 @@ def month_totals(sales: DataFrame, purchases: DataFrame, as_of=AS_OF) -> DataFra
             F.count(F.lit(1)).alias(f"{prefix}_count"),
         )
 
-    return side(sales, "sales").crossJoin(side(purchases, "purchase"))
+    return one_row(side(sales, "sales"), side(purchases, "purchase"))
 
 
 def monthly_trend(sales: DataFrame, purchases: DataFrame, as_of=AS_OF) -> DataFrame:
@@ -154,7 +155,7 @@ def headline(sales: DataFrame, purchases: DataFrame, as_of=AS_OF) -> DataFrame:
             count_if(in_month).alias(f"{month_p}_count"),
         )
 
-    both = side(sales, "ar", "sales_month").crossJoin(side(purchases, "ap", "purchases_month"))
+    both = one_row(side(sales, "ar", "sales_month"), side(purchases, "ap", "purchases_month"))
     net = (F.col("ar_total") - F.col("ap_total")).cast(TOTAL)
     return both.select(
         "ar_total",

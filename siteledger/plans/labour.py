@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from siteledger.functions.combine import one_row
 from siteledger.functions.exprs import (
     add_months,
     count_if,
@@ -86,8 +87,12 @@ def headcount(employees: DataFrame) -> DataFrame:
 
 def attendance_share_of_headcount(attendance: DataFrame, employees: DataFrame, as_of=AS_OF) -> DataFrame:
     """The day's attendance per status as a share of active headcount (need not total 100)."""
-    counts = attendance_today_by_status(attendance, as_of)
-    return counts.crossJoin(headcount(employees)).select(
+    counts = attendance_today_by_status(attendance, as_of).withColumn("__status_row", F.lit(True))
+    head = headcount(employees).withColumn("__status_row", F.lit(False))
+    # One small relation: the day's status counts plus the headcount row.
+    both = counts.unionByName(head, allowMissingColumns=True)
+    both = both.withColumn("headcount", F.max("headcount").over(Window.partitionBy()))
+    return both.filter("__status_row").select(
         "status", "cnt", pct(F.col("cnt"), F.col("headcount")).alias("pct")
     )
 
@@ -175,10 +180,7 @@ def labour_kpis(
     )
     sl = slips.agg(count_if(F.col("docstatus") == 0).alias("draft_slips"))
     return (
-        headcount(employees)
-        .crossJoin(day)
-        .crossJoin(lv)
-        .crossJoin(sl)
+        one_row(headcount(employees), day, lv, sl)
         .select(
             "headcount",
             "present",

@@ -1,7 +1,7 @@
 """Company overview: projects, task health, attendance, assets and the month's profit.
 
-The KPI row is a cross join of one-row aggregates, one per input table, so
-each table is scanned once.
+The KPI row gathers one-row aggregates, one per input table, so each table
+is scanned once; they are stacked and folded into one row, with no join.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteledger.functions.combine import one_row
 from siteledger.functions.exprs import TOTAL, count_if, lit_date, month_start, pct, sum0
 from siteledger.functions.ranking import ranked
 from siteledger.plans.construction import card_total_cost, month_cards, open_projects
@@ -70,14 +71,7 @@ def overview_kpis(
         count_if(s.isin(OPERATIONAL)).alias("operational"),
         count_if(s == "Out of Order").alias("out_of_order"),
     )
-    row = (
-        p.crossJoin(tk)
-        .crossJoin(e)
-        .crossJoin(a)
-        .crossJoin(ast)
-        .crossJoin(month_sum(sales, "__sales"))
-        .crossJoin(month_sum(purchases, "__purchases"))
-    )
+    row = one_row(p, tk, e, a, ast, month_sum(sales, "__sales"), month_sum(purchases, "__purchases"))
     profit = (F.col("__sales") - F.col("__purchases")).cast(TOTAL)
     att = pct(F.col("present"), F.col("employees"))
     return row.select(

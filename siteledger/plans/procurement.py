@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteledger.functions.combine import one_row
 from siteledger.functions.exprs import count_if, lit_date, month_start, sum0
 from siteledger.functions.ranking import ranked
 from siteledger.plans.construction import status_mix
@@ -162,7 +163,7 @@ def procurement_kpis(requests: DataFrame, orders: DataFrame, receipts: DataFrame
             (F.col("docstatus") == 1) & (F.col("posting_date") >= lit_date(month_start(as_of)))
         ).alias("receipts_month")
     )
-    return r.crossJoin(o).crossJoin(g).select(
+    return one_row(r, o, g).select(
         "requests",
         "draft_requests",
         F.when(F.col("__pending") > 0, F.col("__pending"))

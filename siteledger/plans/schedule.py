@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteledger.functions.combine import one_row
 from siteledger.functions.exprs import TOTAL, count_if, filled, lit_date, n0_money
 from siteledger.functions.lookup import lookup_side
 from siteledger.functions.ranking import number_all
@@ -101,7 +102,7 @@ def portfolio_summary(projects: DataFrame, tasks: DataFrame, cards: DataFrame) -
     t = pt.agg(F.count(F.lit(1)).alias("tasks"))
     c = cards.select("task").join(pt, "task", "left_semi").agg(F.count(F.lit(1)).alias("cards"))
     avg = F.least(F.greatest(F.floor(F.coalesce("__avg", F.lit(0.0)) + 0.5), F.lit(0)), F.lit(100))
-    return p.crossJoin(t).crossJoin(c).select(avg.cast("bigint").alias("avg_progress"), "projects", "tasks", "cards")
+    return one_row(p, t, c).select(avg.cast("bigint").alias("avg_progress"), "projects", "tasks", "cards")
 
 
 def _date_bounds(df: DataFrame, key: str, cols: list[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Plan checks: no Python UDFs and no cartesian products in any batch job, and
+"""Plan checks: no Python UDFs and no nested-loop or cartesian joins in any batch job, and
 results that do not depend on the partition count."""
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ JOBS = [
 @pytest.mark.parametrize("module,name,job", JOBS, ids=[f"{m.rsplit('.', 1)[1]}.{n}" for m, n, _ in JOBS])
 def test_plan_has_no_python_udf_or_cartesian_product(spark, sf001, module, name, job):
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct"):
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, f"{name} plans {bad}"
 
 
