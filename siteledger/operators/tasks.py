@@ -57,7 +57,6 @@ def walk_ancestors(tasks: DataFrame, max_depth: int = MAX_DEPTH) -> tuple[DataFr
         if depth > max_depth:
             raise RuntimeError(f"task tree deeper than {max_depth} levels")
         back = frontier.filter(F.col("ancestor") == F.col("task")).select("task").distinct()
-        back = cut_lineage(back)
         cyclic_parts.append(back)
         cyclic = back if cyclic is None else cyclic.unionByName(back)
         keep = frontier.filter(F.col("ancestor") != F.col("task"))
