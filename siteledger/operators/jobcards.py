@@ -526,3 +526,9 @@ SELECT CASE WHEN t.project <> '' THEN t.project END AS project,
   SUM(COALESCE(l.amount, 0)) AS amount, COUNT(*) AS lines
 FROM l JOIN job_card j ON j.name = l.card LEFT JOIN task t ON t.name = j.task LEFT JOIN item_master i ON i.name = l.item_code
 GROUP BY 1, 2"""
+
+
+def run_job_card_repriced(spark: SparkSession, root: str, price_list: str | None = PRICE_LIST, as_of=AS_OF) -> DataFrame:
+    """The job-card table with every line priced and enriched and card totals recomputed."""
+    t = Tables(spark, root)
+    return price_job_cards(t.job_card, t.item_master, t.task, t.project, price_list, as_of)

@@ -240,6 +240,22 @@ def working_hours_quantiles(attendance: DataFrame, employees: DataFrame, accurac
     )
 
 
+def late_attendance(attendance: DataFrame, days: int = 7) -> DataFrame:
+    """Per attendance day: submitted records, and those created ``days`` or more days later.
+
+    Shows how much of each day's attendance arrived late, which is what a
+    daily count over the feed must absorb.
+    """
+    a = once(
+        attendance.filter(F.col("docstatus") == 1).select("name", "attendance_date", "creation")
+    )
+    late = F.to_date("creation") >= F.date_add("attendance_date", days)
+    return a.groupBy("attendance_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        count_if(late).alias("late_rows"),
+    )
+
+
 # ---- jobs over a folder of tables -------------------------------------------------
 
 
@@ -276,6 +292,10 @@ def run_overtime_today(spark: SparkSession, root: str, as_of=AS_OF, k: int | Non
     return overtime_today(Tables(spark, root).attendance, as_of, k)
 
 
+def run_attendance_late_rows(spark: SparkSession, root: str) -> DataFrame:
+    return late_attendance(Tables(spark, root).attendance)
+
+
 def run_working_hours_quantiles(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return working_hours_quantiles(t.attendance, t.employee)
@@ -331,3 +351,9 @@ SELECT row_number() OVER (ORDER BY working_hours DESC, name) AS position, name,
 FROM {_ONCE} a WHERE docstatus = 1 AND attendance_date = DATE '2026-03-20' AND working_hours > 8
 QUALIFY position <= 10
 """
+
+ATTENDANCE_LATE_ROWS_SQL = f"""
+SELECT attendance_date, COUNT(*) AS rows,
+  COUNT(*) FILTER (WHERE CAST(creation AS DATE) >= attendance_date + 7) AS late_rows
+FROM {_ONCE} a WHERE docstatus = 1 GROUP BY attendance_date
+"""

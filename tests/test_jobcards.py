@@ -52,3 +52,20 @@ def test_item_usage_sketch_option_within_bound(spark, data_dir):
     assert set(est) == set(exact)
     for code, r in exact.items():
         assert abs(est[code].cards_est - r.cards_est) <= 0.05 * r.cards_est
+
+
+def test_repriced_cards_carry_priced_lines_and_totals(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    cards = jc.run_job_card_repriced(spark, root)
+    priced = {(r.card, r.kind, r.idx): r for r in jc.run_job_card_pricing(spark, root).collect()}
+    rows = cards.collect()
+    assert rows
+    for c in rows:
+        m = sum((x.amount for x in c.materials), start=0)
+        s = sum((x.amount for x in c.services), start=0)
+        assert c.total_material_cost == m and c.total_service_cost == s
+        for x in c.materials:
+            assert x.rate == priced[(c.name, "material", x.idx)].rate
+        for x in c.services:
+            assert x.rate == priced[(c.name, "service", x.idx)].rate
+        assert [x.idx for x in c.materials] == sorted(x.idx for x in c.materials)

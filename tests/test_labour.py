@@ -16,6 +16,7 @@ CASES = [
     (lb.run_headcount_by_department, lb.HEADCOUNT_BY_DEPARTMENT_SQL),
     (lb.run_monthly_attendance_trend, lb.MONTHLY_ATTENDANCE_TREND_SQL),
     (lb.run_overtime_today, lb.OVERTIME_TODAY_SQL),
+    (lb.run_attendance_late_rows, lb.ATTENDANCE_LATE_ROWS_SQL),
 ]
 
 
