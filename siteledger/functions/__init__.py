@@ -1,0 +1 @@
+"""Column expressions, ordered lists, size-checked lookups and one-row folds shared by the jobs."""

@@ -21,14 +21,6 @@ from pyspark.sql import functions as F
 from siteledger.sources.tables import cut_lineage
 
 
-def asc_nulls_first(c: str) -> Column:
-    return F.col(c).asc_nulls_first()
-
-
-def desc_nulls_last(c: str) -> Column:
-    return F.col(c).desc_nulls_last()
-
-
 def ranked(df: DataFrame, order: Sequence[Column], k: int | None, position: str = "position") -> DataFrame:
     """Rows of ``df`` in ``order`` (which must end with a unique key), numbered from 1.
 

@@ -28,7 +28,6 @@ from siteledger.functions.exprs import (
     line_amount,
     mul_money,
     n0_money,
-    sum0,
 )
 from siteledger.functions.lookup import lookup_side
 from siteledger.sources.tables import Tables

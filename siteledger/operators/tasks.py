@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteledger.functions.exprs import TOTAL, filled, n0_money, sum0
+from siteledger.functions.exprs import TOTAL, filled, n0_money
 from siteledger.sources.tables import Tables, cut_lineage
 
 MAX_DEPTH = 1000

@@ -22,7 +22,6 @@ from siteledger.functions.combine import one_row
 from siteledger.functions.exprs import (
     TOTAL,
     add_months,
-    as_date,
     count_if,
     lit_date,
     month_start,
