@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from siteledger.functions.exprs import MONEY
 from siteledger.sources.boq_paste import parse_uploads, trim_ws
-from siteledger.sources.tables import Tables
+from siteledger.sources.tables import Tables, cut_lineage
 
 
 def apply_uploads(uploads: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
@@ -32,6 +32,9 @@ def apply_uploads(uploads: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
     reason) and ``lines`` (the new boq_line table).
     """
     kept, dropped = parse_uploads(uploads)
+    # The parsed lines feed both the per-upload counts and the new rows:
+    # materialise them once instead of parsing twice.
+    kept = cut_lineage(kept)
     once = uploads.dropDuplicates(["name"]).select(
         F.col("name").alias("upload"),
         "project",
