@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from siteledger.functions.exprs import MONEY, TASK_STATUSES, decimal_or_zero
 from siteledger.sources.tables import Tables
 
+# Task fields an inline edit may change.
 EDITABLE = ["status", "subject", "boq_amount"]
 
 

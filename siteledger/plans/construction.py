@@ -28,6 +28,7 @@ from siteledger.functions.ranking import ranked
 from siteledger.sources.tables import Tables
 
 AS_OF = dt.date(2026, 3, 20)
+# Task statuses that count as active on the dashboards.
 OPEN_OR_WORKING = ["Open", "Working"]
 
 

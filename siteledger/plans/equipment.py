@@ -20,6 +20,7 @@ from siteledger.functions.ranking import ranked
 from siteledger.plans.construction import status_mix
 
 AS_OF = dt.date(2001, 7, 20)
+# Asset statuses that count as operational.
 OPERATIONAL = ["In Location", "Submit"]
 
 

@@ -34,6 +34,7 @@ from siteledger.functions.ranking import ranked
 from siteledger.sources.tables import Tables
 
 AS_OF = dt.date(2026, 3, 20)
+# Aging buckets in output order.
 BUCKETS = ["b0_30", "b31_60", "b61_90", "b90plus", "not_due"]
 
 

@@ -26,6 +26,7 @@ from siteledger.sources.tables import Tables
 
 AS_OF = dt.date(2001, 7, 20)
 OWN_AS_OF = dt.date(2026, 3, 20)
+# Purchase-order statuses still awaiting receipt.
 TO_RECEIVE = ["To Receive", "To Receive and Bill"]
 
 

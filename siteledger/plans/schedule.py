@@ -25,6 +25,7 @@ from siteledger.sources.tables import Tables, cut_lineage
 AS_OF = dt.date(2026, 3, 20)
 EPOCH = dt.date(1970, 1, 1)
 MAX_DEPTH = 1000
+# Statuses of finished work, never late.
 CLOSED = ["Completed", "Cancelled"]
 
 

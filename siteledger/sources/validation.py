@@ -16,7 +16,9 @@ from siteledger.functions.exprs import COST_TYPES, TASK_STATUSES, blank, filled
 from siteledger.functions.lookup import lookup_side
 from siteledger.sources.tables import Tables
 
+# Row types a BOQ line may carry.
 ROW_TYPES = ["Section", "Sub-Section"]
+# Statuses a job card may carry.
 CARD_STATUSES = ["Draft", "In Progress", "Completed", "Cancelled"]
 
 
