@@ -53,7 +53,7 @@ def assert_same(df, con, sql, allow_empty=False):
     got = sorted(rows_of_spark(df), key=_key)
     want = sorted(rows_of_sql(con, sql), key=_key)
     if not allow_empty:
-        assert want, "reference result is empty; the comparison would prove nothing"
+        assert want, "the SQL result is empty; the comparison would prove nothing"
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"{g} != {w}"
