@@ -231,3 +231,13 @@ def test_overdue_count_capped_or_not(spark, capped, want):
 
     k = construction.kpis(Fake(), T, capped=capped).collect()[0]
     assert k.overdue_tasks == want
+
+
+def test_second_append_import_adds_nothing(spark, data_dir):
+    from siteledger.sources.tables import Tables
+
+    t = Tables(spark, f"{data_dir}/sf0.01")
+    first = boq.import_boq_from_orders(t.project, t.sales_order, t.item_master, t.boq_line, "append")
+    assert first["added"].filter(F.col("item_code").isNotNull()).count() > 0
+    again = boq.import_boq_from_orders(t.project, t.sales_order, t.item_master, first["lines"].checkpoint(), "append")
+    assert again["added"].filter(F.col("item_code").isNotNull()).count() == 0
