@@ -310,12 +310,17 @@ def sync_tasks_from_boq(lines: DataFrame, tasks: DataFrame, projects: DataFrame)
         .withColumn("boq_total", F.coalesce(F.round("rolled_up", 4).cast(MONEY), F.col("boq_total")))
         .drop("rolled_up")
     )
+    from siteledger.operators.mirror import project_task_mirror
+
+    synced = plan.select(F.col("project")).distinct()
+    mirror = project_task_mirror(new_tasks.join(synced, "project", "left_semi"))
     return {
         "plan": plan,
         "rejects": rejects,
         "tasks": new_tasks,
         "lines": new_lines,
         "projects": new_projects,
+        "mirror": mirror,
     }
 
 

@@ -68,6 +68,16 @@ def write_snapshot(df: DataFrame, root: str, table: str, partition_by: list[str]
     return path
 
 
+def write_outputs(outputs: dict[str, DataFrame], root: str) -> dict[str, str]:
+    """Write every DataFrame of a job's change set as a new snapshot under ``root``.
+
+    Returns the snapshot path of each output. Snapshots of several tables
+    cannot commit together; the jobs derive names from source keys, so a
+    rerun after a partial write produces the same rows.
+    """
+    return {name: write_snapshot(df, root, name) for name, df in outputs.items()}
+
+
 def apply_changes(base: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
     """Insert or update rows of ``base`` by ``key``: changed rows replace their old version."""
     kept = base.join(changes.select(*key), on=key, how="left_anti")

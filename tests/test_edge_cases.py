@@ -241,3 +241,16 @@ def test_second_append_import_adds_nothing(spark, data_dir):
     assert first["added"].filter(F.col("item_code").isNotNull()).count() > 0
     again = boq.import_boq_from_orders(t.project, t.sales_order, t.item_master, first["lines"].checkpoint(), "append")
     assert again["added"].filter(F.col("item_code").isNotNull()).count() == 0
+
+
+def test_sync_outputs_written_as_snapshots(spark, scratch_dir):
+    from siteledger.sources.tables import write_outputs
+
+    lines = boq_lines(spark, FIRST_BOQ)
+    projects = table(spark, "project", [dict(name="P", project_name="P", status="Open", docstatus=0, task_rows=[])])
+    out = boq.sync_tasks_from_boq(lines, table(spark, "task", []), projects)
+    assert out["mirror"].count() == 5
+    paths = write_outputs({k: out[k] for k in ("tasks", "lines", "projects", "mirror")}, scratch_dir)
+    again = write_outputs({"mirror": out["mirror"]}, scratch_dir)
+    assert paths["mirror"] != again["mirror"]
+    assert spark.read.parquet(paths["projects"]).collect()[0].boq_total == D("850.0000")
