@@ -6,13 +6,17 @@ a nested loop). Each level's frontier is checkpointed into the shared
 checkpoint folder, so lineage stays short however deep the tree is, and
 the walk ends when the frontier is empty.
 
-Cycles are not valid trees. A row whose ancestor comes back to its start
-marks that task as cyclic; cyclic tasks leave the walk (so chains that
-run into a cycle stop there) and are reported by :func:`tree_integrity`.
+Cycles are not valid trees. Each walking row carries the ancestors it has
+passed and stops on a repeat, so chains that run into a cycle end there; a
+row whose ancestor comes back to its own task marks that task as cyclic.
+Cyclic tasks are left out of the relation and reported by
+:func:`tree_integrity`.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +41,11 @@ def parent_edges(tasks: DataFrame) -> DataFrame:
 def walk_ancestors(tasks: DataFrame, max_depth: int = MAX_DEPTH) -> tuple[DataFrame, DataFrame]:
     """Every ``(task, ancestor, depth, ancestor_is_group)`` along parent links, and cyclic tasks.
 
-    Returns ``(pairs, cyclic)``; ``cyclic`` has one column ``task``.
+    Each row carries the ancestors it has passed; a row stops when its next
+    ancestor is one of them, so a chain that runs into a cycle ends there
+    without any join, and a row whose ancestor is its own task marks that
+    task as cyclic. Returns ``(pairs, cyclic)``; ``cyclic`` has one column
+    ``task``, and pairs touching a cyclic task are left out.
     """
     edges = cut_lineage(parent_edges(tasks))
     frontier = edges.select(
@@ -45,10 +53,15 @@ def walk_ancestors(tasks: DataFrame, max_depth: int = MAX_DEPTH) -> tuple[DataFr
         F.col("parent").alias("ancestor"),
         F.lit(1).alias("depth"),
         F.col("parent_is_group").alias("ancestor_is_group"),
+        F.array(F.col("child")).alias("path"),
+    )
+    step = edges.select(
+        F.col("child").alias("ancestor"),
+        F.col("parent").alias("__next"),
+        F.col("parent_is_group").alias("__next_group"),
     )
     levels: list[DataFrame] = []
-    cyclic_parts: list[DataFrame] = []
-    cyclic = None
+    loops: list[DataFrame] = []
     depth = 1
     while True:
         frontier = cut_lineage(frontier)
@@ -56,38 +69,24 @@ def walk_ancestors(tasks: DataFrame, max_depth: int = MAX_DEPTH) -> tuple[DataFr
             break
         if depth > max_depth:
             raise RuntimeError(f"task tree deeper than {max_depth} levels")
-        back = frontier.filter(F.col("ancestor") == F.col("task")).select("task").distinct()
-        cyclic_parts.append(back)
-        cyclic = back if cyclic is None else cyclic.unionByName(back)
-        keep = frontier.filter(F.col("ancestor") != F.col("task"))
-        keep = keep.join(cyclic.select(F.col("task").alias("ancestor")), "ancestor", "left_anti")
-        levels.append(keep)
-        nxt = keep.join(
-            edges.select(
-                F.col("child").alias("ancestor"),
-                F.col("parent").alias("__next"),
-                F.col("parent_is_group").alias("__next_group"),
-            ),
-            "ancestor",
-        ).select(
+        loops.append(frontier.filter(F.col("ancestor") == F.col("task")).select("task"))
+        keep = frontier.filter(~F.array_contains("path", F.col("ancestor")))
+        levels.append(keep.drop("path"))
+        frontier = keep.join(step, "ancestor").select(
             "task",
             F.col("__next").alias("ancestor"),
             (F.col("depth") + 1).alias("depth"),
             F.col("__next_group").alias("ancestor_is_group"),
+            F.concat("path", F.array("ancestor")).alias("path"),
         )
-        frontier = nxt
         depth += 1
     spark = tasks.sparkSession
-    empty_pairs = spark.createDataFrame(
-        [], "task string, ancestor string, depth int, ancestor_is_group boolean"
+    pairs = reduce(
+        DataFrame.unionByName,
+        levels,
+        spark.createDataFrame([], "task string, ancestor string, depth int, ancestor_is_group boolean"),
     )
-    pairs = empty_pairs
-    for lvl in levels:
-        pairs = pairs.unionByName(lvl)
-    cyc = spark.createDataFrame([], "task string")
-    for c in cyclic_parts:
-        cyc = cyc.unionByName(c)
-    cyc = cyc.distinct()
+    cyc = reduce(DataFrame.unionByName, loops, spark.createDataFrame([], "task string")).distinct()
     pairs = pairs.join(cyc, "task", "left_anti").join(
         cyc.select(F.col("task").alias("ancestor")), "ancestor", "left_anti"
     )
