@@ -131,17 +131,18 @@ def enrich_card_lines(cards: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def material_rates(cards: DataFrame, items: DataFrame) -> DataFrame:
-    """Cost rate of every material line from purchase history and stock valuation.
+def _item_fill(col: str, item_col: str) -> Column:
+    """The catalogue's value for a known item, else the line's own."""
+    return F.when(F.col("i_name").isNotNull(), F.col(item_col)).otherwise(F.col(col))
 
-    First non-zero of: last purchase rate, the bin valuation in the line's
-    warehouse (the card's default when blank), the item's valuation rate,
-    the standard rate; else 0. Unknown items give 0; lines without an item
-    code keep their stored rate.
+
+def priced_materials(cards: DataFrame, items: DataFrame) -> DataFrame:
+    """Every material line with its filled warehouse ``wh``, catalogue fields and looked-up ``new_rate``.
+
+    One pass: the lines are exploded once and meet the broadcast catalogue
+    and bin tables; rates, names, units and warehouses all come from it.
     """
-    lines = material_lines(cards).withColumn(
-        "wh", fill_warehouse(F.col("warehouse"), F.col("set_warehouse"))
-    )
+    lines = material_lines(cards).withColumn("wh", fill_warehouse(F.col("warehouse"), F.col("set_warehouse")))
     j = lines.join(catalogue(items), F.col("item_code") == F.col("i_name"), "left").join(
         bins(items),
         (F.col("item_code") == F.col("b_item")) & (F.col("wh") == F.col("b_warehouse")),
@@ -153,7 +154,20 @@ def material_rates(cards: DataFrame, items: DataFrame) -> DataFrame:
         .when(F.col("i_name").isNull(), F.lit(0).cast(MONEY))
         .otherwise(found)
     )
-    return j.select("card", "idx", "item_code", F.col("wh").alias("warehouse"), rate.cast(MONEY).alias("rate"))
+    return j.withColumn("new_rate", rate.cast(MONEY))
+
+
+def material_rates(cards: DataFrame, items: DataFrame) -> DataFrame:
+    """Cost rate of every material line from purchase history and stock valuation.
+
+    First non-zero of: last purchase rate, the bin valuation in the line's
+    warehouse (the card's default when blank), the item's valuation rate,
+    the standard rate; else 0. Unknown items give 0; lines without an item
+    code keep their stored rate.
+    """
+    return priced_materials(cards, items).select(
+        "card", "idx", "item_code", F.col("wh").alias("warehouse"), F.col("new_rate").alias("rate")
+    )
 
 
 def price_rows(items: DataFrame, price_list: str, as_of) -> DataFrame:
@@ -225,13 +239,8 @@ def buying_prices(
     )
 
 
-def service_rates(cards: DataFrame, items: DataFrame, price_list: str | None = PRICE_LIST, as_of=AS_OF) -> DataFrame:
-    """Cost rate of every service line.
-
-    First non-zero of: the buying price (skipped without a price list),
-    last purchase rate, standard rate; else 0. So a supplier price of 0
-    skips general prices and falls through to the last purchase rate.
-    """
+def priced_services(cards: DataFrame, items: DataFrame, price_list: str | None = PRICE_LIST, as_of=AS_OF) -> DataFrame:
+    """Every service line with its catalogue fields and looked-up ``new_rate``."""
     lines = service_lines(cards)
     bp = buying_prices(lines, items, price_list, as_of).select("card", "idx", F.col("price").alias("bp"))
     j = lines.join(bp, ["card", "idx"], "left").join(catalogue(items), F.col("item_code") == F.col("i_name"), "left")
@@ -241,20 +250,31 @@ def service_rates(cards: DataFrame, items: DataFrame, price_list: str | None = P
         .when(F.col("i_name").isNull(), F.lit(0).cast(MONEY))
         .otherwise(found)
     )
-    return j.select("card", "idx", "item_code", "supplier", rate.cast(MONEY).alias("rate"))
+    return j.withColumn("new_rate", rate.cast(MONEY))
+
+
+def service_rates(cards: DataFrame, items: DataFrame, price_list: str | None = PRICE_LIST, as_of=AS_OF) -> DataFrame:
+    """Cost rate of every service line.
+
+    First non-zero of: the buying price (skipped without a price list),
+    last purchase rate, standard rate; else 0. So a supplier price of 0
+    skips general prices and falls through to the last purchase rate.
+    """
+    return priced_services(cards, items, price_list, as_of).select(
+        "card", "idx", "item_code", "supplier", F.col("new_rate").alias("rate")
+    )
+
+
+def _line_amount() -> Column:
+    return mul_money(n0_money("qty"), n0_money("new_rate")).cast(TOTAL)
 
 
 def priced_lines(cards: DataFrame, items: DataFrame, price_list: str | None = PRICE_LIST, as_of=AS_OF) -> DataFrame:
     """Every line with its looked-up rate and ``amount = qty * rate``."""
-    mr = material_rates(cards, items).select("card", "idx", "rate")
-    sr = service_rates(cards, items, price_list, as_of).select("card", "idx", "rate")
-    m = material_lines(cards).drop("rate").join(mr, ["card", "idx"], "left").select(
-        "card", F.lit("material").alias("kind"), "idx", "item_code", "qty", "rate"
-    )
-    s = service_lines(cards).drop("rate").join(sr, ["card", "idx"], "left").select(
-        "card", F.lit("service").alias("kind"), "idx", "item_code", "qty", "rate"
-    )
-    return m.unionByName(s).withColumn("amount", mul_money(n0_money("qty"), n0_money("rate")).cast(TOTAL))
+    cols = ["card", "kind", "idx", "item_code", "qty", F.col("new_rate").alias("rate"), _line_amount().alias("amount")]
+    m = priced_materials(cards, items).withColumn("kind", F.lit("material")).select(*cols)
+    s = priced_services(cards, items, price_list, as_of).withColumn("kind", F.lit("service")).select(*cols)
+    return m.unionByName(s)
 
 
 def sum_amounts(lines: Column) -> Column:
@@ -283,31 +303,29 @@ def price_job_cards(
 ) -> DataFrame:
     """The card table with every line priced, lines enriched, totals recomputed and links filled.
 
-    Priced lines are put back onto their cards in ``idx`` order; a card's
-    lines are one row's arrays, so collecting them per card is bounded by
-    the card itself.
+    Each line comes out of one pricing pass with its rate, the item's name
+    and unit and, for materials, the filled warehouse. Priced lines are put
+    back onto their cards in ``idx`` order; a card's lines are one row's
+    arrays, so collecting them per card is bounded by the card itself.
     """
-    priced = priced_lines(cards, items, price_list, as_of)
-    enriched = enrich_card_lines(cards, items)
-    lines = priced.join(enriched.select("card", "kind", "idx", "item_name", F.col("uom").alias("e_uom"), "warehouse"), ["card", "kind", "idx"], "left")
-    ml = material_lines(cards).drop("rate", "amount", "warehouse", "item_name", "uom").join(
-        lines.filter(F.col("kind") == "material").select("card", "idx", "rate", "amount", "warehouse", "item_name", "e_uom"),
-        ["card", "idx"],
-    )
-    sl = service_lines(cards).drop("rate", "amount", "item_name", "uom").join(
-        lines.filter(F.col("kind") == "service").select("card", "idx", "rate", "amount", "item_name", "e_uom"),
-        ["card", "idx"],
-    )
-    mat_struct = F.struct(
-        "name", "idx", "item_code", "item_name", "description", "qty", F.col("e_uom").alias("uom"), "warehouse",
-        "rate", F.round("amount", 4).cast(MONEY).alias("amount"),
+    amount = F.round(_line_amount(), 4).cast(MONEY).alias("amount")
+    item_name = _item_fill("item_name", "i_item_name").alias("item_name")
+    uom = _item_fill("uom", "i_stock_uom").alias("uom")
+    mat = F.struct(
+        "name", "idx", "item_code", item_name, "description", "qty", uom,
+        F.col("wh").alias("warehouse"), F.col("new_rate").alias("rate"), amount,
     )
-    svc_struct = F.struct(
-        "name", "idx", "item_code", "item_name", "description", "qty", F.col("e_uom").alias("uom"), "rate",
-        F.round("amount", 4).cast(MONEY).alias("amount"), "supplier",
+    svc = F.struct(
+        "name", "idx", "item_code", item_name, "description", "qty", uom,
+        F.col("new_rate").alias("rate"), amount, "supplier",
     )
-    mats = ml.groupBy("card").agg(F.array_sort(F.collect_list(F.struct(F.col("idx").alias("k"), mat_struct.alias("v")))).alias("__m"))
-    svcs = sl.groupBy("card").agg(F.array_sort(F.collect_list(F.struct(F.col("idx").alias("k"), svc_struct.alias("v")))).alias("__s"))
+
+    def regroup(lines: DataFrame, line: Column, out: str) -> DataFrame:
+        entry = F.struct(F.col("idx").alias("k"), line.alias("v"))
+        return lines.groupBy("card").agg(F.array_sort(F.collect_list(entry)).alias(out))
+
+    mats = regroup(priced_materials(cards, items), mat, "__m")
+    svcs = regroup(priced_services(cards, items, price_list, as_of), svc, "__s")
     links = enrich_job_cards(cards, tasks, projects).select("card", F.col("project").alias("__p"), F.col("customer").alias("__c"))
     c = (
         cards.withColumnRenamed("name", "card")
