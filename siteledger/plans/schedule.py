@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siteledger.functions.combine import one_row
@@ -142,14 +142,15 @@ def schedule_spans(projects: DataFrame, tasks: DataFrame, cards: DataFrame, as_o
 def schedule_calendar(spans: DataFrame, as_of=AS_OF) -> DataFrame:
     """One row per project and day of its range, with weekend, today and days-in-month."""
     days = spans.select("project", F.explode(F.sequence("range_start", "range_end")).alias("day"))
-    month = F.trunc("day", "month")
-    counts = days.groupBy("project", month.alias("__m")).agg(F.count(F.lit(1)).cast("int").alias("month_days"))
-    return days.withColumn("__m", month).join(counts, ["project", "__m"]).select(
+    # A window over (project, month) holds at most 31 rows, and the spans
+    # are computed once instead of once more for a join back.
+    in_month = Window.partitionBy("project", F.trunc("day", "month"))
+    return days.select(
         "project",
         "day",
         F.dayofweek("day").isin(1, 7).alias("is_weekend"),
         (F.col("day") == lit_date(as_of)).alias("is_today"),
-        "month_days",
+        F.count(F.lit(1)).over(in_month).cast("int").alias("month_days"),
     )
 
 
