@@ -30,7 +30,7 @@ from siteledger.functions.exprs import (
     n0_money,
 )
 from siteledger.functions.lookup import lookup_side
-from siteledger.sources.tables import Tables
+from siteledger.sources.tables import Tables, cut_lineage
 
 BLOCK = 4096
 """Width of the ``idx`` blocks of the two-level section scan."""
@@ -212,7 +212,9 @@ def sync_plan(lines: DataFrame, tasks: DataFrame) -> tuple[DataFrame, DataFrame]
     rolled-up amount; other lines become child tasks under their Section's
     task (none when loose) with their own amount and the Section title.
     """
-    assigned = assign_sections(lines)
+    # Materialised once: the section scan feeds the summary, the rejects, the
+    # lines and their Sections, which would otherwise each re-run its shuffle.
+    assigned = cut_lineage(assign_sections(lines))
     summary = section_summary(assigned)
     rejects = rejected_projects(summary)
     bad = rejects.select(F.col("project").alias("parent")).distinct()
