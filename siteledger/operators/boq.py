@@ -648,3 +648,23 @@ SELECT a.project, a.sales_order, CAST(row_number() OVER (PARTITION BY a.project
   {_COST_TYPE.format(g='im.item_group')} AS item_type,
   a.uom, a.qty, a.rate, CAST(a.qty AS DECIMAL(19,4)) * CAST(a.rate AS DECIMAL(19,4)) AS amount, a.description
 FROM a LEFT JOIN item_master im ON im.name = a.item_code"""
+
+BOQ_TASK_SYNC_SQL = f"""WITH {_SUMMARY},
+bad AS (SELECT DISTINCT parent FROM summary
+  WHERE child_count > 0 AND own_amount <> 0 AND abs(own_amount - children_total) > 0.01),
+tn AS (SELECT DISTINCT name FROM task),
+ok AS (
+  SELECT a.*, tn.name IS NOT NULL AS linked,
+    CASE WHEN tn.name IS NOT NULL THEN a.task ELSE 'TASK-BOQ-' || a.name END AS t
+  FROM assigned a LEFT JOIN tn ON tn.name = a.task
+  WHERE a.parent NOT IN (SELECT parent FROM bad)),
+sec AS (
+  SELECT o.parent, o.idx AS section_idx, o.t AS sec_task, o.title AS sec_title,
+    CASE WHEN s.child_count > 0 THEN s.children_total ELSE s.own_amount END AS rolled
+  FROM ok o JOIN summary s ON s.parent = o.parent AND s.section_idx = o.idx WHERE o.is_section)
+SELECT o.parent AS project, o.name AS line, o.idx, o.t AS task, NOT o.linked AS created, o.is_section AS is_group,
+  CASE WHEN o.is_section THEN NULL ELSE sec.sec_task END AS parent_task, o.title AS subject,
+  o.item_type, o.item_code, o.uom, o.qty, o.rate,
+  CASE WHEN o.is_section THEN sec.rolled ELSE o.amt END AS boq_amount,
+  CASE WHEN o.is_section THEN NULL ELSE sec.sec_title END AS boq_section
+FROM ok o LEFT JOIN sec ON sec.parent = o.parent AND sec.section_idx = o.section_idx"""

@@ -140,3 +140,16 @@ def test_order_import_replace_keeps_repeats_and_clears_lines(spark, data_dir):
     top = {r.parent: r.m for r in t.boq_line.groupBy("parent").agg(F.max("idx").alias("m")).collect()}
     for r in app["lines"].join(app["added"].select(F.col("project").alias("parent")).distinct(), "parent").groupBy("parent").agg(F.max("idx").alias("m")).collect():
         assert r.m > top.get(r.parent, 0)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_task_sync_plan_matches_sql(spark, data_dir, folder, scratch_dir):
+    import shutil
+
+    root = f"{data_dir}/{folder}"
+    assert_same(boq.run_boq_task_sync(spark, root), duck(root), boq.BOQ_TASK_SYNC_SQL, allow_empty=True)
+    # On a copy whose Sections are unpriced every project reconciles.
+    t, lines = _reconciling(spark, root)
+    lines.write.parquet(f"{scratch_dir}/boq_line.parquet")
+    shutil.copy(f"{root}/task.parquet", f"{scratch_dir}/task.parquet")
+    assert_same(boq.run_boq_task_sync(spark, scratch_dir), duck(scratch_dir), boq.BOQ_TASK_SYNC_SQL)
