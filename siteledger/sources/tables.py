@@ -17,26 +17,46 @@ from pyspark.sql import DataFrame, SparkSession
 from siteledger.sources.schemas import schema
 
 
-def table_path(root: str, table: str) -> str:
-    return os.path.join(root, f"{table}.parquet")
+FORMATS = ("parquet", "json", "csv")
 
 
-def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Typed scan of ``table`` under ``root`` with its declared schema."""
-    return spark.read.schema(schema(table)).parquet(table_path(root, table))
+def table_path(root: str, table: str, fmt: str = "parquet") -> str:
+    return os.path.join(root, f"{table}.{fmt}")
+
+
+def read_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """Typed scan of ``table`` under ``root`` with its declared schema.
+
+    Parquet is the stored format. JSON exports (``<table>.json``) read with
+    the same schema, nested lines included; CSV exports (``<table>.csv``,
+    with a header) only for tables without nested columns.
+    """
+    if fmt not in FORMATS:
+        raise ValueError(f"unknown format {fmt!r}")
+    s = schema(table)
+    r = spark.read.schema(s)
+    path = table_path(root, table, fmt)
+    if fmt == "parquet":
+        return r.parquet(path)
+    if fmt == "json":
+        return r.json(path)
+    if any(f.dataType.typeName() in ("array", "struct", "map") for f in s.fields):
+        raise ValueError(f"{table} has nested columns; export it as parquet or json")
+    return r.option("header", True).csv(path)
 
 
 class Tables:
     """Lazy accessor for the tables under one root: ``Tables(spark, root).task``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
         self.root = root
+        self.fmt = fmt
 
     def __getattr__(self, table: str) -> DataFrame:
         if table.startswith("_"):
             raise AttributeError(table)
-        return read_table(self.spark, self.root, table)
+        return read_table(self.spark, self.root, table, self.fmt)
 
 
 def shared_dir(spark: SparkSession) -> str:
