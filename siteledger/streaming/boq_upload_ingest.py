@@ -1,13 +1,14 @@
 """Ingest pasted BOQ uploads as they arrive.
 
 Re-delivered uploads (same ``name``) are dropped by streaming
-de-duplication, so each upload is parsed once. Three append-only outputs
-go through Spark's exactly-once file sink, each with its own checkpoint:
-the parsed lines keyed by upload and line number, the quarantined lines
-with their reason, and per-upload counts of kept, dropped, Section and
-blank lines. The counts are computed within each upload's row, so they
-need no state beyond the de-duplication. A restarted job resumes from its
-checkpoints and reprocesses no finished upload.
+de-duplication, so each upload is parsed once. One query with one
+de-duplication state writes three outputs per micro-batch: the parsed
+lines keyed by upload and line number, the quarantined lines with their
+reason, and per-upload counts of kept, dropped, Section and blank lines.
+The counts are computed within each upload's row, so they need no state
+beyond the de-duplication. Outputs are epoch folders, so a repeated batch
+never doubles rows, and a restarted job resumes from its checkpoint and
+reprocesses no finished upload.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from siteledger.sources.boq_paste import classify_lines, explode_lines, typed_line, upload_counts
 from siteledger.sources.schemas import schema
 from siteledger.sources.tables import shared_dir
+from siteledger.streaming.epochs import completed_epochs, write_epoch
 
 
 def read_uploads(spark: SparkSession, folder: str, pattern: str | None = None, files_per_batch: int | None = None) -> DataFrame:
@@ -33,43 +35,55 @@ def read_uploads(spark: SparkSession, folder: str, pattern: str | None = None, f
     return r.parquet(folder)
 
 
-def _sink(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    return (
-        df.writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .start()
-    )
-
-
-def start(uploads: DataFrame, out_dir: str, checkpoint: str) -> list[StreamingQuery]:
-    """Start the line, quarantine and count outputs."""
-    once = uploads.dropDuplicates(["name"])
+def _outputs(once: DataFrame) -> dict[str, DataFrame]:
+    """The three outputs of a set of de-duplicated uploads."""
     lines = classify_lines(explode_lines(once)).filter(~F.col("blank"))
     kept = lines.filter(F.col("reason").isNull()).select("upload", "line_no", "project", *typed_line(F.col("fields")))
     dropped = lines.filter(F.col("reason").isNotNull()).select("upload", "line_no", "project", "reason", "text")
-    return [
-        _sink(kept, f"{out_dir}/lines", f"{checkpoint}/lines"),
-        _sink(dropped, f"{out_dir}/dropped", f"{checkpoint}/dropped"),
-        _sink(upload_counts(once), f"{out_dir}/counts", f"{checkpoint}/counts"),
-    ]
+    return {"lines": kept, "dropped": dropped, "counts": upload_counts(once)}
+
+
+def start(uploads: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
+    """Start the ingest: one query, one de-duplication state, three outputs per micro-batch.
+
+    Each micro-batch writes its lines, quarantined lines and counts as
+    epoch folders; a repeated batch writes the same rows again under a new
+    attempt, and readers take one completed attempt per epoch.
+    """
+
+    def sink(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for name, df in _outputs(batch).items():
+                write_epoch(df, f"{out_dir}/{name}", epoch_id)
+        finally:
+            batch.unpersist()
+
+    return (
+        uploads.dropDuplicates(["name"])
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(sink)
+        .start()
+    )
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/{name}")
+    """All rows written so far to one output: ``lines``, ``dropped`` or ``counts``."""
+    paths = completed_epochs(spark, f"{out_dir}/{name}")
+    if paths:
+        return spark.read.parquet(*paths)
+    empty = spark.createDataFrame([], schema("boq_upload"))
+    return _outputs(empty)[name]
 
 
 def run_boq_upload_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the uploads under ``root`` to completion and return the per-upload counts."""
     work = os.path.join(shared_dir(spark), f"boq-upload-ingest-{uuid.uuid4().hex}")
-    queries = start(read_uploads(spark, root, "boq_upload.parquet"), f"{work}/out", f"{work}/checkpoint")
+    q = start(read_uploads(spark, root, "boq_upload.parquet"), f"{work}/out", f"{work}/checkpoint")
     try:
-        for q in queries:
-            q.processAllAvailable()
+        q.processAllAvailable()
     finally:
-        for q in queries:
-            q.stop()
+        q.stop()
     return read_output(spark, f"{work}/out", "counts").select(
         "upload", "project", "kept", "dropped", "sections", "blank"
     )

@@ -25,21 +25,28 @@ def write_epoch(df: DataFrame, root: str, epoch_id: int) -> str:
     return path
 
 
-def latest_epoch(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest completed epoch folder under ``root``, or None."""
+def completed_epochs(spark: SparkSession, root: str) -> list[str]:
+    """One completed attempt folder per epoch under ``root``, in epoch order.
+
+    A repeated batch leaves several complete attempts of one epoch with the
+    same rows; any one of them stands for the epoch.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     base = jvm.org.apache.hadoop.fs.Path(root)
     fs = base.getFileSystem(conf)
     if not fs.exists(base):
-        return None
-    best: tuple[int, str] | None = None
+        return []
+    chosen: dict[int, str] = {}
     for status in fs.listStatus(base):
         p = status.getPath()
         m = _EPOCH.match(p.getName())
-        if not m or not fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-            continue
-        key = (int(m.group(1)), p.toString())
-        if best is None or key[0] > best[0]:
-            best = key
-    return best[1] if best else None
+        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
+            chosen.setdefault(int(m.group(1)), p.toString())
+    return [chosen[e] for e in sorted(chosen)]
+
+
+def latest_epoch(spark: SparkSession, root: str) -> str | None:
+    """Path of the newest completed epoch folder under ``root``, or None."""
+    done = completed_epochs(spark, root)
+    return done[-1] if done else None

@@ -81,9 +81,9 @@ def test_upload_ingest_counts_each_upload_once(spark, data_dir, scratch_dir, fol
     feed = os.path.join(scratch_dir, "feed")
     out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
     _stage(parts[:2], feed)
-    _run(bi.start(bi.read_uploads(spark, feed, files_per_batch=1), out, ck))
+    _run([bi.start(bi.read_uploads(spark, feed, files_per_batch=1), out, ck)])
     _stage(parts[2:], feed)
-    _run(bi.start(bi.read_uploads(spark, feed, files_per_batch=1), out, ck))
+    _run([bi.start(bi.read_uploads(spark, feed, files_per_batch=1), out, ck)])
     want = {}
     for name, project, content in duck(root).execute("SELECT DISTINCT name, project, content FROM boq_upload").fetchall():
         kept, dropped = parse(content)
@@ -95,3 +95,18 @@ def test_upload_ingest_counts_each_upload_once(spark, data_dir, scratch_dir, fol
     assert len(counts) == len(got) and got == want
     lines = bi.read_output(spark, out, "lines")
     assert lines.count() == sum(v[1] for v in want.values())
+
+
+def test_repeated_epoch_counts_once(spark, scratch_dir):
+    from siteledger.streaming.epochs import completed_epochs, latest_epoch, write_epoch
+
+    root = os.path.join(scratch_dir, "out")
+    df = spark.range(5)
+    write_epoch(df, root, 0)
+    write_epoch(df, root, 0)  # the same micro-batch run again
+    write_epoch(spark.range(5, 8), root, 1)
+    os.makedirs(os.path.join(root, "epoch=000000000002-00ff"))  # an attempt that never completed
+    paths = completed_epochs(spark, root)
+    assert len(paths) == 2
+    assert spark.read.parquet(*paths).count() == 8
+    assert latest_epoch(spark, root) == paths[-1]
