@@ -143,17 +143,28 @@ def cost_type(item_group: str | Column) -> Column:
 NUMBER_PREFIX = r"^([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
 
 
+def number_text(text: str | Column) -> Column:
+    """The leading number of a text after removing commas, as text ('' when there is none)."""
+    t = F.regexp_replace(F.trim(F.coalesce(col(text), F.lit(""))), ",", "")
+    return F.regexp_extract(t, NUMBER_PREFIX, 1)
+
+
+def number_value(number: str | Column) -> Column:
+    """A number's text from :func:`number_text` as decimal(18,4): rounded to 4
+    places, 0 when empty, infinite or too large."""
+    m = col(number)
+    d = F.when(m != "", m.try_cast("decimal(38,10)"))
+    ok = d.isNotNull() & (F.abs(d) < F.lit(10**14))
+    return F.when(ok, F.round(d, 4).cast(MONEY)).otherwise(F.lit(0).cast(MONEY))
+
+
 def number_prefix(text: str | Column) -> Column:
     """Read the leading number of a text after removing commas; else 0.
 
     ``12abc`` gives 12, ``$5`` 0, ``1e3`` 1000; infinite or overflowing
     values give 0. The result is rounded to 4 places as decimal(18,4).
     """
-    t = F.regexp_replace(F.trim(F.coalesce(col(text), F.lit(""))), ",", "")
-    m = F.regexp_extract(t, NUMBER_PREFIX, 1)
-    d = F.when(m != "", m.try_cast("decimal(38,10)"))
-    ok = d.isNotNull() & (F.abs(d) < F.lit(10**14))
-    return F.when(ok, F.round(d, 4).cast(MONEY)).otherwise(F.lit(0).cast(MONEY))
+    return number_value(number_text(text))
 
 
 def decimal_or_zero(text: str | Column) -> Column:

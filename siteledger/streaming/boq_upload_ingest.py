@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from siteledger.sources.boq_paste import classify_lines, explode_lines, typed_line, upload_counts
+from siteledger.sources.boq_paste import classify_lines, explode_lines, typed_lines, upload_counts
 from siteledger.sources.schemas import schema
 from siteledger.sources.tables import shared_dir
 from siteledger.streaming.epochs import completed_epochs, write_epoch
@@ -38,7 +38,7 @@ def read_uploads(spark: SparkSession, folder: str, pattern: str | None = None, f
 def _outputs(once: DataFrame) -> dict[str, DataFrame]:
     """The three outputs of a set of de-duplicated uploads."""
     lines = classify_lines(explode_lines(once)).filter(~F.col("blank"))
-    kept = lines.filter(F.col("reason").isNull()).select("upload", "line_no", "project", *typed_line(F.col("fields")))
+    kept = typed_lines(lines.filter(F.col("reason").isNull()), ["upload", "line_no", "project"])
     dropped = lines.filter(F.col("reason").isNotNull()).select("upload", "line_no", "project", "reason", "text")
     return {"lines": kept, "dropped": dropped, "counts": upload_counts(once)}
 
