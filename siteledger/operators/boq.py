@@ -30,7 +30,8 @@ from siteledger.functions.exprs import (
     n0_money,
 )
 from siteledger.functions.lookup import lookup_side
-from siteledger.sources.tables import Tables, cut_lineage
+from siteledger.operators.mirror import project_task_mirror
+from siteledger.sources.tables import Tables, apply_changes, cut_lineage
 
 BLOCK = 4096
 """Width of the ``idx`` blocks of the two-level section scan."""
@@ -296,8 +297,6 @@ def sync_tasks_from_boq(lines: DataFrame, tasks: DataFrame, projects: DataFrame)
         F.coalesce(F.col("o.creation"), F.current_timestamp().cast("timestamp_ntz")).alias("creation"),
         F.current_timestamp().cast("timestamp_ntz").alias("modified"),
     )
-    from siteledger.sources.tables import apply_changes
-
     new_tasks = apply_changes(tasks, changed.select(*tasks.columns), ["name"])
     link = plan.select(F.col("line").alias("name"), F.col("task").alias("__task"))
     new_lines = (
@@ -312,8 +311,6 @@ def sync_tasks_from_boq(lines: DataFrame, tasks: DataFrame, projects: DataFrame)
         .withColumn("boq_total", F.coalesce(F.round("rolled_up", 4).cast(MONEY), F.col("boq_total")))
         .drop("rolled_up")
     )
-    from siteledger.operators.mirror import project_task_mirror
-
     synced = plan.select(F.col("project")).distinct()
     mirror = project_task_mirror(new_tasks.join(synced, "project", "left_semi"))
     return {
