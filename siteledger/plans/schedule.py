@@ -170,7 +170,7 @@ def _task_key() -> Column:
 def _card_key() -> Column:
     return F.struct(
         F.lit(0).alias("kind"),
-        F.col("scheduled_date").isNull().cast("int").alias("nulls"),
+        F.col("scheduled_date").isNotNull().cast("int").alias("nulls"),
         F.datediff("scheduled_date", F.lit(EPOCH)).cast("bigint").alias("num"),
         F.col("creation").alias("ts"),
         F.col("c_name").alias("name"),
@@ -180,8 +180,9 @@ def _card_key() -> Column:
 def schedule_rows(projects: DataFrame, tasks: DataFrame, cards: DataFrame, as_of=AS_OF, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Depth-first Gantt rows for every project: project, its task tree, each task's cards.
 
-    Under a task its cards (by scheduled date, creation, name) come before
-    its child tasks (by ``lft`` with NULL last, then name). Tasks whose
+    Under a task its cards (by scheduled date with undated ones first, as
+    ascending sorts place NULL, then creation and name) come before its
+    child tasks (by ``lft`` with NULL last, then name). Tasks whose
     parent is not among the project's tasks are dropped with their subtrees.
     """
     t = tasks.filter(F.col("project").isNotNull()).select(

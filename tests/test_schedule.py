@@ -43,7 +43,7 @@ def _depth_first(con, as_of=dt.date(2026, 3, 20)):
 
         def visit(task, depth, project):
             rows.append(("T::" + task[0], depth, None))
-            for c in sorted(cards_of.get(task[0], []), key=lambda c: (c[3] is None, c[3] or dt.date.min, c[4], c[0])):
+            for c in sorted(cards_of.get(task[0], []), key=lambda c: (c[3] is not None, c[3] or dt.date.min, c[4], c[0])):
                 rows.append(("J::" + c[0], depth + 1, None))
             kids = by_parent.get((project, task[0]), [])
             for k in sorted(kids, key=lambda k: (k[3] is None, k[3] or 0, k[0])):
