@@ -33,3 +33,17 @@ def test_attendance_merge(spark, data_dir, folder):
     once = at.merge_attendance(feed)
     again = at.merge_attendance(feed.unionByName(feed.limit(50)), once)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_cards_with_a_bad_line_are_withheld(spark, data_dir):
+    t = Tables(spark, f"{data_dir}/sf0.01")
+    out = va.validate_tables(t.boq_line, t.task, t.job_card, t.project, t.item_master)
+    valid = {r.name for r in out["valid_job_card"].select("name").collect()}
+    bad_cards = set()
+    for c in t.job_card.collect():
+        lines = [("m", x) for x in c.materials] + [("s", x) for x in c.services]
+        for kind, x in lines:
+            if not x.item_code or x.qty is None or (kind == "s" and not x.supplier):
+                bad_cards.add(c.name)
+    assert bad_cards and not (bad_cards & valid)
+    assert out["valid_job_card"].filter(F.col("status").isNull() | (F.col("status") == "")).count() == 0
