@@ -550,3 +550,8 @@ def run_job_card_repriced(spark: SparkSession, root: str, price_list: str | None
     """The job-card table with every line priced and enriched and card totals recomputed."""
     t = Tables(spark, root)
     return price_job_cards(t.job_card, t.item_master, t.task, t.project, price_list, as_of)
+
+ITEM_USAGE_DISTINCT_SQL = """
+SELECT m.item_code, COUNT(*) AS lines, CAST(COUNT(DISTINCT j.name) AS DOUBLE) AS cards_est,
+  CAST(COUNT(DISTINCT j.project) AS DOUBLE) AS projects_est
+FROM job_card j CROSS JOIN UNNEST(j.materials) AS u(m) WHERE m.item_code IS NOT NULL GROUP BY m.item_code"""

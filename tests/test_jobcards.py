@@ -14,6 +14,7 @@ CASES = [
     (jc.run_service_rates, jc.SERVICE_RATES_SQL),
     (jc.run_job_card_pricing, jc.JOB_CARD_PRICING_SQL),
     (jc.run_item_spend_by_project, jc.ITEM_SPEND_BY_PROJECT_SQL),
+    (jc.run_item_usage_distinct_approx, jc.ITEM_USAGE_DISTINCT_SQL),
 ]
 
 
