@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from siteledger.functions.exprs import MONEY, decimal_or_zero
+from siteledger.functions.lookup import lookup_side
 from siteledger.operators.edits import EDITABLE, TASK_EDIT_APPLY_SQL, _reason, text_value
 from siteledger.sources.schemas import schema
 from siteledger.sources.tables import Tables, apply_changes, shared_dir
@@ -39,7 +40,9 @@ def read_edits(spark: SparkSession, folder: str, pattern: str | None = None, fil
 
 
 def classified(edits: DataFrame, tasks: DataFrame) -> DataFrame:
-    names = tasks.select(F.col("name").alias("task"), F.lit(True).alias("__known")).dropDuplicates(["task"])
+    # The task names are static: broadcast when their size allows, so a
+    # micro-batch does not shuffle the task table on every trigger.
+    names = lookup_side(tasks.select(F.col("name").alias("task"), F.lit(True).alias("__known")).dropDuplicates(["task"]))
     j = edits.join(names, "task", "left")
     return j.withColumn("reason", _reason(F.coalesce("__known", F.lit(False)))).drop("__known")
 
