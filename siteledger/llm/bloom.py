@@ -1,7 +1,6 @@
 """A Bloom filter that holds items at levels, filled by Spark and read as one array of fixed size.
 
-The filter is a row of blocks of 128 KB. The top bits of an item's hash choose
-its block, so a block is filled in one place and only finished blocks reach
+The filter is a row of blocks of 128 KB. An item's hash chooses its block, so a block is filled in one place and only finished blocks reach
 the driver: ``blocks * 128`` KB in all, whatever the number of items. More
 items than the filter is sized for raise the share of false hits; an item
 that was put in is always found.
@@ -14,7 +13,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from siteledger.llm.words import mix
 
@@ -23,38 +21,40 @@ PROBES = 3
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _places(hashes: np.ndarray, level: np.ndarray | int, n_blocks: int) -> tuple[np.ndarray, np.ndarray]:
-    """The block of every item, and inside it the bits (a column for each probe) that stand for its level."""
-    block = hashes >> np.uint64(65 - n_blocks.bit_length()) if n_blocks > 1 else np.zeros_like(hashes)
+def _block(hashes: np.ndarray, n_blocks: int) -> np.ndarray:
+    return (mix(hashes) % np.uint64(n_blocks)).astype(np.int64)
+
+
+def _places(hashes: np.ndarray, level: np.ndarray | int) -> np.ndarray:
+    """The bits inside an item's block (a row for each probe) that stand for its level."""
     h = mix(hashes + np.asarray(level, np.uint64) * STEP)
-    bits = [(h >> np.uint64(i * BLOCK_BITS)) & np.uint64(2**BLOCK_BITS - 1) for i in range(PROBES)]
-    return block.astype(np.int64), np.stack(bits, 1).astype(np.int64)
+    return np.stack([(h >> np.uint64(i * BLOCK_BITS)) & np.uint64(2**BLOCK_BITS - 1) for i in range(PROBES)]).astype(np.int64)
 
 
 def build(items: DataFrame, n_blocks: int) -> np.ndarray:
-    """The filter over ``items`` (hash long, levels int): each is entered at the levels 1 to ``levels``.
+    """The filter over ``items`` (hash long, levels int): each is entered at the levels 1 to ``levels``."""
 
-    ``n_blocks`` is a power of two.
-    """
-    shift = 65 - n_blocks.bit_length()
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield b.append_column("block", pa.array(_block(b["hash"].to_numpy().view(np.uint64), n_blocks)))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         maps: dict[int, np.ndarray] = {}
         for b in batches:
-            h, levels = b["hash"].to_numpy().view(np.uint64), b["levels"].to_numpy()
-            for level in range(1, int(levels.max(initial=0)) + 1):
-                h, levels = h[levels >= level], levels[levels >= level]
-                block, bits = _places(h, level, n_blocks)
-                order = np.argsort(block, kind="stable")
-                for own in np.split(order, np.flatnonzero(np.diff(block[order])) + 1) if len(order) else ():
-                    m = maps.setdefault(int(block[own[0]]), np.zeros(2**BLOCK_BITS // 8, np.uint8))
-                    at = bits[own].ravel()
-                    np.bitwise_or.at(m, at >> 3, np.left_shift(1, at & 7).astype(np.uint8))
+            block = b["block"].to_numpy()
+            order = np.argsort(block, kind="stable")
+            h, levels = b["hash"].to_numpy().view(np.uint64)[order], b["levels"].to_numpy()[order]
+            bounds = np.flatnonzero(np.diff(block[order], prepend=-1, append=-1))
+            for i, j in zip(bounds[:-1], bounds[1:]):
+                m = maps.setdefault(int(block[order[i]]), np.zeros(2**BLOCK_BITS // 8, np.uint8))
+                each = np.repeat(np.arange(i, j), levels[i:j])
+                nth = np.arange(len(each)) - np.repeat(np.cumsum(levels[i:j]) - levels[i:j], levels[i:j]) + 1
+                at = _places(h[each], nth).ravel()
+                np.bitwise_or.at(m, at >> 3, np.left_shift(1, at & 7).astype(np.uint8))
         for k, m in maps.items():
             yield pa.record_batch([pa.array([k], pa.int64()), pa.array([m.tobytes()], pa.binary())], ["block", "bits"])
 
-    block = F.shiftrightunsigned("hash", shift) if n_blocks > 1 else F.lit(0)
-    dealt = items.withColumn("block", block).repartition("block").select("hash", "levels")
+    dealt = items.select("hash", "levels").mapInArrow(deal, "hash long, levels int, block long").repartition("block")
     out = np.zeros((n_blocks, 2**BLOCK_BITS // 8), np.uint8)
     for r in dealt.mapInArrow(fill, "block long, bits binary").toLocalIterator():
         out[r["block"]] |= np.frombuffer(r["bits"], np.uint8)
@@ -63,9 +63,8 @@ def build(items: DataFrame, n_blocks: int) -> np.ndarray:
 
 def contains(bits: np.ndarray, hashes: np.ndarray, level: np.ndarray | int = 1) -> np.ndarray:
     """Which of ``hashes`` the filter holds at ``level``."""
-    block, at = _places(hashes, level, len(bits))
-    flat, start = bits.reshape(-1), block << (BLOCK_BITS - 3)
+    flat, start = bits.reshape(-1), _block(hashes, len(bits)) << (BLOCK_BITS - 3)
     found = np.ones(len(hashes), bool)
-    for a in at.T:
-        found &= (flat[start + (a >> 3)] >> (a & 7).astype(np.uint8)) & 1 == 1
+    for at in _places(hashes, level):
+        found &= (flat[start + (at >> 3)] >> (at & 7).astype(np.uint8)) & 1 == 1
     return found

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteledger.llm import decontamination, near_duplicates, quality
+from siteledger.llm import decontamination, language_model, near_duplicates, packing, quality, token_files
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def tokenizer_path() -> str:
+    """The tokenizer file used here, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Statistics of every document and whether the quality rules keep it."""
     docs = table(spark, root, "documents")
@@ -37,3 +44,22 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that every document belongs to, and which document of a group is kept."""
     found = near_duplicates.groups(table(spark, root, "documents"))
     return found.select("doc_id", F.col("size").alias("n_shingles"), "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of every document under the two-word model and under exact word counts; one document in seven is held out."""
+    part = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7
+    docs = table(spark, root, "documents").select("doc_id", (part == 2).alias("held_out"), "text")
+    model, exact = language_model.train(docs.where("NOT held_out"))
+    found = language_model.scores(docs, model, exact)
+    return found.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.n).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def token_file_contents(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token files of all documents and read them back: place, length and checksum of each document."""
+    return token_files.checksums(*token_files.archive(table(spark, root, "documents"), tokenizer_path()))
+
+
+def training_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document stands in the training sequences."""
+    return packing.packed(table(spark, root, "documents"), tokenizer_path())

@@ -128,11 +128,15 @@ def words(p: Portion, kind: Kind) -> Words:
     before[edges] = False
     after[edges - 1] = False  # the last byte of the text before; of the last text for the first edge
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    up, down = _powers.to(len(p.data))
-    sums = np.zeros(len(p.data) + 1, np.uint64)
-    np.cumsum(kind.values[p.data] * up[: len(p.data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return Words(starts, ends, hashes, np.searchsorted(starts, p.offsets))
+    return Words(starts, ends, hashed(p.data, kind, starts, ends), np.searchsorted(starts, p.offsets))
+
+
+def hashed(data: np.ndarray, kind: Kind, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the stretches of ``data`` between ``starts`` and ``ends``."""
+    up, down = _powers.to(len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(kind.values[data] * up[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
 
 
 def windows(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
