@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteledger.llm import decontamination, language_model, near_duplicates, packing, quality, token_files
+import siteledger
+from siteledger.llm import decontamination, language_model, near_duplicates, packing, quality, token_files, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    # Python workers find this package where the session found it, also if it isn't installed.
+    spark.sparkContext.environment.setdefault("PYTHONPATH", os.path.dirname(os.path.dirname(siteledger.__file__)))
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
@@ -63,3 +66,11 @@ def token_file_contents(spark: SparkSession, root: str) -> DataFrame:
 def training_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where every piece of every document stands in the training sequences."""
     return packing.packed(table(spark, root, "documents"), tokenizer_path())
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic every document is; the labels of one document in five are held out."""
+    held_out = (F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0).alias("held_out")
+    docs, labels = (table(spark, root, t).withColumn("held_out", held_out) for t in ("documents", "labels"))
+    machine = toxicity.fit(docs, labels.where("NOT held_out"))
+    return toxicity.scores(docs.select("doc_id", "held_out", "text"), machine).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
