@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import siteledger
-from siteledger.llm import decontamination, language_model, near_duplicates, packing, quality, token_files, toxicity
+from siteledger.llm import decontamination, language_model, main_text, near_duplicates, packing, quality, token_files, toxicity, warc
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -74,3 +74,13 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs, labels = (table(spark, root, t).withColumn("held_out", held_out) for t in ("documents", "labels"))
     machine = toxicity.fit(docs, labels.where("NOT held_out"))
     return toxicity.scores(docs.select("doc_id", "held_out", "text"), machine).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages and read the records back: size, digest and kind of each page's record."""
+    return warc.read(warc.archive(table(spark, root, "pages"))).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extracted(table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
