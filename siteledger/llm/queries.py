@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import siteledger
-from siteledger.llm import decontamination, language_model, main_text, near_duplicates, packing, quality, token_files, toxicity, warc
+from siteledger.llm import decontamination, language_model, line_dedup, main_text, near_duplicates, packing, quality, token_files, toxicity, warc
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -84,3 +84,8 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return main_text.extracted(table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the passages that an earlier one has already."""
+    return line_dedup.deduplicated(table(spark, root, "documents"))
