@@ -28,7 +28,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from siteledger.llm import bloom, words
@@ -105,9 +105,16 @@ def _counted(docs: DataFrame, of_pairs: bool) -> DataFrame:
     return docs.select("text").mapInArrow(run, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
 
 
-def _fitting(counted: DataFrame, blocks: int) -> DataFrame:
-    """The items with their levels, without the rarest levels where a filter of ``blocks`` has no room for them."""
-    with_level = counted.withColumn("levels", level(F.col("count")))
+def _fitting(counted: DataFrame, blocks: int, name: str) -> DataFrame:
+    """The items with their levels, without the rarest levels where a filter of ``blocks`` has no room for them.
+
+    Most items of a large corpus come once. They are only counted in the first
+    pass; where there is room for them too, the corpus is small and counted again.
+    """
+    once = Observation()
+    more = stored(counted.observe(once, F.count_if(F.col("count") == 1).alias("n")).where("count > 1"), name)
+    room = blocks * ENTRIES_PER_BLOCK - more.agg(F.coalesce(F.sum(level(F.col("count"))), F.lit(0))).first()[0]
+    with_level = (stored(counted, name) if once.get["n"] <= room else more).withColumn("levels", level(F.col("count")))
     held, least = 0, 1
     for r in with_level.groupBy("levels").count().orderBy(F.desc("levels")).collect():
         held += r["levels"] * r["count"]
@@ -122,8 +129,8 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     sc = docs.sparkSession.sparkContext
     exact = stored(_counted(docs, of_pairs=False), "word-counts")
     n, v = exact.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    by_word = sc.broadcast(bloom.build(_fitting(exact, WORD_BLOCKS).select(F.shiftrightunsigned("hash", 32).alias("hash"), "levels"), WORD_BLOCKS))
-    kept = stored(_fitting(_counted(docs, of_pairs=True), PAIR_BLOCKS // 2), "pair-counts")
+    by_word = sc.broadcast(bloom.build(_fitting(exact, WORD_BLOCKS, "frequent-words").select(F.shiftrightunsigned("hash", 32).alias("hash"), "levels"), WORD_BLOCKS))
+    kept = _fitting(_counted(docs, of_pairs=True), PAIR_BLOCKS // 2, "pair-counts")
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -162,9 +169,10 @@ def scores(docs: DataFrame, model: Model, exact: DataFrame) -> DataFrame:
         if room < 0:
             least = r["most"] + 1
             break
-    frequent = exact.where(F.col("count") >= least).toPandas()
-    order = np.argsort(frequent["hash"].to_numpy().view(np.uint64))
-    head = docs.sparkSession.sparkContext.broadcast((frequent["hash"].to_numpy().view(np.uint64)[order], frequent["count"].to_numpy()[order]))
+    frequent = exact.where(F.col("count") >= least).toArrow()
+    hashes = frequent["hash"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    head = docs.sparkSession.sparkContext.broadcast((hashes[order], frequent["count"].to_numpy()[order]))
     columns = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,11 +185,12 @@ def scores(docs: DataFrame, model: Model, exact: DataFrame) -> DataFrame:
                 held = known[place] == distinct if len(known) else np.zeros(len(distinct), bool)
                 base = np.where(held, np.log10((count[place] if len(known) else 0) * held + 1.0) - np.log10(total), 0.0)
                 one = counts_of(probe(model.words.value, distinct >> TOP))
+                free = _backoff(model, distinct >> TOP)
                 n_held = words.totals(held[at], first)
                 text = np.repeat(np.arange(p.n), np.diff(first))
                 rare = np.flatnonzero(~held[at])
                 rest = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, first), pa.int32()), pa.array(t[rare].view(np.int64)))
-                sums = [np.bincount(text, x, p.n) for x in (base[at], _pair_scores(t, first, one[at], model, total))]
+                sums = [np.bincount(text, x, p.n) for x in (base[at], _pair_scores(t, first, one[at], free[at], model, total))]
                 own = b.slice(p.row, p.n).select(columns)
                 yield pa.record_batch([*own.columns, pa.array(np.diff(first)), pa.array(n_held), *map(pa.array, sums), rest], [*columns, "n_tokens", "n_known", "base_score", "score", "rare"])
 
@@ -201,14 +210,16 @@ def scores(docs: DataFrame, model: Model, exact: DataFrame) -> DataFrame:
     )
 
 
-def _pair_scores(t: np.ndarray, first: np.ndarray, one: np.ndarray, model: Model, total: int) -> np.ndarray:
-    """log10 P(token | token before) for all tokens; ``one`` has each token's own count."""
-    both = pairs(t, first)
-    before = np.empty_like(one)
-    before[1:] = one[:-1]
-    before[first[:-1]] = _before(model.words.value, np.array([START >> TOP]))[0]
-    distinct, at = np.unique(both, return_inverse=True)
+def _backoff(model: Model, v: np.ndarray) -> np.ndarray:
+    """The weight of followers that were not seen after each first word."""
+    return 2.0 ** (-probe(model.pairs.value, words.mix(v + BACKOFF)) / STEPS)
+
+
+def _pair_scores(t: np.ndarray, first: np.ndarray, one: np.ndarray, free: np.ndarray, model: Model, total: int) -> np.ndarray:
+    """log10 P(token | token before) for all tokens; ``one`` has each token's own count, ``free`` its weight as a first word."""
+    distinct, at = np.unique(pairs(t, first), return_inverse=True)
     seen = counts_of(probe(model.pairs.value, distinct))[at]
-    starters, place = np.unique(both >> TOP, return_inverse=True)
-    free = 2.0 ** (-probe(model.pairs.value, words.mix(starters + BACKOFF)) / STEPS)
-    return np.log10(np.where(seen > 0, np.maximum(seen - DISCOUNT, 0.1) / np.maximum(before, np.maximum(seen, 1)), free[place] * (one + 1) / total))
+    start, before, weight = np.array([START >> TOP]), np.empty_like(one), np.empty_like(free)
+    before[1:], weight[1:] = one[:-1], free[:-1]
+    before[first[:-1]], weight[first[:-1]] = _before(model.words.value, start)[0], _backoff(model, start)[0]
+    return np.log10(np.where(seen > 0, np.maximum(seen - DISCOUNT, 0.1) / np.maximum(before, np.maximum(seen, 1)), weight * (one + 1) / total))

@@ -8,8 +8,9 @@ are the larger ones of both sides, and two sets agree in a register about as
 often as their similarity says.
 
 Documents with equal sets form a class. Classes that agree in a band of six
-registers meet in a bucket; each is compared with the bucket's first one, not
-with all. Whatever a bucket then still holds in separate components is
+registers meet in a bucket. Each is first compared with one other, the smallest
+that leads a bucket of its own; where that leaves it apart, with all leaders of
+its buckets; and what a bucket then still holds in separate components is
 compared across them, so no link between components is lost. Candidates whose
 likelihood estimate is far below the threshold are dropped; the rest is
 confirmed on the full sets.
@@ -111,8 +112,8 @@ def sketches(docs: DataFrame) -> DataFrame:
     return stored(found.withColumn("row", F.monotonically_increasing_id()), "sketches")
 
 
-def buckets(classes: DataFrame) -> DataFrame:
-    """The buckets in which two or more classes meet: bucket, node, first (the bucket's smallest node)."""
+def buckets(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The buckets in which two or more classes meet (bucket, node, band, first: the bucket's smallest node), and all keys of each class (node, size, keys)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -121,11 +122,13 @@ def buckets(classes: DataFrame) -> DataFrame:
             h = np.broadcast_to(np.arange(bands.shape[1], dtype=np.uint64), bands.shape[:2])
             for i in range(BAND):
                 h = words.mix(h * words.M1 + bands[:, :, i] + np.uint64(1))
-            yield pa.record_batch([pa.array(h.ravel().view(np.int64)), pa.array(np.repeat(b["node"].to_numpy(), h.shape[1]))], ["bucket", "node"])
+            keys = pa.ListArray.from_arrays(pa.array(np.arange(len(r) + 1) * h.shape[1], pa.int32()), pa.array(h.ravel().view(np.int64)))
+            yield pa.record_batch([b["node"], b["size"], keys], ["node", "size", "keys"])
 
-    met = classes.select("node", "registers").mapInArrow(run, "bucket long, node long")
+    keyed = stored(classes.select("node", "size", "registers").mapInArrow(run, "node long, size long, keys array<long>"), "bucket-keys")
+    met = keyed.select("node", F.posexplode("keys").alias("band", "bucket"))
     shared = met.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").drop("last")
-    return stored(met.join(shared, "bucket"), "buckets")
+    return stored(met.join(shared, "bucket"), "buckets"), keyed
 
 
 def likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -142,10 +145,8 @@ def likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.join(side("b"), "b").join(side("a"), "a").where(close).mapInArrow(run, "a long, b long")
 
 
-def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    pairs = stored(pairs, "candidates")
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def full_sets(nodes: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The whole sets of the classes in ``nodes``: node, elements."""
     wanted = stored(classes.join(nodes, "node").select("node", F.col("doc_id").alias("id"), "text_hash"), "wanted")
     held = docs.sparkSession.sparkContext.broadcast(bloom.build(wanted.select(F.col("text_hash").alias("hash"), F.lit(1).alias("levels")), FILTER_BLOCKS))
 
@@ -161,7 +162,11 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
     kind = docs.schema["doc_id"].dataType.simpleString()
     full = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(sets, f"doc_id {kind}, text_hash long, elements binary")
     full = full.join(wanted, (full["text_hash"] == wanted["text_hash"]) & full["doc_id"].eqNullSafe(wanted["id"])).select("node", "elements")
-    full = stored(full.dropDuplicates(["node"]), "sets")
+    return stored(full.dropDuplicates(["node"]), "sets")
+
+
+def confirmed(pairs: DataFrame, full: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -191,21 +196,35 @@ def groups(docs: DataFrame) -> DataFrame:
     rest = ("doc_id", "text_hash", "size", "registers")
     classes = seen.where("size > 0").groupBy("f1", "f2").agg(F.min_by("row", order).alias("node"), *(F.min_by(c, order).alias(c) for c in rest))
     classes = stored(classes, "classes")
-    met = buckets(classes)
+    met, keyed = buckets(classes)
 
-    tested = met.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = confirmed(likely(tested, classes), classes, docs)
-    roots = components(links)
+    full = full_sets(met.select("node").distinct(), classes, docs)
+    compared = lambda pairs: confirmed(likely(pairs, classes), full)
 
-    # What is still apart in a bucket: compare all outside its largest component with the others there.
-    placed = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    # Each class with the smallest leader of its buckets.
+    tested = stored(met.where("node <> first").groupBy("node").agg(F.min("first").alias("a")).select("a", F.col("node").alias("b")), "compared")
+    links = compared(tested)
+
+    # Those that are still apart from a leader, with all such leaders.
+    roots = components(links)
+    placed = _placed(met, roots)
+    leader = roots.select(F.col("node").alias("first"), F.col("root").alias("root_first"))
+    apart = placed.where("node <> first").join(leader, "first", "left").where(F.col("root") != F.coalesce("root_first", "first"))
+    more = stored(apart.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct().join(tested, ["a", "b"], "left_anti"), "compared")
+    tested, links = tested.unionByName(more), links.unionByName(compared(more))
+
+    # What is still apart in a bucket: all outside its largest component with the others there, each pair in the first bucket that it shares.
+    placed = _placed(met, components(links))
     shares = placed.groupBy("bucket", "root").count()
     apart = shares.groupBy("bucket").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("n"), F.sum("count").alias("members")).where("n > 1 AND members > 2")
-    placed = placed.join(apart.select("bucket", "main"), "bucket")
-    outside = placed.where("root <> main").select("bucket", F.col("node").alias("x"), F.col("root").alias("root_x"))
-    across = outside.join(placed, "bucket").where("root <> root_x").select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
-    more = confirmed(likely(across.join(tested, ["a", "b"], "left_anti"), classes), classes, docs)
-    roots = components(links.unionByName(more))
+    placed = stored(placed.join(apart.select("bucket", "main"), "bucket").join(keyed, "node"), "apart")
+    outside = placed.where("root <> main").select("bucket", F.col("node").alias("x"), F.col("root").alias("root_x"), F.col("size").alias("size_x"), F.col("keys").alias("keys_x"))
+    earlier = lambda keys: F.slice(keys, 1, F.col("band"))
+    can_link = 100 * F.least("size", "size_x") >= SIMILAR * F.greatest("size", "size_x")
+    once = (F.col("root") == F.col("main")) | (F.col("x") < F.col("node"))
+    across = outside.join(placed, (outside["bucket"] == placed["bucket"]) & (F.col("root") != F.col("root_x")) & can_link & once & ~F.arrays_overlap(earlier(F.col("keys")), earlier(F.col("keys_x"))))
+    across = across.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b"))
+    roots = components(links.unionByName(compared(across.join(tested, ["a", "b"], "left_anti"))))
 
     named = classes.select("f1", "f2", "node", F.col("doc_id").alias("class_id")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     key = F.struct(F.isnull("class_id"), F.col("class_id"), F.col("node"))
@@ -216,6 +235,10 @@ def groups(docs: DataFrame) -> DataFrame:
     return out.select("doc_id", "text_hash", "size", F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), (alone | (F.col("row") == F.col("head"))).alias("first"))
 
 
+def _placed(met: DataFrame, roots: DataFrame) -> DataFrame:
+    return met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
 def deduplicated(docs: DataFrame) -> DataFrame:
     """One document of each component, with all its columns; wordless documents all stay."""
     keep = groups(docs).where("first").select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash")).distinct()

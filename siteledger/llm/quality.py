@@ -90,9 +90,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
                 own = b.slice(p.row, p.n)
                 yield pa.record_batch([own["doc_id"], own["label"], pa.array(list(x), pa.list_(pa.float64()))], ["doc_id", "label", "x"])
 
-    got = rows.mapInArrow(features, "doc_id long, label int, x array<double>").limit(max_labelled).toPandas().sort_values("doc_id", kind="stable")
-    x = np.stack(got["x"].to_list()) if len(got) else np.zeros((0, len(FEATURES)))
-    return boosting.fit(x, got["label"].to_numpy(float), list(FEATURES.values()))
+    got = rows.mapInArrow(features, "doc_id long, label int, x array<double>").limit(max_labelled).toArrow().sort_by("doc_id")
+    x = got["x"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
+    return boosting.fit(x, got["label"].to_numpy().astype(float), list(FEATURES.values()))
 
 
 def verdicts(docs: DataFrame, model: boosting.Trees) -> DataFrame:

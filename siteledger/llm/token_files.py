@@ -74,9 +74,9 @@ def write(docs: DataFrame, tokenizer: str, folder: str) -> tuple[DataFrame, np.n
         used = np.flatnonzero(total)
         yield pa.record_batch([pa.array(used), pa.array(total[used])], ["id", "n"])
 
-    found = coded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    found = coded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(len(encoder(tokenizer).width), np.int64)
-    counts[found["id"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    counts[found["id"].to_numpy()] = found["n"].to_numpy()
     frequency = rans.frequencies(counts)
     shared = spark.sparkContext.broadcast(frequency)
 

@@ -209,8 +209,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
             for p in words.portions(b["text"]):
                 yield pa.record_batch([b["toxic"].slice(p.row, p.n), pa.array(raw.largest(p))], ["toxic", "most"])
 
-    got = rows.select("text", "toxic").mapInArrow(measure, "toxic int, most double").toPandas().sort_values(["most", "toxic"])
-    slope, middle = _curve(got["most"].to_numpy(), got["toxic"].to_numpy(float))
+    got = rows.select("text", "toxic").mapInArrow(measure, "toxic int, most double").toArrow().sort_by([("most", "ascending"), ("toxic", "ascending")])
+    slope, middle = _curve(got["most"].to_numpy(), got["toxic"].to_numpy().astype(float))
     return Machine(raw.weights, slope, middle)
 
 
