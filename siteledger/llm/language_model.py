@@ -44,6 +44,8 @@ WORD_BLOCKS, PAIR_BLOCKS = 128, 256
 ENTRIES_PER_BLOCK = 110_000
 #: Words whose exact counts are broadcast, at most.
 FREQUENT = 1 << 20
+#: Tokens that a task counts at once.
+TOGETHER = 1 << 20
 END, START = np.uint64(0x0123456789ABCDEF), np.uint64(0x0FEDCBA987654321)
 TOP = np.uint64(32)
 BACKOFF = np.uint64(0x5DEECE66D)
@@ -96,11 +98,20 @@ def _counted(docs: DataFrame, of_pairs: bool) -> DataFrame:
     """Exact counts of all tokens, or of all pairs: hash, count."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for b in batches:
-            found = [pairs(*tokens(p)) if of_pairs else tokens(p)[0] for p in words.portions(b["text"])]
-            if found:
-                h, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.record_batch([pa.array(h.view(np.int64)), pa.array(n)], ["hash", "count"])
+            for p in words.portions(b["text"]):
+                held.append(pairs(*tokens(p)) if of_pairs else tokens(p)[0])
+                size += len(held[-1])
+                if size >= TOGETHER:
+                    yield counted(held)
+                    held, size = [], 0
+        if held:
+            yield counted(held)
+
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        h, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.record_batch([pa.array(h.view(np.int64)), pa.array(n)], ["hash", "count"])
 
     return docs.select("text").mapInArrow(run, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
 

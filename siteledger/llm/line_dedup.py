@@ -72,13 +72,13 @@ def deduplicated(docs: DataFrame, most: float = 1.0) -> DataFrame:
     A document that would lose more than the share ``most`` of its characters
     is a copy as a whole; it stays untouched for a comparison of documents.
     """
-    found = repeats(docs)
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["id"]) & (F.xxhash64(docs["text"]) == found["text_hash"]), "left")
+    found = repeats(docs).select(*(F.col(c).alias(f"__{c}") for c in ("id", "text_hash", "gone", "gone_chars")))
+    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["__id"]) & (F.xxhash64(docs["text"]) == found["__text_hash"]), "left")
 
     def rest(all_: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(all_) - 1), F.col("gone"))
+        kept = F.array_except(F.sequence(F.lit(0), F.size(all_) - 1), F.col("__gone"))
         return F.array_join(F.transform(kept, lambda i: F.get(all_, i)), "\n")
 
-    changed = F.col("gone").isNotNull() & (F.col("gone_chars") <= most * F.length(docs["text"]))
+    changed = F.col("__gone").isNotNull() & (F.col("__gone_chars") <= most * F.length(docs["text"]))
     text = F.when(changed, _with(chunks(docs["text"]), rest)).otherwise(docs["text"])
     return joined.select(*(text.alias("text") if c == "text" else docs[c] for c in docs.columns))

@@ -241,7 +241,7 @@ def _placed(met: DataFrame, roots: DataFrame) -> DataFrame:
 
 def deduplicated(docs: DataFrame) -> DataFrame:
     """One document of each component, with all its columns; wordless documents all stay."""
-    keep = groups(docs).where("first").select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash")).distinct()
-    numbered = docs.withColumns({"kept_id": F.col("doc_id"), "kept_hash": F.xxhash64("text")})
-    match = numbered["kept_id"].eqNullSafe(keep["kept_id"]) & (numbered["kept_hash"] == keep["kept_hash"])
-    return numbered.join(keep, match, "left_semi").dropDuplicates(["kept_id", "kept_hash"]).select(*docs.columns)
+    keep = groups(docs).where("first").select(F.col("doc_id").alias("__kept_id"), F.col("text_hash").alias("__kept_hash")).distinct()
+    numbered = docs.withColumns({"__kept_id": F.col("doc_id"), "__kept_hash": F.xxhash64("text")})
+    match = numbered["__kept_id"].eqNullSafe(keep["__kept_id"]) & (numbered["__kept_hash"] == keep["__kept_hash"])
+    return numbered.join(keep, match, "left_semi").dropDuplicates(["__kept_id", "__kept_hash"]).select(*docs.columns)
