@@ -153,9 +153,8 @@ def number_value(number: str | Column) -> Column:
     """A number's text from :func:`number_text` as decimal(18,4): rounded to 4
     places, 0 when empty, infinite or too large."""
     m = col(number)
-    d = F.when(m != "", m.try_cast("decimal(38,10)"))
-    ok = d.isNotNull() & (F.abs(d) < F.lit(10**14))
-    return F.when(ok, F.round(d, 4).cast(MONEY)).otherwise(F.lit(0).cast(MONEY))
+    rounded = F.round(F.when(m != "", m.try_cast("decimal(38,10)")), 4)  # rounding may carry a value past the type
+    return F.coalesce(rounded.try_cast(MONEY), F.lit(0).cast(MONEY))
 
 
 def number_prefix(text: str | Column) -> Column:

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.functions.exprs import MONEY, TOTAL, blank, filled, mul_money, n0_money
-from siteledger.functions.lookup import lookup_side
 from siteledger.operators.boq import resolve_sales_order
 from siteledger.operators.jobcards import job_card_totals, sum_amounts
 from siteledger.sources.tables import Tables
@@ -51,7 +50,7 @@ def stock_entry_name(card: Column) -> Column:
 
 
 def purchase_invoice_name(card: Column, supplier: Column) -> Column:
-    return F.concat(F.lit("PINV-"), card, F.lit("-"), F.substring(F.sha2(supplier, 256), 1, 12))
+    return F.concat(F.lit("PINV-"), card, F.lit("-"), F.sha2(supplier, 256))
 
 
 def material_issues(cards: DataFrame) -> dict[str, DataFrame]:
@@ -262,7 +261,7 @@ def invoice_tasks(tasks: DataFrame, projects: DataFrame, orders: DataFrame) -> d
     p = projects.select(F.col("name").alias("project"), F.col("customer").alias("__customer"), F.lit(True).alias("__known"))
     so = resolve_sales_order(projects, orders).select("project", F.col("sales_order").alias("__so"))
     # Tasks without a project skip the joins, so their NULL keys never meet in one partition.
-    with_project = t.filter(filled("project")).join(lookup_side(p), "project", "left").join(lookup_side(so), "project", "left")
+    with_project = t.filter(filled("project")).join(p, "project", "left").join(so, "project", "left")
     without = t.filter(blank("project")).select(
         "*",
         F.lit(None).cast("string").alias("__customer"),

@@ -29,7 +29,6 @@ from siteledger.functions.exprs import (
     mul_money,
     n0_money,
 )
-from siteledger.functions.lookup import lookup_side
 from siteledger.operators.mirror import project_task_mirror
 from siteledger.sources.tables import Tables, apply_changes, cut_lineage
 
@@ -393,7 +392,7 @@ def import_boq_from_orders(
             .filter(F.col("item_code").isNull() | (F.col("__n") == 1))
             .drop("__n")
         )
-    cat = lookup_side(items.select(F.col("name").alias("item_code"), "item_group"))
+    cat = items.select(F.col("name").alias("item_code"), "item_group")
     typed = exploded.join(cat, "item_code", "left")
     order = Window.partitionBy("project").orderBy("idx", "__pos")
     added = typed.select(
@@ -457,10 +456,9 @@ def enrich_boq_lines(lines: DataFrame, items: DataFrame) -> DataFrame:
     item (else 'Nos'); a missing (NULL or 0) rate from the standard rate; a
     missing title from the item name, else the code; the cost type from the
     item group; and the amount recomputed. Other lines keep their values.
-    The catalogue side of the join is broadcast only after its size is
-    checked, so the hot item never concentrates in one shuffle partition.
+    Adaptive execution plans the join from the catalogue's size in bytes.
     """
-    cat = lookup_side(
+    cat = (
         items.select(
             F.col("name").alias("__item"),
             F.col("item_name").alias("__item_name"),

@@ -3,9 +3,9 @@
 A job card carries its material and service lines as arrays. Per-card
 figures (totals, rejects) are computed with higher-order functions on
 those arrays, so they need no shuffle. Per-line lookups explode the
-lines once and join the item catalogue; the catalogue and the tables
-derived from it (bins, price rows) are broadcast only after a size check,
-which also keeps a hot item from landing in one shuffle partition.
+lines once and join the item catalogue; adaptive
+execution broadcasts the catalogue where its size in bytes allows and splits
+a hot item's partition otherwise.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from siteledger.functions.exprs import (
     n0_money,
     nz,
 )
-from siteledger.functions.lookup import lookup_side
 from siteledger.sources.tables import Tables
 
 AS_OF = dt.date(2026, 3, 20)
@@ -61,7 +60,7 @@ def fill_warehouse(line_wh: Column, card_wh: Column) -> Column:
 
 def catalogue(items: DataFrame) -> DataFrame:
     """Item lookup columns, prefixed to avoid clashes with line columns."""
-    return lookup_side(
+    return (
         items.select(
             F.col("name").alias("i_name"),
             F.col("item_name").alias("i_item_name"),
@@ -80,7 +79,7 @@ def bins(items: DataFrame) -> DataFrame:
         "b_item", "b_pos", F.col("b.warehouse").alias("b_warehouse"), F.col("b.valuation_rate").alias("b_rate")
     )
     b = b.filter(F.col("b_warehouse").isNotNull() & F.col("b_rate").isNotNull() & (F.col("b_rate") != 0))
-    return lookup_side(
+    return (
         b.groupBy("b_item", "b_warehouse").agg(F.min_by("b_rate", "b_pos").alias("b_rate"))
     )
 
@@ -88,7 +87,7 @@ def bins(items: DataFrame) -> DataFrame:
 def enrich_job_cards(cards: DataFrame, tasks: DataFrame, projects: DataFrame) -> DataFrame:
     """Each card's project from its task, and customer from that project."""
     t = tasks.select(F.col("name").alias("task"), F.col("project").alias("t_project")).dropDuplicates(["task"])
-    p = lookup_side(projects.select(F.col("name").alias("p_name"), F.col("customer").alias("p_customer")))
+    p = projects.select(F.col("name").alias("p_name"), F.col("customer").alias("p_customer"))
     j = cards.select(F.col("name").alias("card"), "task").join(t, "task", "left")
     proj = F.when(filled("t_project"), F.col("t_project"))
     j = j.withColumn("project", proj).join(p, F.col("project") == F.col("p_name"), "left")
@@ -188,7 +187,7 @@ def price_rows(items: DataFrame, price_list: str, as_of) -> DataFrame:
         & (F.col("p_from").isNull() | (F.col("p_from") <= t))
         & (F.col("p_upto").isNull() | (t <= F.col("p_upto")))
     )
-    return lookup_side(p)
+    return p
 
 
 def buying_prices(
@@ -214,7 +213,7 @@ def buying_prices(
             F.lit(None).cast("string").alias("tier"),
             F.lit(None).cast("string").alias("price_name"),
         )
-    stock = lookup_side(items.select(F.col("name").alias("s_item"), F.col("stock_uom").alias("s_uom")))
+    stock = items.select(F.col("name").alias("s_item"), F.col("stock_uom").alias("s_uom"))
     l2 = keys.join(stock, F.col("item_code") == F.col("s_item"), "left").withColumn(
         "line_uom", F.when(filled("uom"), F.col("uom")).otherwise(F.col("s_uom"))
     )
@@ -361,7 +360,7 @@ def item_spend_by_project(cards: DataFrame, tasks: DataFrame, items: DataFrame)
             )
         ).alias("l"),
     ).select("tp", F.col("l.ic").alias("item_code"), F.col("l.a").alias("amount"))
-    cat = lookup_side(items.select(F.col("name").alias("i_name"), F.col("item_group").alias("i_group")))
+    cat = items.select(F.col("name").alias("i_name"), F.col("item_group").alias("i_group"))
     j = lines.join(cat, F.col("item_code") == F.col("i_name"), "left")
     return j.groupBy(F.col("tp").alias("project"), cost_type("i_group").alias("cost_type")).agg(
         F.coalesce(F.sum(n0_money("amount")), F.lit(0)).cast(TOTAL).alias("amount"),

@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 from siteledger.functions.exprs import TOTAL, filled, n0_money
 from siteledger.sources.tables import Tables, cut_lineage
 
-MAX_DEPTH = 1000
-"""Walks deeper than this fail: no real task tree is that deep."""
-
 
 def parent_edges(tasks: DataFrame) -> DataFrame:
     """``(child, parent, parent_is_group)`` for every link to an existing task."""
@@ -38,7 +35,7 @@ def parent_edges(tasks: DataFrame) -> DataFrame:
     return t.join(p, "parent", "inner").select("child", "parent", "parent_is_group")
 
 
-def walk_ancestors(tasks: DataFrame, max_depth: int = MAX_DEPTH) -> tuple[DataFrame, DataFrame]:
+def walk_ancestors(tasks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every ``(task, ancestor, depth, ancestor_is_group)`` along parent links, and cyclic tasks.
 
     Each row carries the ancestors it has passed; a row stops when its next
@@ -62,13 +59,10 @@ def walk_ancestors(tasks: DataFrame, max_depth: int = MAX_DEPTH) -> tuple[DataFr
     )
     levels: list[DataFrame] = []
     loops: list[DataFrame] = []
-    depth = 1
     while True:
         frontier = cut_lineage(frontier)
         if frontier.isEmpty():
             break
-        if depth > max_depth:
-            raise RuntimeError(f"task tree deeper than {max_depth} levels")
         loops.append(frontier.filter(F.col("ancestor") == F.col("task")).select("task"))
         keep = frontier.filter(~F.array_contains("path", F.col("ancestor")))
         levels.append(keep.drop("path"))
@@ -79,7 +73,6 @@ def walk_ancestors(tasks: DataFrame, max_depth: int = MAX_DEPTH) -> tuple[DataFr
             F.col("__next_group").alias("ancestor_is_group"),
             F.concat("path", F.array("ancestor")).alias("path"),
         )
-        depth += 1
     spark = tasks.sparkSession
     pairs = reduce(
         DataFrame.unionByName,
@@ -93,14 +86,14 @@ def walk_ancestors(tasks: DataFrame, max_depth: int = MAX_DEPTH) -> tuple[DataFr
     return pairs, cyc
 
 
-def task_closure(tasks: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+def task_closure(tasks: DataFrame) -> DataFrame:
     """Subtree relation ``(ancestor, task, depth)``.
 
     Every task covers itself at depth 0; a group task also covers every
     task below it along parent links. Projects and nested-set bounds play
     no part. Tasks on a cycle are left out.
     """
-    pairs, cyclic = walk_ancestors(tasks, max_depth)
+    pairs, cyclic = walk_ancestors(tasks)
     selfs = tasks.select(F.col("name").alias("ancestor"), F.col("name").alias("task"), F.lit(0).alias("depth"))
     selfs = selfs.join(cyclic, "task", "left_anti").select("ancestor", "task", "depth")
     below = pairs.filter(F.coalesce("ancestor_is_group", F.lit(False))).select(

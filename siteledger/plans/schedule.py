@@ -18,13 +18,11 @@ from pyspark.sql import functions as F
 
 from siteledger.functions.combine import one_row
 from siteledger.functions.exprs import TOTAL, count_if, filled, lit_date, n0_money
-from siteledger.functions.lookup import lookup_side
 from siteledger.functions.ranking import number_all
 from siteledger.sources.tables import Tables, cut_lineage
 
 AS_OF = dt.date(2026, 3, 20)
 EPOCH = dt.date(1970, 1, 1)
-MAX_DEPTH = 1000
 # Statuses of finished work, never late.
 CLOSED = ["Completed", "Cancelled"]
 
@@ -58,7 +56,7 @@ def delayed(as_of) -> Column:
 
 def project_tasks(projects: DataFrame, tasks: DataFrame) -> DataFrame:
     """Tasks whose project names an existing project."""
-    return tasks.join(lookup_side(projects.select(F.col("name").alias("project"))), "project", "left_semi")
+    return tasks.join(projects.select(F.col("name").alias("project")), "project", "left_semi")
 
 
 def schedule_stats(projects: DataFrame, tasks: DataFrame, cards: DataFrame, as_of=AS_OF) -> DataFrame:
@@ -177,7 +175,7 @@ def _card_key() -> Column:
     )
 
 
-def schedule_rows(projects: DataFrame, tasks: DataFrame, cards: DataFrame, as_of=AS_OF, max_depth: int = MAX_DEPTH) -> DataFrame:
+def schedule_rows(projects: DataFrame, tasks: DataFrame, cards: DataFrame, as_of=AS_OF) -> DataFrame:
     """Depth-first Gantt rows for every project: project, its task tree, each task's cards.
 
     Under a task its cards (by scheduled date with undated ones first, as
@@ -188,7 +186,7 @@ def schedule_rows(projects: DataFrame, tasks: DataFrame, cards: DataFrame, as_of
     t = tasks.filter(F.col("project").isNotNull()).select(
         "name", "project", "parent_task", "lft", "subject", "status", "progress", "exp_start_date", "exp_end_date"
     )
-    t = t.join(lookup_side(projects.select(F.col("name").alias("project"))), "project", "left_semi")
+    t = t.join(projects.select(F.col("name").alias("project")), "project", "left_semi")
     roots = t.filter(~filled("parent_task")).select(
         "*",
         F.array(_task_key()).alias("path"),
@@ -198,10 +196,7 @@ def schedule_rows(projects: DataFrame, tasks: DataFrame, cards: DataFrame, as_of
     links = t.filter(filled("parent_task"))
     levels = []
     frontier = cut_lineage(roots)
-    depth = 1
     while not frontier.isEmpty():
-        if depth > max_depth:
-            raise RuntimeError(f"task tree deeper than {max_depth} levels")
         levels.append(frontier)
         parent = frontier.select(
             F.col("name").alias("parent_task"),
@@ -216,7 +211,6 @@ def schedule_rows(projects: DataFrame, tasks: DataFrame, cards: DataFrame, as_of
             F.concat(F.lit("T::"), F.col("parent_task")).alias("parent_key"),
         )
         frontier = cut_lineage(nxt)
-        depth += 1
     spark = tasks.sparkSession
     placed = spark.createDataFrame([], roots.schema)
     for lvl in levels:
@@ -288,7 +282,7 @@ def schedule_rows(projects: DataFrame, tasks: DataFrame, cards: DataFrame, as_of
     rows = rows.join(kids, "row_key", "left").withColumn("has_children", F.coalesce("has_children", F.lit(False)))
     numbered = number_all(rows, [F.col("project").asc(), F.col("path").asc()], position="__g")
     first = numbered.groupBy("project").agg(F.min("__g").alias("__first"))
-    out = numbered.join(lookup_side(first), "project")
+    out = numbered.join(first, "project")
     return out.select(
         "project",
         (F.col("__g") - F.col("__first") + 1).cast("bigint").alias("position"),

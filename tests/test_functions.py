@@ -7,18 +7,14 @@ from pyspark.sql import functions as F
 
 from siteledger.functions.combine import one_row
 from siteledger.functions.exprs import add_months, decimal_or_zero, number_prefix
-from siteledger.functions.lookup import lookup_side
 from siteledger.functions.ranking import number_all, ranked
 
 
-def _hinted(df) -> bool:
-    return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
-
-
-def test_lookup_side_broadcasts_only_under_the_bound(spark):
-    df = spark.range(3)
-    assert _hinted(lookup_side(df, max_rows=3))
-    assert not _hinted(lookup_side(df, max_rows=2))
+def test_number_prefix_rounding_past_the_type_gives_zero(spark):
+    texts = ["99999999999999.99996", "99999999999999.9999", "-99999999999999.99996", "1e30", "1.00005"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(number_prefix("t")).collect()]
+    assert got == [D(0), D("99999999999999.9999"), D(0), D(0), D("1.0001")]
 
 
 def test_number_all_is_dense_and_ordered(spark):
