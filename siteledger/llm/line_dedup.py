@@ -7,7 +7,8 @@ whose hash occurs more than once are compared byte by byte; of equal ones the
 first stays, in the order of document ids, and the others are removed.
 
 All work is done by Spark's own functions. Occurrences are counted before they
-are shuffled, and only chunks with a repeated hash are moved with their text.
+are shuffled, and only chunks with a repeated hash are moved with their text. The
+lists of repeats grow with the corpus, so they are merged, never broadcast.
 
 NULL and empty texts stay as they are. Rows that repeat an id and a text are
 treated alike. A document may lose all its text.
@@ -60,7 +61,7 @@ def repeats(docs: DataFrame) -> DataFrame:
     """Per document (doc_id, text) that has any: id, text_hash, ``gone`` (numbers of its repeated chunks) and their characters."""
     place = F.struct(F.isnull("id"), F.col("id"), F.col("text_hash"), F.col("nth"))
     suspects = stored(_occurrences(docs).groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated-hashes")
-    moved = stored(_occurrences(docs).join(suspects, "hash", "left_semi"), "repeated-chunks")
+    moved = stored(_occurrences(docs).join(suspects.hint("merge"), "hash", "left_semi"), "repeated-chunks")
     first = moved.groupBy("hash", "chunk").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = moved.join(first, ["hash", "chunk"]).where(place != F.col("first")).select("id", "text_hash", "nth", F.length("chunk").alias("chars")).distinct()
     return later.groupBy("id", "text_hash").agg(F.collect_list("nth").alias("gone"), F.sum("chars").alias("gone_chars"))
@@ -72,7 +73,7 @@ def deduplicated(docs: DataFrame, most: float = 1.0) -> DataFrame:
     A document that would lose more than the share ``most`` of its characters
     is a copy as a whole; it stays untouched for a comparison of documents.
     """
-    found = repeats(docs).select(*(F.col(c).alias(f"__{c}") for c in ("id", "text_hash", "gone", "gone_chars")))
+    found = repeats(docs).select(*(F.col(c).alias(f"__{c}") for c in ("id", "text_hash", "gone", "gone_chars"))).hint("merge")
     joined = docs.join(found, docs["doc_id"].eqNullSafe(found["__id"]) & (F.xxhash64(docs["text"]) == found["__text_hash"]), "left")
 
     def rest(all_: Column) -> Column:
