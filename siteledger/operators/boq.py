@@ -365,8 +365,9 @@ def import_boq_from_orders(
     lines; new lines are Sub-Sections after the project's highest idx) and
     ``counts`` (added lines and lines-mode BOQ total per project).
 
-    Append skips item codes already on the project's BOQ and repeats of a
-    code within the order; replace keeps every item.
+    Append skips item codes already on the project's BOQ, repeats of a code
+    within the order, and order rows imported before; replace keeps every item.
+    A line is named after its order row, so names never repeat.
     """
     replace = mode.strip().lower() == "replace"
     resolved = resolve_sales_order(projects, orders)
@@ -381,7 +382,11 @@ def import_boq_from_orders(
     exploded = ok.select("project", "sales_order", F.posexplode("items").alias("__pos", "it")).select(
         "project", "sales_order", "__pos", "it.*"
     )
+    row = (F.lit("BOQ"), "sales_order", "project", F.col("idx").cast("string"), F.coalesce("item_code", "item_name"))
+    exploded = exploded.withColumn("__name", F.concat_ws("-", *row))
     if not replace:
+        imported = lines.filter(F.col("name").startswith("BOQ-")).select(F.col("name").alias("__name"))
+        exploded = exploded.join(imported, "__name", "left_anti")
         on_boq = lines.filter(F.col("item_code").isNotNull()).select(
             F.col("parent").alias("project"), "item_code"
         ).distinct()
@@ -399,6 +404,7 @@ def import_boq_from_orders(
         "project",
         "sales_order",
         F.row_number().over(order).cast("int").alias("position"),
+        "__name",
         "item_code",
         F.when(filled("item_name"), F.col("item_name")).otherwise(F.col("item_code")).alias("title"),
         cost_type("item_group").alias("item_type"),
@@ -417,7 +423,7 @@ def import_boq_from_orders(
         base = lines.groupBy(F.col("parent").alias("project")).agg(F.max("idx").alias("__base"))
         with_base = added.join(base, "project", "left")
     new_rows = with_base.select(
-        F.concat(F.lit("BOQ-"), F.col("sales_order"), F.lit("-"), F.col("project"), F.lit("-"), F.col("position").cast("string")).alias("name"),
+        F.col("__name").alias("name"),
         F.col("project").alias("parent"),
         (F.coalesce("__base", F.lit(0)) + F.col("position")).cast("int").alias("idx"),
         F.lit("Sub-Section").alias("row_type"),
@@ -446,7 +452,7 @@ def import_boq_from_orders(
             "left",
         )
     )
-    return {"added": added, "rejects": rejects, "lines": new_lines, "counts": counts}
+    return {"added": added.drop("__name"), "rejects": rejects, "lines": new_lines, "counts": counts}
 
 
 def enrich_boq_lines(lines: DataFrame, items: DataFrame) -> DataFrame:

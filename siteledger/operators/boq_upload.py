@@ -29,7 +29,8 @@ def apply_uploads(uploads: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
     """Parse every upload and apply it to the stored BOQ lines.
 
     Returns ``kept`` (parsed lines), ``dropped`` (quarantined lines with
-    reason) and ``lines`` (the new boq_line table).
+    reason) and ``lines`` (the new boq_line table). Stored lines that came from
+    these uploads are made anew, so a rerun over its own result changes nothing.
     """
     kept, dropped = parse_uploads(uploads)
     # The parsed lines feed both the per-upload counts and the new rows:
@@ -41,6 +42,13 @@ def apply_uploads(uploads: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
         "uploaded_at",
         (F.lower(trim_ws(F.coalesce("mode", F.lit("")))) == "replace").alias("replace"),
     )
+    # Lines of any other origin keep their own name as the key, which spreads them.
+    source = F.regexp_extract(F.coalesce("name", F.lit("")), r"^BOQ-(.+)-\d+$", 1)
+    lines = (
+        lines.withColumn("upload", F.when(source != "", source).otherwise(F.col("name")))
+        .join(once.select("upload"), "upload", "left_anti")
+        .drop("upload")
+    )
     counts = kept.groupBy("upload").agg(F.count(F.lit(1)).alias("n"))
     u = once.join(counts, "upload")
     cut = (

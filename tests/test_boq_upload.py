@@ -98,5 +98,5 @@ def test_apply_matches_sequential_replay(spark, data_dir):
     out = bu.apply_uploads(Tables(spark, root).boq_upload, Tables(spark, root).boq_line)
     got = {(r.parent, r.idx, r.name) for r in out["lines"].collect()}
     assert got == want
-    again = bu.apply_uploads(Tables(spark, root).boq_upload, Tables(spark, root).boq_line)
+    again = bu.apply_uploads(Tables(spark, root).boq_upload, out["lines"].checkpoint())
     assert {(r.parent, r.idx, r.name) for r in again["lines"].collect()} == got

@@ -240,7 +240,21 @@ def test_second_append_import_adds_nothing(spark, data_dir):
     first = boq.import_boq_from_orders(t.project, t.sales_order, t.item_master, t.boq_line, "append")
     assert first["added"].filter(F.col("item_code").isNotNull()).count() > 0
     again = boq.import_boq_from_orders(t.project, t.sales_order, t.item_master, first["lines"].checkpoint(), "append")
-    assert again["added"].filter(F.col("item_code").isNotNull()).count() == 0
+    assert again["added"].count() == 0
+
+
+def test_append_import_after_new_order_items(spark, data_dir):
+    from siteledger.sources.tables import Tables
+
+    t = Tables(spark, f"{data_dir}/sf0.01")
+    stored = boq.import_boq_from_orders(t.project, t.sales_order, t.item_master, t.boq_line, "append")["lines"].checkpoint()
+    # An item made up for the test comes first in every order, with an idx of its own.
+    new = F.transform(F.slice("items", 1, 1), lambda i: i.withField("item_code", F.lit("NEW-ITEM")).withField("idx", F.lit(0)))
+    orders = t.sales_order.withColumn("items", F.concat(new, "items"))
+    out = boq.import_boq_from_orders(t.project, orders, t.item_master, stored, "append")
+    assert out["added"].filter("item_code = 'NEW-ITEM'").count() > 0
+    assert out["added"].filter("NOT item_code <=> 'NEW-ITEM'").count() == 0
+    assert out["lines"].groupBy("name").count().filter("count > 1").count() == 0
 
 
 def test_sync_outputs_written_as_snapshots(spark, scratch_dir):
