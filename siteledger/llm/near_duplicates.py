@@ -10,10 +10,11 @@ often as their similarity says.
 Documents with equal sets form a class. Classes that agree in a band of six
 registers meet in a bucket. Each is first compared with one other, the smallest
 that leads a bucket of its own; where that leaves it apart, with all leaders of
-its buckets; and what a bucket then still holds in separate components is
-compared across them, so no link between components is lost. Candidates whose
-likelihood estimate is far below the threshold are dropped; the rest is
-confirmed on the full sets.
+its buckets. Candidates whose likelihood estimate is far below the threshold are
+dropped; the rest is confirmed on the full sets. What a bucket then still holds
+in separate components is compared across them, in blocks of bounded size and
+directly on the full sets, so no link between components is lost and only the
+links become rows.
 
 NULL, empty and wordless texts have empty sets and are linked with nothing.
 Repeated rows are copies like any others. A class without any id has no
@@ -42,6 +43,8 @@ BASE, RATE = 1.001, 20.0
 #: Estimates scatter by 0.025 at 0.8; candidates are dropped eight times that below.
 LEAST_ESTIMATE = 0.6
 FILTER_BLOCKS = 64
+#: Set elements that one side of a block holds, about.
+TOGETHER = 1 << 19
 
 
 def shingles(w: words.Words) -> tuple[np.ndarray, np.ndarray]:
@@ -112,8 +115,8 @@ def sketches(docs: DataFrame) -> DataFrame:
     return stored(found.withColumn("row", F.monotonically_increasing_id()), "sketches")
 
 
-def buckets(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The buckets in which two or more classes meet (bucket, node, band, first: the bucket's smallest node), and all keys of each class (node, size, keys)."""
+def buckets(classes: DataFrame) -> DataFrame:
+    """The buckets in which two or more classes meet: bucket, node, size, first (the bucket's smallest node)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -126,9 +129,9 @@ def buckets(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
             yield pa.record_batch([b["node"], b["size"], keys], ["node", "size", "keys"])
 
     keyed = stored(classes.select("node", "size", "registers").mapInArrow(run, "node long, size long, keys array<long>"), "bucket-keys")
-    met = keyed.select("node", F.posexplode("keys").alias("band", "bucket"))
+    met = keyed.select("node", "size", F.explode("keys").alias("bucket"))
     shared = met.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").drop("last")
-    return stored(met.join(shared, "bucket"), "buckets"), keyed
+    return stored(met.join(shared, "bucket"), "buckets")
 
 
 def likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -155,7 +158,7 @@ def full_sets(nodes: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
             b = b.filter(pa.array(bloom.contains(held.value, b["text_hash"].to_numpy().view(np.uint64))))
             for p in words.portions(b["text"]):
                 h, text = shingles(words.words(p, words.FOLDED))
-                h, bounds = h[np.argsort(text, kind="stable")], np.searchsorted(np.sort(text), np.arange(p.n + 1))
+                h, bounds = h[np.lexsort((h, text))], np.searchsorted(np.sort(text), np.arange(p.n + 1))  # in order, near copies compress well
                 own = b.slice(p.row, p.n)
                 yield pa.record_batch([own["doc_id"], own["text_hash"], pa.array([h[i:j].tobytes() for i, j in zip(bounds[:-1], bounds[1:])], pa.binary())], ["doc_id", "text_hash", "elements"])
 
@@ -185,6 +188,50 @@ def confirmed(pairs: DataFrame, full: DataFrame) -> DataFrame:
     return stored(pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(check, "a long, b long"), "confirmed")
 
 
+def across(placed: DataFrame, full: DataFrame) -> DataFrame:
+    """Links (a, b) between classes of one bucket that ``placed`` (bucket, node, size, root) has in different components.
+
+    Everything outside a bucket's largest component, the main one, is compared
+    with all that the bucket holds. Both sides are dealt into blocks, and every
+    two blocks meet in one small group.
+    """
+    shares = placed.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.sum("size").alias("held"))
+    most = F.struct("n", "root")
+    split = shares.groupBy("bucket").agg(F.max_by("root", most).alias("main"), F.sum("held").alias("held"), F.max_by("held", most).alias("held_main"), F.count("*").alias("roots"), F.sum("n").alias("n"))
+    parts = lambda held: F.ceil(held / TOGETHER).cast("int")
+    split = split.where("roots > 1 AND n > 2").select("bucket", "main", parts(F.col("held") - F.col("held_main")).alias("rows"), parts(F.col("held")).alias("columns"))
+
+    dealt = lambda parts: F.pmod(F.xxhash64("node"), parts).cast("int")
+    found = placed.join(split, "bucket").withColumns({"outside": F.col("root") != F.col("main"), "own_row": dealt(F.col("rows")), "own_column": dealt(F.col("columns"))})
+    place = lambda row, column: F.struct(row.alias("row"), column.alias("column"))
+    as_other = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda r: place(r, F.col("own_column")))
+    as_outside = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda c: place(F.col("own_row"), c))
+    places = F.when(F.col("outside"), F.array_union(as_other, as_outside)).otherwise(as_other)
+    sent = found.join(full, "node").select("bucket", F.explode(places).alias("place"), "node", "root", "outside", "own_row", "own_column", "elements")
+    sent = sent.select("bucket", "place.*", "node", "root", F.expr("outside AND own_row = place.row").alias("asks"), F.expr("own_column = place.column").alias("answers"), "elements")
+
+    def compare(block: pa.Table) -> pa.Table:
+        node, root, asks, answers = (block[c].to_numpy().copy() for c in ("node", "root", "asks", "answers"))
+        sets = [np.frombuffer(e, np.uint64) for e in block["elements"].to_pylist()]
+        size = np.array([len(e) for e in sets])
+        begin = np.cumsum(size) - size
+        distinct, element = np.unique(np.concatenate(sets), return_inverse=True)
+        links = []
+        for x in np.flatnonzero(asks):
+            own = np.zeros(len(distinct), bool)
+            own[element[begin[x] : begin[x] + size[x]]] = True
+            common = np.add.reduceat(own[element], begin, dtype=np.int64)
+            near = np.flatnonzero(answers & (root != root[x]) & (100 * common >= SIMILAR * (size + size[x] - common)))
+            if len(near):  # one link to each component joins it to this one
+                joined, at = np.unique(root[near], return_index=True)
+                links += [(node[x], node[y]) for y in near[at]]
+                root[np.isin(root, joined)] = root[x]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    return stored(sent.groupBy("bucket", "row", "column").applyInArrow(compare, "a long, b long"), "across")
+
+
 def groups(docs: DataFrame) -> DataFrame:
     """Per document (doc_id, text): doc_id, text_hash, ``size`` of its set, ``component_id`` and ``first``.
 
@@ -196,7 +243,7 @@ def groups(docs: DataFrame) -> DataFrame:
     rest = ("doc_id", "text_hash", "size", "registers")
     classes = seen.where("size > 0").groupBy("f1", "f2").agg(F.min_by("row", order).alias("node"), *(F.min_by(c, order).alias(c) for c in rest))
     classes = stored(classes, "classes")
-    met, keyed = buckets(classes)
+    met = buckets(classes)
 
     full = full_sets(met.select("node").distinct(), classes, docs)
     compared = lambda pairs: confirmed(likely(pairs, classes), full)
@@ -211,20 +258,10 @@ def groups(docs: DataFrame) -> DataFrame:
     leader = roots.select(F.col("node").alias("first"), F.col("root").alias("root_first"))
     apart = placed.where("node <> first").join(leader, "first", "left").where(F.col("root") != F.coalesce("root_first", "first"))
     more = stored(apart.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct().join(tested, ["a", "b"], "left_anti"), "compared")
-    tested, links = tested.unionByName(more), links.unionByName(compared(more))
-
-    # What is still apart in a bucket: all outside its largest component with the others there, each pair in the first bucket that it shares.
-    placed = _placed(met, components(links))
-    shares = placed.groupBy("bucket", "root").count()
-    apart = shares.groupBy("bucket").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("n"), F.sum("count").alias("members")).where("n > 1 AND members > 2")
-    placed = stored(placed.join(apart.select("bucket", "main"), "bucket").join(keyed, "node"), "apart")
-    outside = placed.where("root <> main").select("bucket", F.col("node").alias("x"), F.col("root").alias("root_x"), F.col("size").alias("size_x"), F.col("keys").alias("keys_x"))
-    earlier = lambda keys: F.slice(keys, 1, F.col("band"))
-    can_link = 100 * F.least("size", "size_x") >= SIMILAR * F.greatest("size", "size_x")
-    once = (F.col("root") == F.col("main")) | (F.col("x") < F.col("node"))
-    across = outside.join(placed, (outside["bucket"] == placed["bucket"]) & (F.col("root") != F.col("root_x")) & can_link & once & ~F.arrays_overlap(earlier(F.col("keys")), earlier(F.col("keys_x"))))
-    across = across.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b"))
-    roots = components(links.unionByName(compared(across.join(tested, ["a", "b"], "left_anti"))))
+    links = links.unionByName(compared(more))
+
+    # What a bucket still holds in several components.
+    roots = components(links.unionByName(across(_placed(met, components(links)), full)))
 
     named = classes.select("f1", "f2", "node", F.col("doc_id").alias("class_id")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     key = F.struct(F.isnull("class_id"), F.col("class_id"), F.col("node"))

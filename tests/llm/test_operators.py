@@ -102,6 +102,31 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.groups(empty).count() == 0
 
 
+def test_links_across_components(spark):
+    """Blocks of a bucket find a link for every pair of components that a brute-force comparison joins."""
+    rng = np.random.default_rng(5)
+    base = rng.integers(1, 2**63, 120, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([base[rng.random(120) > 0.1], rng.integers(1, 2**63, 5, dtype=np.uint64)])) for _ in range(60)]
+    full = spark.createDataFrame([(i, bytearray(e.tobytes())) for i, e in enumerate(sets)], "node long, elements binary")
+    placed = spark.createDataFrame([(bucket, i, len(e), i) for bucket in (1, 2) for i, e in enumerate(sets)], "bucket long, node long, size long, root long")
+
+    def joined(links):
+        root = list(range(len(sets)))
+        for a, b in links:
+            root = [root[a] if r == root[b] else r for r in root]
+        return {frozenset(i for i, r in enumerate(root) if r == own) for own in root}
+
+    share = lambda a, b: len(np.intersect1d(a, b)) / len(np.union1d(a, b))
+    close = [(i, j) for i in range(60) for j in range(i) if share(sets[i], sets[j]) >= 0.8]
+    assert 1 < len(joined(close)) < 60
+    for together in (near_duplicates.TOGETHER, 1000):  # one block, and several
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(near_duplicates, "TOGETHER", together)
+            links = [tuple(r) for r in near_duplicates.across(placed, full).collect()]
+        assert {tuple(sorted(x, reverse=True)) for x in links} <= set(close)
+        assert joined(links) == joined(close)
+
+
 def test_sketches_estimate_similarity():
     a = RANDOM.integers(1, 2**63, 2000, dtype=np.uint64)
     for shared in (200, 1000, 1800):
