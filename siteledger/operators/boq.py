@@ -188,9 +188,14 @@ def existing_links(lines: DataFrame, tasks: DataFrame) -> DataFrame:
     return joined.unionByName(rest)
 
 
+def estimated_lines(lines: DataFrame) -> DataFrame:
+    """Lines with their section and the amount a task gets: to 4 places, half up."""
+    return assign_sections(lines).withColumn("amount", F.round("amount", 4))
+
+
 def boq_sync_counts(lines: DataFrame, tasks: DataFrame) -> DataFrame:
     """Per project that reconciles: tasks a sync would create and would update."""
-    assigned = assign_sections(lines)
+    assigned = estimated_lines(lines)
     bad = rejected_projects(section_summary(assigned)).select(F.col("project").alias("parent")).distinct()
     ok = existing_links(assigned.join(bad, "parent", "left_anti"), tasks)
     return ok.groupBy(F.col("parent").alias("project")).agg(
@@ -209,12 +214,13 @@ def sync_plan(lines: DataFrame, tasks: DataFrame) -> tuple[DataFrame, DataFrame]
 
     Returns ``(plan, rejects)``. ``plan`` has one row per line of a
     project that reconciles: Sections become group tasks with their
-    rolled-up amount; other lines become child tasks under their Section's
-    task (none when loose) with their own amount and the Section title.
+    rolled-up amount and their own title as section; other lines become
+    child tasks under their Section's task (none when loose) with their own
+    amount and the Section title.
     """
     # Materialised once: the section scan feeds the summary, the rejects, the
     # lines and their Sections, which would otherwise each re-run its shuffle.
-    assigned = cut_lineage(assign_sections(lines))
+    assigned = cut_lineage(estimated_lines(lines))
     summary = section_summary(assigned)
     rejects = rejected_projects(summary)
     bad = rejects.select(F.col("project").alias("parent")).distinct()
@@ -224,7 +230,13 @@ def sync_plan(lines: DataFrame, tasks: DataFrame) -> tuple[DataFrame, DataFrame]
     )
     sec = (
         ok.filter(F.col("is_section"))
-        .select("parent", F.col("idx").alias("section_idx"), F.col("task").alias("__sec_task"), F.col("title").alias("__sec_title"))
+        .select(
+            "parent",
+            F.col("idx").alias("section_idx"),
+            F.col("task").alias("__sec_task"),
+            F.col("name").alias("__sec_line"),
+            F.col("title").alias("__sec_title"),
+        )
         .join(summary.select("parent", "section_idx", "rolled_up"), ["parent", "section_idx"], "left")
     )
     j = ok.join(sec, ["parent", "section_idx"], "left")
@@ -241,15 +253,49 @@ def sync_plan(lines: DataFrame, tasks: DataFrame) -> tuple[DataFrame, DataFrame]
         "item_type",
         "item_code",
         "uom",
-        "qty",
-        "rate",
+        n0_money("qty").alias("qty"),
+        n0_money("rate").alias("rate"),
         F.when(is_sec, F.col("rolled_up")).otherwise(F.col("amount")).cast(TOTAL).alias("boq_amount"),
-        F.when(is_sec, F.lit(None).cast("string")).otherwise(F.col("__sec_title")).alias("boq_section"),
+        F.when(is_sec, F.col("title")).otherwise(F.col("__sec_title")).alias("boq_section"),
+        F.when(~is_sec, F.col("__sec_line")).alias("parent_line"),
         "description",
     )
     return plan, rejects
 
 
+def written_tasks(plan: DataFrame, tasks: DataFrame) -> DataFrame:
+    """One row per task that a plan writes, with the BOQ line it comes from.
+
+    Of several lines that link one task the last by project and ``idx``
+    wins. A blank description keeps the stored task's, stored tasks keep
+    their status, and new ones are Open. Sections are milestones.
+    """
+    last = plan.groupBy("task").agg(F.max_by(F.struct(*plan.columns), F.struct("project", "idx")).alias("w")).select("w.*")
+    old = tasks.select(
+        F.col("name").alias("task"), F.col("description").alias("__description"), F.col("status").alias("__status")
+    ).dropDuplicates(["task"])
+    return last.join(old, "task", "left").select(
+        "line",
+        "project",
+        "task",
+        "created",
+        "subject",
+        F.when(F.col("created") | filled("description"), F.col("description")).otherwise(F.col("__description")).alias("description"),
+        F.when(F.col("created"), F.lit("Open")).otherwise(F.col("__status")).alias("status"),
+        "is_group",
+        F.col("is_group").alias("is_milestone"),
+        "parent_task",
+        "parent_line",
+        "boq_section",
+        "item_type",
+        "item_code",
+        "uom",
+        "qty",
+        "rate",
+        "boq_amount",
+    )
+
+
 def sync_tasks_from_boq(lines: DataFrame, tasks: DataFrame, projects: DataFrame) -> dict[str, DataFrame]:
     """Turn every reconciling project's BOQ into tasks.
 
@@ -258,43 +304,21 @@ def sync_tasks_from_boq(lines: DataFrame, tasks: DataFrame, projects: DataFrame)
     deleted, status untouched, a blank description keeps the old one,
     Sections are group milestones), ``lines`` (BOQ lines with their task
     link stored) and ``projects`` (``boq_total`` refreshed to the rolled-up
-    total). When two lines link one task, the higher ``idx`` wins.
+    total). When two lines link one task, the later one wins.
     """
     plan, rejects = sync_plan(lines, tasks)
-    one = plan.withColumn(
-        "__rank", F.row_number().over(Window.partitionBy("task").orderBy(F.col("idx").desc()))
-    ).filter(F.col("__rank") == 1)
-    old = tasks.alias("o")
-    new = one.alias("n")
-    j = new.join(old, F.col("n.task") == F.col("o.name"), "left")
-    desc_new = F.col("n.description")
-    changed = j.select(
-        F.col("n.task").alias("name"),
-        F.col("n.subject").alias("subject"),
-        F.when(filled(desc_new), desc_new).otherwise(F.col("o.description")).alias("description"),
-        F.col("n.project").alias("project"),
-        F.coalesce(F.col("o.status"), F.lit("Open")).alias("status"),
-        F.col("o.priority").alias("priority"),
-        F.col("o.progress").alias("progress"),
-        F.col("n.is_group").alias("is_group"),
-        F.col("n.is_group").alias("is_milestone"),
-        F.col("n.parent_task").alias("parent_task"),
-        F.col("o.lft").alias("lft"),
-        F.col("o.rgt").alias("rgt"),
-        F.col("o.exp_start_date").alias("exp_start_date"),
-        F.col("o.exp_end_date").alias("exp_end_date"),
-        F.col("n.boq_section").alias("boq_section"),
-        F.col("n.item_type").alias("item_type"),
-        F.col("n.item_code").alias("item_code"),
-        F.col("n.uom").alias("uom"),
-        F.col("n.qty").alias("qty"),
-        F.col("n.rate").alias("rate"),
-        F.round(F.col("n.boq_amount"), 4).cast(MONEY).alias("boq_amount"),
-        F.col("o.sales_order").alias("sales_order"),
-        F.col("o.sales_invoice").alias("sales_invoice"),
-        F.coalesce(F.col("o.docstatus"), F.lit(0)).alias("docstatus"),
-        F.coalesce(F.col("o.creation"), F.current_timestamp().cast("timestamp_ntz")).alias("creation"),
-        F.current_timestamp().cast("timestamp_ntz").alias("modified"),
+    # What a sync doesn't write, a stored task keeps.
+    kept = ["priority", "progress", "lft", "rgt", "exp_start_date", "exp_end_date", "sales_order", "sales_invoice", "docstatus", "creation"]
+    old = tasks.select("name", *kept)
+    now = F.current_timestamp().cast("timestamp_ntz")
+    changed = (
+        written_tasks(plan, tasks)
+        .withColumnRenamed("task", "name")
+        .join(old, "name", "left")
+        .withColumn("boq_amount", F.round("boq_amount", 4).cast(MONEY))
+        .withColumn("docstatus", F.coalesce("docstatus", F.lit(0)))
+        .withColumn("creation", F.coalesce("creation", now))
+        .withColumn("modified", now)
     )
     new_tasks = apply_changes(tasks, changed.select(*tasks.columns), ["name"])
     link = plan.select(F.col("line").alias("name"), F.col("task").alias("__task"))
@@ -520,13 +544,20 @@ def run_boq_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def run_boq_sync_counts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return boq_sync_counts(t.boq_line, t.task)
+    return boq_sync_counts(t.boq_estimate, t.task)
 
 
 def run_boq_task_sync(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    plan, _ = sync_plan(t.boq_line, t.task)
-    return plan.drop("description")
+    plan, _ = sync_plan(t.boq_estimate, t.task)
+    return plan.drop("parent_line", "description")
+
+
+def run_boq_task_sync_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """The tasks that a sync of every reconciling estimate writes."""
+    t = Tables(spark, root)
+    plan, _ = sync_plan(t.boq_estimate, t.task)
+    return written_tasks(plan, t.task)
 
 
 def run_project_sales_order(spark: SparkSession, root: str) -> DataFrame:
@@ -586,13 +617,19 @@ lt AS (SELECT parent, COALESCE(SUM(amt) FILTER (WHERE NOT is_section), 0) AS v F
 SELECT lt.parent AS project, COALESCE(secs.v, 0) + COALESCE(loose.v, 0) AS rolled_up, lt.v AS lines_total
 FROM lt LEFT JOIN secs ON secs.parent = lt.parent LEFT JOIN loose ON loose.parent = lt.parent"""
 
-BOQ_SYNC_COUNTS_SQL = f"""WITH {_SUMMARY},
+# The estimates that tasks are made from; their amounts are rounded line by line.
+_ESTIMATES = _SUMMARY.replace("FROM boq_line", "FROM boq_estimate").replace(
+    "CAST(COALESCE(qty, 0) AS DECIMAL(19,4)) * CAST(COALESCE(rate, 0) AS DECIMAL(19,4)) AS amt",
+    "round(CAST(COALESCE(qty, 0) AS DECIMAL(19,4)) * CAST(COALESCE(rate, 0) AS DECIMAL(19,4)), 4) AS amt",
+)
+
+BOQ_SYNC_COUNTS_SQL = f"""WITH {_ESTIMATES},
 bad AS (SELECT DISTINCT parent FROM summary
   WHERE child_count > 0 AND own_amount <> 0 AND abs(own_amount - children_total) > 0.01)
 SELECT b.parent AS project,
   COUNT(*) FILTER (WHERE t.name IS NULL) AS created,
   COUNT(*) FILTER (WHERE t.name IS NOT NULL) AS updated
-FROM boq_line b LEFT JOIN (SELECT DISTINCT name FROM task) t ON t.name = b.task
+FROM boq_estimate b LEFT JOIN (SELECT DISTINCT name FROM task) t ON t.name = b.task
 WHERE b.parent NOT IN (SELECT parent FROM bad)
 GROUP BY b.parent"""
 
@@ -650,7 +687,7 @@ SELECT a.project, a.sales_order, CAST(row_number() OVER (PARTITION BY a.project
   a.uom, a.qty, a.rate, CAST(a.qty AS DECIMAL(19,4)) * CAST(a.rate AS DECIMAL(19,4)) AS amount, a.description
 FROM a LEFT JOIN item_master im ON im.name = a.item_code"""
 
-BOQ_TASK_SYNC_SQL = f"""WITH {_SUMMARY},
+_SYNC = f"""{_ESTIMATES},
 bad AS (SELECT DISTINCT parent FROM summary
   WHERE child_count > 0 AND own_amount <> 0 AND abs(own_amount - children_total) > 0.01),
 tn AS (SELECT DISTINCT name FROM task),
@@ -660,12 +697,23 @@ ok AS (
   FROM assigned a LEFT JOIN tn ON tn.name = a.task
   WHERE a.parent NOT IN (SELECT parent FROM bad)),
 sec AS (
-  SELECT o.parent, o.idx AS section_idx, o.t AS sec_task, o.title AS sec_title,
+  SELECT o.parent, o.idx AS section_idx, o.t AS sec_task, o.name AS sec_line, o.title AS sec_title,
     CASE WHEN s.child_count > 0 THEN s.children_total ELSE s.own_amount END AS rolled
-  FROM ok o JOIN summary s ON s.parent = o.parent AND s.section_idx = o.idx WHERE o.is_section)
-SELECT o.parent AS project, o.name AS line, o.idx, o.t AS task, NOT o.linked AS created, o.is_section AS is_group,
-  CASE WHEN o.is_section THEN NULL ELSE sec.sec_task END AS parent_task, o.title AS subject,
-  o.item_type, o.item_code, o.uom, o.qty, o.rate,
-  CASE WHEN o.is_section THEN sec.rolled ELSE o.amt END AS boq_amount,
-  CASE WHEN o.is_section THEN NULL ELSE sec.sec_title END AS boq_section
-FROM ok o LEFT JOIN sec ON sec.parent = o.parent AND sec.section_idx = o.section_idx"""
+  FROM ok o JOIN summary s ON s.parent = o.parent AND s.section_idx = o.idx WHERE o.is_section),
+plan AS (
+  SELECT o.parent AS project, o.name AS line, o.idx, o.t AS task, NOT o.linked AS created, o.is_section AS is_group,
+    CASE WHEN o.is_section THEN NULL ELSE sec.sec_task END AS parent_task, o.title AS subject,
+    o.item_type, o.item_code, o.uom, COALESCE(o.qty, 0) AS qty, COALESCE(o.rate, 0) AS rate,
+    CASE WHEN o.is_section THEN sec.rolled ELSE o.amt END AS boq_amount, sec.sec_title AS boq_section,
+    CASE WHEN o.is_section THEN NULL ELSE sec.sec_line END AS parent_line, o.description
+  FROM ok o LEFT JOIN sec ON sec.parent = o.parent AND sec.section_idx = o.section_idx)"""
+
+BOQ_TASK_SYNC_SQL = f"WITH {_SYNC} SELECT * EXCLUDE (parent_line, description) FROM plan"
+
+BOQ_TASK_SYNC_TASKS_SQL = f"""WITH {_SYNC},
+last AS (SELECT * FROM plan QUALIFY row_number() OVER (PARTITION BY task ORDER BY project DESC, idx DESC) = 1)
+SELECT l.line, l.project, l.task, l.created, l.subject,
+  CASE WHEN l.created OR l.description <> '' THEN l.description ELSE t.description END AS description,
+  CASE WHEN l.created THEN 'Open' ELSE t.status END AS status, l.is_group, l.is_group AS is_milestone,
+  l.parent_task, l.parent_line, l.boq_section, l.item_type, l.item_code, l.uom, l.qty, l.rate, l.boq_amount
+FROM last l LEFT JOIN (SELECT DISTINCT name, description, status FROM task) t ON t.name = l.task"""

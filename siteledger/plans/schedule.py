@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siteledger.functions.combine import one_row
-from siteledger.functions.exprs import TOTAL, count_if, filled, lit_date, n0_money
+from siteledger.functions.exprs import TOTAL, blank, count_if, filled, lit_date, n0_money
 from siteledger.functions.ranking import number_all
 from siteledger.sources.tables import Tables, cut_lineage
 
@@ -59,21 +59,26 @@ def project_tasks(projects: DataFrame, tasks: DataFrame) -> DataFrame:
     return tasks.join(projects.select(F.col("name").alias("project")), "project", "left_semi")
 
 
-def schedule_stats(projects: DataFrame, tasks: DataFrame, cards: DataFrame, as_of=AS_OF) -> DataFrame:
-    """Per project: task counts by schedule state, and the project's job cards.
-
-    Counted tasks are the project's non-group tasks, or all its tasks when
-    it has none; both scopes are counted in one aggregate and chosen after.
-    """
+def task_states(as_of) -> dict[str, Column]:
+    """The schedule states a task is counted in; it can be both pending and delayed."""
     s = F.col("status")
-    leaf = ~F.coalesce(F.col("is_group"), F.lit(False))
-    states = {
+    return {
         "total": F.lit(True),
         "completed": s == "Completed",
         "in_progress": s == "Working",
         "pending": s.isin("Open", "Pending Review"),
         "delayed": delayed(as_of),
     }
+
+
+def schedule_stats(projects: DataFrame, tasks: DataFrame, cards: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Per project: task counts by schedule state, and the project's job cards.
+
+    Counted tasks are the project's non-group tasks, or all its tasks when
+    it has none; both scopes are counted in one aggregate and chosen after.
+    """
+    leaf = ~F.coalesce(F.col("is_group"), F.lit(False))
+    states = task_states(as_of)
     aggs = []
     for k, cond in states.items():
         c = F.coalesce(cond, F.lit(False))
@@ -91,6 +96,24 @@ def schedule_stats(projects: DataFrame, tasks: DataFrame, cards: DataFrame, as_o
     return j.select("project", *cols, F.coalesce("cards", F.lit(0)).cast("bigint").alias("cards"))
 
 
+def portfolio_stats(projects: DataFrame, tasks: DataFrame, cards: DataFrame, as_of=AS_OF, only: str | None = None) -> DataFrame:
+    """One row: tasks of the whole selection by schedule state, and its job cards.
+
+    Unlike the sum of the per-project rows, group tasks count only when the
+    whole selection has no other task.
+    """
+    p = projects if only is None else projects.filter(F.col("name") == F.lit(only))
+    chosen = project_tasks(p, tasks)
+    leaf = ~F.coalesce(F.col("is_group"), F.lit(False))
+    both = chosen.agg(
+        *[count_if(F.coalesce(c, F.lit(False)) & leaf).alias(f"leaf_{k}") for k, c in task_states(as_of).items()],
+        *[count_if(F.coalesce(c, F.lit(False))).alias(f"all_{k}") for k, c in task_states(as_of).items()],
+    )
+    counts = both.select(*[F.when(F.col("leaf_total") > 0, F.col(f"leaf_{k}")).otherwise(F.col(f"all_{k}")).alias(k) for k in task_states(as_of)])
+    n_cards = cards.select("task").join(chosen.select(F.col("name").alias("task")), "task", "left_semi").agg(F.count(F.lit(1)).alias("cards"))
+    return one_row(counts, n_cards)
+
+
 def portfolio_summary(projects: DataFrame, tasks: DataFrame, cards: DataFrame) -> DataFrame:
     """Mean project progress (rounded, clamped to 0..100) and project, task and card counts."""
     p = projects.agg(
@@ -184,7 +207,8 @@ def schedule_rows(projects: DataFrame, tasks: DataFrame, cards: DataFrame, as_of
     parent is not among the project's tasks are dropped with their subtrees.
     """
     t = tasks.filter(F.col("project").isNotNull()).select(
-        "name", "project", "parent_task", "lft", "subject", "status", "progress", "exp_start_date", "exp_end_date"
+        "name", "project", "parent_task", "lft", "subject", "status", "progress", "exp_start_date", "exp_end_date",
+        "is_group", "boq_amount",
     )
     t = t.join(projects.select(F.col("name").alias("project")), "project", "left_semi")
     roots = t.filter(~filled("parent_task")).select(
@@ -223,14 +247,14 @@ def schedule_rows(projects: DataFrame, tasks: DataFrame, cards: DataFrame, as_of
         F.col("path"),
         F.concat(F.lit("T::"), F.col("name")).alias("row_key"),
         "parent_key",
-        F.lit("task").alias("kind"),
+        F.when(F.col("is_group"), F.lit("parent")).otherwise(F.lit("child")).alias("kind"),
         F.col("depth").cast("int").alias("depth"),
         F.col("subject").alias("label"),
         F.when(late, F.lit("Overdue")).otherwise(F.col("status")).alias("status"),
-        F.col("progress").cast("double").alias("progress"),
+        F.coalesce(F.col("progress").cast("double"), F.lit(0.0)).alias("progress"),
         F.col("exp_start_date").alias("start_date"),
         F.col("exp_end_date").alias("end_date"),
-        F.lit(None).cast(TOTAL).alias("cost"),
+        F.col("boq_amount").cast(TOTAL).alias("cost"),
     )
     c = cards.select(
         F.col("name").alias("c_name"),
@@ -250,7 +274,7 @@ def schedule_rows(projects: DataFrame, tasks: DataFrame, cards: DataFrame, as_of
         F.concat("__path", F.array(_card_key())).alias("path"),
         F.concat(F.lit("J::"), F.col("c_name")).alias("row_key"),
         F.concat(F.lit("T::"), F.col("task")).alias("parent_key"),
-        F.lit("card").alias("kind"),
+        F.lit("jobcard").alias("kind"),
         (F.col("__depth") + 1).cast("int").alias("depth"),
         F.col("c_name").alias("label"),
         F.col("c_status").alias("status"),
@@ -268,7 +292,7 @@ def schedule_rows(projects: DataFrame, tasks: DataFrame, cards: DataFrame, as_of
         F.lit(0).alias("depth"),
         F.col("project_name").alias("label"),
         F.when(F.col("status").isin(CLOSED), F.col("status")).otherwise(F.lit("Working")).alias("status"),
-        F.col("percent_complete").cast("double").alias("progress"),
+        F.coalesce(F.col("percent_complete").cast("double"), F.lit(0.0)).alias("progress"),
         F.col("expected_start_date").alias("start_date"),
         F.col("expected_end_date").alias("end_date"),
         F.lit(None).cast(TOTAL).alias("cost"),
@@ -300,6 +324,52 @@ def schedule_rows(projects: DataFrame, tasks: DataFrame, cards: DataFrame, as_of
     )
 
 
+def shown_tasks(tasks: DataFrame) -> DataFrame:
+    """Names of the tasks reached from a root downwards: not those below an unknown parent or on a cycle."""
+    level = tasks.filter(blank("parent_task")).select("name").distinct()
+    links = tasks.filter(filled("parent_task")).select("name", "parent_task")
+    shown = level = cut_lineage(level)
+    while not level.isEmpty():
+        below = links.join(level.select(F.col("name").alias("parent_task")), "parent_task", "left_semi").select("name").distinct()
+        level = cut_lineage(below.join(shown, "name", "left_anti"))
+        shown = shown.unionByName(level)
+    return shown
+
+
+def schedule_bars(projects: DataFrame, tasks: DataFrame, cards: DataFrame, only: str | None = None) -> DataFrame:
+    """Every dated project, task and job card as a bar on one axis, which starts two days before the earliest date."""
+    p = projects if only is None else projects.filter(F.col("name") == F.lit(only))
+    t = project_tasks(p, tasks)
+    t = t.join(shown_tasks(t), "name", "left_semi")
+    c = cards.join(t.select(F.col("name").alias("task")), "task", "left_semi")
+
+    def bars(df: DataFrame, prefix: str, start: str, end: Column, progress: Column) -> DataFrame:
+        return df.select(
+            F.concat(F.lit(prefix), F.col("name")).alias("row_key"),
+            F.col(start).alias("start_date"),
+            end.alias("end_date"),
+            F.least(F.greatest(F.coalesce(progress.cast("double"), F.lit(0.0)), F.lit(0.0)), F.lit(100.0)).alias("progress"),
+        )
+
+    rows = (
+        bars(p, "P::", "expected_start_date", F.col("expected_end_date"), F.col("percent_complete"))
+        .unionByName(bars(t, "T::", "exp_start_date", F.col("exp_end_date"), F.col("progress")))
+        .unionByName(
+            bars(c, "J::", "scheduled_date", F.coalesce("completion_date", "scheduled_date"), F.when(F.col("status") == "Completed", 100.0))
+        )
+    )
+    first = rows.agg(F.least(F.min("start_date"), F.min("end_date"))).first()[0]
+    axis = F.date_sub(F.lit(first).cast("date"), 2)
+    return rows.filter(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()).select(
+        "row_key",
+        "start_date",
+        "end_date",
+        F.datediff("start_date", axis).alias("offset_days"),
+        (F.datediff("end_date", "start_date") + 1).alias("duration_days"),
+        "progress",
+    )
+
+
 def schedule(tables: Tables, as_of=AS_OF, only: str | None = None) -> dict[str, DataFrame]:
     """The schedule for all projects, or only one, as lazy DataFrames."""
     p = tables.project if only is None else tables.project.filter(F.col("name") == F.lit(only))
@@ -309,6 +379,8 @@ def schedule(tables: Tables, as_of=AS_OF, only: str | None = None) -> dict[str,
         "projects": schedule_projects(p),
         "stats": schedule_stats(p, t, c, as_of),
         "summary": portfolio_summary(p, t, c),
+        "portfolio_stats": portfolio_stats(p, t, c, as_of),
+        "bars": schedule_bars(p, t, c),
         "rows": schedule_rows(p, t, c, as_of),
         "spans": spans,
         "calendar": schedule_calendar(spans, as_of),
@@ -332,6 +404,16 @@ def run_portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
     return portfolio_summary(t.project, t.task, t.job_card)
 
 
+def run_portfolio_schedule_stats(spark: SparkSession, root: str, as_of=AS_OF, only: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    return portfolio_stats(t.project, t.task, t.job_card, as_of, only)
+
+
+def run_schedule_bars(spark: SparkSession, root: str, only: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    return schedule_bars(t.project, t.task, t.job_card, only)
+
+
 def run_schedule_spans(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     t = Tables(spark, root)
     return schedule_spans(t.project, t.task, t.job_card, as_of)
@@ -401,3 +483,28 @@ d AS (SELECT project, CAST(unnest(generate_series(range_start, range_end, INTERV
 SELECT project, day, dayofweek(day) IN (0, 6) AS is_weekend, day = DATE '2026-03-20' AS is_today,
   CAST(COUNT(*) OVER (PARTITION BY project, date_trunc('month', day)) AS INTEGER) AS month_days
 FROM d"""
+
+PORTFOLIO_SCHEDULE_STATS_SQL = """
+WITH t AS (SELECT *, NOT COALESCE(is_group, false) AS leaf FROM task WHERE project IN (SELECT name FROM project)),
+scope AS (SELECT * FROM t WHERE leaf OR NOT EXISTS (SELECT 1 FROM t WHERE leaf))
+SELECT COUNT(*) AS total, COUNT(*) FILTER (WHERE status = 'Completed') AS completed,
+  COUNT(*) FILTER (WHERE status = 'Working') AS in_progress,
+  COUNT(*) FILTER (WHERE status IN ('Open', 'Pending Review')) AS pending,
+  COUNT(*) FILTER (WHERE exp_end_date < DATE '2026-03-20' AND COALESCE(status, '') NOT IN ('Completed', 'Cancelled')) AS delayed,
+  (SELECT COUNT(*) FROM job_card WHERE task IN (SELECT name FROM t)) AS cards
+FROM scope"""
+
+SCHEDULE_BARS_SQL = """
+WITH RECURSIVE t AS (SELECT * FROM task WHERE project IN (SELECT name FROM project)),
+shown AS (
+  SELECT name FROM t WHERE parent_task IS NULL OR parent_task = ''
+  UNION
+  SELECT t.name FROM t JOIN shown s ON s.name = t.parent_task),
+r AS (
+  SELECT 'P::' || name AS row_key, expected_start_date AS a, expected_end_date AS b, percent_complete AS v FROM project
+  UNION ALL SELECT 'T::' || name, exp_start_date, exp_end_date, progress FROM t WHERE name IN (SELECT name FROM shown)
+  UNION ALL SELECT 'J::' || name, scheduled_date, COALESCE(completion_date, scheduled_date),
+    CASE WHEN status = 'Completed' THEN 100 ELSE 0 END FROM job_card WHERE task IN (SELECT name FROM shown))
+SELECT row_key, a AS start_date, b AS end_date, CAST(a - (SELECT least(MIN(a), MIN(b)) - 2 FROM r) AS INTEGER) AS offset_days,
+  CAST(b - a + 1 AS INTEGER) AS duration_days, CAST(least(greatest(COALESCE(v, 0), 0), 100) AS DOUBLE) AS progress
+FROM r WHERE a IS NOT NULL AND b IS NOT NULL"""

@@ -31,6 +31,10 @@ _ORDER_ITEM = (
     "struct<idx:int,item_code:string,item_name:string,description:string,uom:string,"
     "qty:decimal(18,4),rate:decimal(18,4)>"
 )
+_VOUCHER_ITEM = (
+    "struct<idx:int,item_code:string,warehouse:string,qty:decimal(18,4),uom:string,"
+    "done_qty:decimal(18,4),rate:decimal(18,4)>"
+)
 
 DDL: dict[str, str] = {
     "project": (
@@ -60,6 +64,11 @@ DDL: dict[str, str] = {
         "item_code string, uom string, qty decimal(18,4), rate decimal(18,4), amount decimal(18,4), "
         "description string, task string, remarks string, creation timestamp_ntz, modified timestamp_ntz"
     ),
+    "boq_estimate": (
+        "name string, parent string, idx int, row_type string, title string, item_type string, "
+        "item_code string, uom string, qty decimal(18,4), rate decimal(18,4), amount decimal(18,4), "
+        "description string, task string, creation timestamp_ntz, modified timestamp_ntz"
+    ),
     "job_card": (
         "name string, task string, project string, customer string, status string, docstatus int, "
         "scheduled_date date, completion_date date, technician string, description string, "
@@ -89,6 +98,11 @@ DDL: dict[str, str] = {
         "outstanding_amount decimal(18,4), is_return boolean, docstatus int, "
         "creation timestamp_ntz, modified timestamp_ntz"
     ),
+    "voucher": (
+        "name string, doctype string, stock_entry_type string, docstatus int, posting_date date, "
+        f"remarks string, creation timestamp_ntz, modified timestamp_ntz, items array<{_VOUCHER_ITEM}>, "
+        "payment_type string, party string, paid_amount decimal(18,4), status string, schedule_date date"
+    ),
     "employee": (
         "name string, employee_name string, department string, designation string, status string, "
         "date_of_joining date, creation timestamp_ntz"

@@ -67,21 +67,20 @@ def test_sections_span_blocks_and_ignore_order(spark):
 def _reconciling(spark, root):
     """The stored BOQ with Sections unpriced, so every project reconciles.
 
-    In the stored tables every project has a disagreeing Section, which
-    rejects them all; unpricing Sections gives the sync something to do.
+    Unpriced Sections never disagree with their lines, so no project is rejected.
     """
     from siteledger.sources.tables import Tables
 
     t = Tables(spark, root)
     sec = F.col("row_type") == "Section"
-    lines = t.boq_line.withColumn("rate", F.when(sec, F.lit(0).cast("decimal(18,4)")).otherwise(F.col("rate")))
+    lines = t.boq_estimate.withColumn("rate", F.when(sec, F.lit(0).cast("decimal(18,4)")).otherwise(F.col("rate")))
     return t, lines
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_sync_counts_match_sql(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
-    assert_same(boq.run_boq_sync_counts(spark, root), duck(root), boq.BOQ_SYNC_COUNTS_SQL, allow_empty=True)
+    assert_same(boq.run_boq_sync_counts(spark, root), duck(root), boq.BOQ_SYNC_COUNTS_SQL)
     t, lines = _reconciling(spark, root)
     got = {r.project: (r.created, r.updated) for r in boq.boq_sync_counts(lines, t.task).collect()}
     con = duck(root)
@@ -89,7 +88,7 @@ def test_sync_counts_match_sql(spark, data_dir, folder):
         (p, (c, u))
         for p, c, u in con.execute(
             "SELECT b.parent, COUNT(*) FILTER (WHERE t.name IS NULL), COUNT(*) FILTER (WHERE t.name IS NOT NULL) "
-            "FROM boq_line b LEFT JOIN (SELECT DISTINCT name FROM task) t ON t.name = b.task GROUP BY b.parent"
+            "FROM boq_estimate b LEFT JOIN (SELECT DISTINCT name FROM task) t ON t.name = b.task GROUP BY b.parent"
         ).fetchall()
     )
     assert got == want and got
@@ -101,12 +100,12 @@ def test_sync_plan_links_children_to_section_tasks(spark, data_dir):
     plan, rejects = boq.sync_plan(lines, t.task)
     assert rejects.count() == 0
     rows = plan.collect()
-    assert len(rows) == t.boq_line.count()
+    assert len(rows) == t.boq_estimate.count()
     by_line = {r.line: r for r in rows}
     sections = {(r.project, r.idx): r for r in rows if r.is_group}
     for r in rows:
         if r.is_group:
-            assert r.parent_task is None and r.boq_section is None
+            assert r.parent_task is None and r.boq_section == r.subject
         elif r.parent_task is not None:
             sec = [s for s in sections.values() if s.task == r.parent_task and s.project == r.project]
             assert sec and sec[0].subject == r.boq_section
@@ -143,13 +142,7 @@ def test_order_import_replace_keeps_repeats_and_clears_lines(spark, data_dir):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_task_sync_plan_matches_sql(spark, data_dir, folder, scratch_dir):
-    import shutil
-
+def test_task_sync_matches_sql(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
-    assert_same(boq.run_boq_task_sync(spark, root), duck(root), boq.BOQ_TASK_SYNC_SQL, allow_empty=True)
-    # On a copy whose Sections are unpriced every project reconciles.
-    t, lines = _reconciling(spark, root)
-    lines.write.parquet(f"{scratch_dir}/boq_line.parquet")
-    shutil.copy(f"{root}/task.parquet", f"{scratch_dir}/task.parquet")
-    assert_same(boq.run_boq_task_sync(spark, scratch_dir), duck(scratch_dir), boq.BOQ_TASK_SYNC_SQL)
+    assert_same(boq.run_boq_task_sync(spark, root), duck(root), boq.BOQ_TASK_SYNC_SQL)
+    assert_same(boq.run_boq_task_sync_tasks(spark, root), duck(root), boq.BOQ_TASK_SYNC_TASKS_SQL)

@@ -13,6 +13,8 @@ CASES = [
     (sc.run_portfolio_summary, sc.PORTFOLIO_SUMMARY_SQL),
     (sc.run_schedule_spans, sc.SCHEDULE_SPANS_SQL),
     (sc.run_schedule_calendar, sc.SCHEDULE_CALENDAR_SQL),
+    (sc.run_portfolio_schedule_stats, sc.PORTFOLIO_SCHEDULE_STATS_SQL),
+    (sc.run_schedule_bars, sc.SCHEDULE_BARS_SQL),
 ]
 
 
@@ -62,3 +64,16 @@ def test_project_schedule_is_depth_first(spark, data_dir, folder):
     want = _depth_first(duck(root))
     got = {r.row_key: (r.project, r.position, r.depth) for r in sc.run_project_schedule(spark, root).collect()}
     assert got == want
+
+
+def test_group_tasks_count_only_without_others(spark):
+    """Made-up projects: A has a group and a task, B only a group."""
+    projects = spark.createDataFrame([("A",), ("B",)], "name string")
+    tasks = spark.createDataFrame(
+        [("a", "A", True, "Open"), ("a1", "A", False, "Working"), ("b", "B", True, "Open")],
+        "name string, project string, is_group boolean, status string",
+    ).selectExpr("*", "CAST(NULL AS DATE) AS exp_end_date")
+    cards = spark.createDataFrame([("b",), ("a1",), ("x",)], "task string")
+    assert tuple(sc.portfolio_stats(projects, tasks, cards).first()) == (1, 0, 1, 0, 0, 2)
+    assert tuple(sc.portfolio_stats(projects, tasks, cards, only="B").first()) == (1, 0, 0, 1, 0, 1)
+    assert tuple(sc.portfolio_stats(projects, tasks, cards, only="C").first()) == (0, 0, 0, 0, 0, 0)
