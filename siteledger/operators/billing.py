@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from siteledger.functions.exprs import MONEY, TOTAL, blank, filled, mul_money, n0_money
 from siteledger.operators.boq import resolve_sales_order
 from siteledger.operators.jobcards import job_card_totals, sum_amounts
+from siteledger.operators.stock import linked_entries
 from siteledger.sources.tables import Tables
 
 
@@ -24,6 +25,10 @@ def _has_lines(c: str) -> Column:
     return F.coalesce(F.size(F.col(c)) > 0, F.lit(False))
 
 
+def _state(drafts_only: bool) -> Column:
+    return F.col("docstatus") == 0 if drafts_only else F.lit(True)
+
+
 def missing_warehouse() -> Column:
     """Some material line has no warehouse once the card's default fills blank ones."""
     return F.exists(
@@ -53,15 +58,16 @@ def purchase_invoice_name(card: Column, supplier: Column) -> Column:
     return F.concat(F.lit("PINV-"), card, F.lit("-"), F.sha2(supplier, 256))
 
 
-def material_issues(cards: DataFrame) -> dict[str, DataFrame]:
+def material_issues(cards: DataFrame, drafts_only: bool = True) -> dict[str, DataFrame]:
     """Stock-issue lines that submitting draft cards would post.
 
-    Cards considered: draft, with materials, and no linked stock entry. A
+    Cards considered: draft (or any, without ``drafts_only``), with materials,
+    and no linked stock entry. A
     card with a material lacking a warehouse (after the card's default) is
     rejected. Returns ``lines``, ``entries`` (one submitted Material Issue
     per card, remark naming it) and ``rejects``.
     """
-    c = cards.filter((F.col("docstatus") == 0) & _has_lines("materials") & blank("stock_entry"))
+    c = cards.filter(_state(drafts_only) & _has_lines("materials") & blank("stock_entry"))
     rejects = c.filter(missing_warehouse()).select(F.col("name").alias("card"), F.lit("warehouse").alias("reason"))
     ok = c.filter(~missing_warehouse())
     lines = ok.select(F.col("name").alias("card"), "project", "set_warehouse", F.explode("materials").alias("m")).select(
@@ -86,16 +92,16 @@ def material_issues(cards: DataFrame) -> dict[str, DataFrame]:
     return {"lines": lines, "entries": entries, "rejects": rejects}
 
 
-def service_billing(cards: DataFrame, invoices: DataFrame) -> dict[str, DataFrame]:
+def service_billing(cards: DataFrame, invoices: DataFrame, drafts_only: bool = True) -> dict[str, DataFrame]:
     """Purchase invoices that submitting draft cards would raise: one per (card, supplier).
 
-    Cards considered: draft, with services, no linked invoice and no invoice
-    naming the card. A card with a service lacking a supplier is rejected.
+    Cards considered: draft (or any, without ``drafts_only``), with services,
+    no linked invoice and no invoice naming the card. A card with a service lacking a supplier is rejected.
     Returns ``invoices`` (one row per card and supplier), ``lines`` (invoice
     lines) and ``rejects``.
     """
     c = billed_elsewhere(cards, invoices).filter(
-        (F.col("docstatus") == 0) & _has_lines("services") & blank("purchase_invoice") & ~F.col("__billed")
+        _state(drafts_only) & _has_lines("services") & blank("purchase_invoice") & ~F.col("__billed")
     )
     rejects = c.filter(missing_supplier()).select(F.col("name").alias("card"), F.lit("supplier").alias("reason"))
     ok = c.filter(~missing_supplier()).withColumn(
@@ -137,7 +143,54 @@ def service_billing(cards: DataFrame, invoices: DataFrame) -> dict[str, DataFram
     return {"invoices": heads, "lines": inv_lines, "rejects": rejects}
 
 
-def submit_job_cards(cards: DataFrame, invoices: DataFrame) -> dict[str, DataFrame]:
+def post_by_hand(cards: DataFrame, invoices: DataFrame) -> dict[str, DataFrame]:
+    """Issue the materials and bill the services of every card, whatever its state.
+
+    ``result`` has one row per card and action ('issue', 'bill') with the
+    reason of a refusal: 'empty', 'linked', then 'warehouse' or 'supplier'.
+    The other outputs are the documents to write and the cards with links.
+    """
+    d = billed_elsewhere(cards, invoices)
+    no_issue = (
+        F.when(~_has_lines("materials"), F.lit("empty")).when(filled("stock_entry"), F.lit("linked")).when(missing_warehouse(), F.lit("warehouse"))
+    )
+    no_bill = (
+        F.when(~_has_lines("services"), F.lit("empty"))
+        .when(filled("purchase_invoice") | F.col("__billed"), F.lit("linked"))
+        .when(missing_supplier(), F.lit("supplier"))
+    )
+
+    def action(name: str, reason: Column, documents: Column, lines: str) -> Column:
+        done = reason.isNull()
+        return F.struct(
+            F.lit(name).alias("action"),
+            reason.alias("reason"),
+            F.when(done, documents).otherwise(0).cast("bigint").alias("documents"),
+            F.when(done, F.size(lines)).otherwise(0).cast("bigint").alias("lines"),
+            F.when(done, sum_amounts(F.col(lines))).otherwise(0).cast(TOTAL).alias("amount"),
+        )
+
+    suppliers = F.size(F.array_distinct(F.transform("services", lambda x: x["supplier"])))
+    both = F.array(action("issue", no_issue, F.lit(1), "materials"), action("bill", no_bill, suppliers, "services"))
+    issued, billed = material_issues(cards, drafts_only=False), service_billing(cards, invoices, drafts_only=False)
+    heads = billed["invoices"].withColumn("name", purchase_invoice_name(F.col("card"), F.col("supplier"))).withColumn("docstatus", F.lit(1))
+    linked = (
+        cards.join(issued["entries"].select(F.col("job_card").alias("name"), F.col("name").alias("__entry")), "name", "left")
+        .join(heads.filter("single_link").select(F.col("card").alias("name"), F.col("name").alias("__invoice")), "name", "left")
+        .withColumn("stock_entry", F.coalesce("__entry", "stock_entry"))
+        .withColumn("purchase_invoice", F.coalesce("__invoice", "purchase_invoice"))
+    )
+    return {
+        "result": d.select(F.col("name").alias("card"), F.inline(both)),
+        "stock_entries": issued["entries"],
+        "stock_entry_lines": issued["lines"],
+        "purchase_invoices": heads,
+        "purchase_invoice_lines": billed["lines"],
+        "cards": linked.select(*cards.columns),
+    }
+
+
+def submit_job_cards(cards: DataFrame, invoices: DataFrame, vouchers: DataFrame | None = None) -> dict[str, DataFrame]:
     """Submit every draft card: totals, stock issue, purchase invoices, status.
 
     Materials are issued unless the card has none or links a stock entry;
@@ -147,7 +200,8 @@ def submit_job_cards(cards: DataFrame, invoices: DataFrame) -> dict[str, DataFra
     ('supplier'); rejected cards post nothing and keep their state.
     Accepted cards become Completed with docstatus 1; ``completion_date``
     is not set. The card's invoice link is set only when it has exactly
-    one invoice.
+    one invoice. With ``vouchers``, ``submitted_entries`` has the draft stock
+    entries that accepted cards with materials link, now submitted.
     """
     d = billed_elsewhere(cards.filter(F.col("docstatus") == 0), invoices)
     issue = _has_lines("materials") & blank("stock_entry")
@@ -203,7 +257,10 @@ def submit_job_cards(cards: DataFrame, invoices: DataFrame) -> dict[str, DataFra
         .select(*cards.columns)
     )
     rejects = result.filter(F.col("outcome") == "rejected").select("card", "reason")
-    return {
+    linked = {}
+    if vouchers is not None:
+        linked["submitted_entries"] = linked_entries(ok.filter(_has_lines("materials")), vouchers, 0).withColumn("docstatus", F.lit(1))
+    return linked | {
         "result": result,
         "cards": changed,
         "stock_entries": issued["entries"],
@@ -214,12 +271,14 @@ def submit_job_cards(cards: DataFrame, invoices: DataFrame) -> dict[str, DataFra
     }
 
 
-def cancel_job_cards(cards: DataFrame, invoices: DataFrame) -> dict[str, DataFrame]:
+def cancel_job_cards(cards: DataFrame, invoices: DataFrame, vouchers: DataFrame | None = None) -> dict[str, DataFrame]:
     """Cancel every submitted card and reverse its postings.
 
     The invoices a card reversed are the submitted purchase invoices named
     by its link or naming it in ``job_card``; the two matches are separate
-    equi-joins, unioned and de-duplicated, never one join on an OR.
+    equi-joins, unioned and de-duplicated, never one join on an OR. With
+    ``vouchers``, ``stock_entries`` has the submitted entries that the cards
+    link, now cancelled.
     """
     sub = cards.filter(F.col("docstatus") == 1)
     live = invoices.filter(F.col("docstatus") == 1).select(F.col("name").alias("invoice"), "job_card")
@@ -242,7 +301,10 @@ def cancel_job_cards(cards: DataFrame, invoices: DataFrame) -> dict[str, DataFra
         "docstatus", F.lit(2)
     )
     changed_cards = sub.withColumn("status", F.lit("Cancelled")).withColumn("docstatus", F.lit(2))
-    return {"result": result, "cards": changed_cards, "purchase_invoices": cancelled_invoices}
+    out = {"result": result, "cards": changed_cards, "purchase_invoices": cancelled_invoices}
+    if vouchers is not None:
+        out["stock_entries"] = linked_entries(sub, vouchers, 1).withColumn("docstatus", F.lit(2))
+    return out
 
 
 def sales_invoice_name(task: Column) -> Column:
@@ -317,6 +379,11 @@ def run_service_billing(spark: SparkSession, root: str) -> DataFrame:
     return inv.select("card", "supplier", "first_idx", "lines", "grand_total", "project", "single_link")
 
 
+def run_job_card_manual_posting(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return post_by_hand(t.job_card, t.purchase_invoice)["result"]
+
+
 def run_job_card_submission(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return submit_job_cards(t.job_card, t.purchase_invoice)["result"]
@@ -410,3 +477,21 @@ SELECT name AS task, project, pcustomer AS customer, item_code, q AS qty, r AS r
   CASE WHEN description IS NOT NULL AND description <> '' THEN description ELSE subject END AS description,
   so AS sales_order
 FROM ok"""
+
+JOB_CARD_MANUAL_POSTING_SQL = """
+WITH c AS (SELECT *, COALESCE(len(materials), 0) AS nm, COALESCE(len(services), 0) AS ns,
+    COALESCE(purchase_invoice, '') <> '' OR name IN (SELECT job_card FROM purchase_invoice WHERE job_card IS NOT NULL) AS billed
+  FROM job_card),
+a AS (
+  SELECT name AS card, 'issue' AS action, CASE WHEN nm = 0 THEN 'empty' WHEN stock_entry <> '' THEN 'linked'
+      WHEN COALESCE(set_warehouse, '') = '' AND len(list_filter(materials, lambda x: COALESCE(x.warehouse, '') = '')) > 0 THEN 'warehouse' END AS reason,
+    1 AS documents, nm AS lines, list_sum(list_transform(materials, lambda x: COALESCE(x.amount, 0))) AS amount FROM c
+  UNION ALL
+  SELECT name, 'bill', CASE WHEN ns = 0 THEN 'empty' WHEN billed THEN 'linked'
+      WHEN len(list_filter(services, lambda x: COALESCE(x.supplier, '') = '')) > 0 THEN 'supplier' END,
+    len(list_distinct(list_transform(services, lambda x: x.supplier))), ns,
+    list_sum(list_transform(services, lambda x: COALESCE(x.amount, 0))) FROM c)
+SELECT card, action, reason, CASE WHEN reason IS NULL THEN documents ELSE 0 END AS documents,
+  CASE WHEN reason IS NULL THEN lines ELSE 0 END AS lines,
+  CAST(CASE WHEN reason IS NULL THEN amount ELSE 0 END AS DECIMAL(38,4)) AS amount
+FROM a"""

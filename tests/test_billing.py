@@ -48,3 +48,16 @@ def test_invoice_lines_sum_to_service_totals(spark, data_dir):
     )
     bad = per_card.join(svc, "card").filter(F.col("g") != F.col("s"))
     assert per_card.count() > 0 and bad.count() == 0
+
+
+def test_linked_stock_entries_follow_their_cards(spark, data_dir):
+    t = Tables(spark, f"{data_dir}/sf0.01")
+    done = bl.submit_job_cards(t.job_card, t.purchase_invoice, t.voucher)["submitted_entries"]
+    assert done.filter("docstatus <> 1").count() == 0
+    gone = bl.cancel_job_cards(t.job_card, t.purchase_invoice, t.voucher)["stock_entries"]
+    con = duck(f"{data_dir}/sf0.01")
+    want = con.execute(
+        "SELECT COUNT(*) FROM voucher WHERE doctype = 'Stock Entry' AND docstatus = 1 "
+        "AND name IN (SELECT stock_entry FROM job_card WHERE docstatus = 1 AND stock_entry <> '')"
+    ).fetchall()[0][0]
+    assert gone.count() == want > 0
