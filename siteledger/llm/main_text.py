@@ -2,7 +2,9 @@
 
 Every element of a page is hashed with all it holds. Spark counts, host by
 host, on how many pages each hash occurs; what recurs on many pages of a host
-is its template and is deleted. Inside an article, running text (paragraphs,
+is its template and is deleted. Pages of a host with the same text count as one,
+so a page that stands under many addresses is no template, and an element with
+most of a page's running text stays there with all it holds. Inside an article, running text (paragraphs,
 headings, lists, quotations) is never taken for template, since an article may
 quote what others quote. Menus, headers and footers of the page, sidebars,
 notices, adverts, forms, scripts, styles and reader comments are also known by
@@ -17,7 +19,6 @@ row gets a row; markup that is cut off in the middle of a tag loses that tag.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -109,6 +110,15 @@ def hashes(node: Node, found: dict[int, int], in_article: bool = False) -> int:
     return own
 
 
+def running(node: Node, found: dict[int, int], inside: bool = False) -> int:
+    """Put the characters of running text in every element into ``found`` (by the element's identity) and return the node's own; links don't count."""
+    if node.tag == "a" or node.tag in OUTSIDE:
+        return 0
+    inside = inside or node.tag in RUNNING
+    found[id(node)] = n = sum(running(x, found, inside) if isinstance(x, Node) else inside * len("".join(x.split())) for x in node.inside)
+    return n
+
+
 def articles(node: Node) -> list[Node]:
     """The outermost articles of a page that are no reader's comments."""
     if around(node, False):
@@ -132,15 +142,24 @@ def holds_article(node: Node) -> bool:
 
 def text_of(html: str | None, template: frozenset[int] | set[int] = frozenset()) -> str:
     """The main text of a page of whose site the elements with hashes in ``template`` are known."""
-    root = Tree(html or "").root
+    return _text(Tree(html or "").root, template)
+
+
+def _text(root: Node, template: frozenset[int] | set[int] = frozenset()) -> str:
     ids: dict[int, int] = {}
+    sizes: dict[int, int] = {}
     if template:
         hashes(root, ids)
+        running(root, sizes)
     blocks: list[list[str]] = [[]]
 
-    def walk(node: Node, in_article: bool) -> None:
-        if around(node, in_article) or ids.get(id(node)) in template:
+    def walk(node: Node, in_article: bool, own: bool = False) -> None:
+        if around(node, in_article):
             return
+        if not own and ids.get(id(node)) in template:
+            own = 2 * sizes.get(id(node), 0) > sizes[id(root)]
+            if not own:
+                return
         block = node.tag not in INLINE
         if block:
             blocks.append([])
@@ -150,7 +169,7 @@ def text_of(html: str | None, template: frozenset[int] | set[int] = frozenset())
             if isinstance(x, str):
                 blocks[-1].append(x)
             else:
-                walk(x, in_article)
+                walk(x, in_article, own)
         if block:
             blocks.append([])
 
@@ -165,20 +184,22 @@ def host(url: Column) -> Column:
 
 
 def templates(pages: DataFrame, share: float = LEAST_SHARE, least: int = LEAST_PAGES) -> DataFrame:
-    """Hashes of the elements that recur on the pages (url, html) of a host: host, template (at most elements per page / share)."""
+    """Hashes of the elements that recur on the different pages (url, html) of a host: host, template (at most elements per page / share)."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            n: Counter = Counter()
-            for site, html in zip(b["host"].to_pylist(), b["html"].to_pylist()):
+            texts, held = [], []
+            for html in b["html"].to_pylist():
                 found: dict[int, int] = {}
                 root = Tree(html or "").root
                 hashes(root, found)
-                n.update((site, h) for h in set(found.values()))
-                n[site, None] += 1
-            yield pa.record_batch([pa.array([k[0] for k in n], pa.string()), pa.array([k[1] for k in n], pa.int64()), pa.array(list(n.values()), pa.int64())], ["host", "hash", "n"])
+                texts.append(xxhash.xxh64_intdigest(_text(root)) - 2**63)
+                held.append([None, *set(found.values())])
+            yield pa.record_batch([b["host"], pa.array(texts, pa.int64()), pa.array(held, pa.list_(pa.int64()))], ["host", "text", "hashes"])
 
-    seen = pages.select(host(F.col("url")).alias("host"), "html").mapInArrow(count, "host string, hash long, n long").groupBy("host", "hash").agg(F.sum("n").alias("n"))
+    each = pages.select(host(F.col("url")).alias("host"), "html").mapInArrow(elements, "host string, text long, hashes array<long>")
+    different = each.groupBy("host", "text").agg(F.min("hashes").alias("hashes"))
+    seen = different.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").agg(F.count("*").alias("n"))
     seen = seen.where(F.col("n") >= least)
     whole = seen.where("hash IS NULL").select("host", F.col("n").alias("pages"))
     return seen.where("hash IS NOT NULL").join(whole, "host").where(F.col("n") >= share * F.col("pages")).groupBy("host").agg(F.collect_list("hash").alias("template"))

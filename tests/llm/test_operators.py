@@ -230,3 +230,17 @@ def test_pages(spark):
         assert r.record_type == "revisit" or r.payload.decode() == html
     assert {r.page_id: r.refers_to for r in rows if r.record_type == "revisit"} == {23: 21, None: 20, 20: 20}
     assert warc.read(warc.archive(df.limit(0))).count() == 0
+
+
+def test_copied_pages_keep_their_text(spark):
+    # Made-up pages: one under many addresses, one that differs only in a date, and others of the same host.
+    same = "<div class='x'>Same on all</div>"
+    story = "<div><p>The crane stood still.</p><p>Nobody knew why.</p></div>"
+    pages = [(i, f"<body>{same}{story}</body>") for i in range(10)]
+    pages += [(i, f"<body>{same}<span>Day {i}</span><div><p>The wall is dry and painted.</p></div></body>") for i in range(10, 20)]
+    pages += [(i, f"<body>{same}<p>Own {i}</p></body>") for i in range(20, 30)]
+    df = spark.createDataFrame([(i, f"https://c.example/{i}", h) for i, h in pages], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_text.extracted(df).collect()}
+    assert {got[i] for i in range(10)} == {"The crane stood still.\n\nNobody knew why."}
+    assert all(got[i] == f"Day {i}\n\nThe wall is dry and painted." for i in range(10, 20))
+    assert all(got[i] == f"Own {i}" for i in range(20, 30))
