@@ -147,6 +147,18 @@ def test_shared_passages(docs, empty):
     assert line_dedup.deduplicated(empty).count() == 0
 
 
+def test_shared_passages_go_whole(spark):
+    # Short lines made up for the test; what stands around the passage differs each time.
+    passage = [prose(4) for _ in range(8)]
+    rows = [(i, "\n".join([prose(5), prose(3), *passage, prose(2), prose(6)])) for i in range(12)]
+    rows += [(50, "\n".join(["brick"] * 40)), (51, "\n".join([prose(9), passage[0], prose(9)]))]
+    got = {r.doc_id: r.text for r in line_dedup.deduplicated(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[0] == rows[0][1] and got[51] == rows[-1][1]
+    for i, text in rows[1:12]:
+        assert got[i].split("\n") == [x for x in text.split("\n") if x not in passage]
+    assert got[50] == "\n".join(["brick"] * 11)
+
+
 def test_language_model_base_is_exact(docs, empty):
     model, exact = language_model.train(docs.where("doc_id % 3 > 0"))
     tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", low(t)), None] for i, t in enumerate(TEXTS)}
