@@ -1,9 +1,9 @@
-"""A Bloom filter that holds items at levels, filled by Spark and read as one array of fixed size.
+"""A Bloom filter that holds items at levels, filled by Spark and read whole or in parts.
 
-The filter is a row of blocks of 128 KB. An item's hash chooses its block, so a block is filled in one place and only finished blocks reach
-the driver: ``blocks * 128`` KB in all, whatever the number of items. More
-items than the filter is sized for raise the share of false hits; an item
-that was put in is always found.
+The filter is a row of blocks of 128 KB, as many as its items need. An item's
+hash chooses its block, so a block is filled in one place, and a part of the
+filter answers for the items of its own blocks. An item that was put in is
+always found.
 """
 
 from __future__ import annotations
@@ -13,15 +13,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from siteledger.llm.words import mix
 
 BLOCK_BITS = 20
+#: Entries of levels that one block takes.
+ENTRIES_PER_BLOCK = 110_000
 PROBES = 3
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _block(hashes: np.ndarray, n_blocks: int) -> np.ndarray:
+def block_of(hashes: np.ndarray, n_blocks: int) -> np.ndarray:
     return (mix(hashes) % np.uint64(n_blocks)).astype(np.int64)
 
 
@@ -31,12 +34,17 @@ def _places(hashes: np.ndarray, level: np.ndarray | int) -> np.ndarray:
     return np.stack([(h >> np.uint64(i * BLOCK_BITS)) & np.uint64(2**BLOCK_BITS - 1) for i in range(PROBES)]).astype(np.int64)
 
 
-def build(items: DataFrame, n_blocks: int) -> np.ndarray:
-    """The filter over ``items`` (hash long, levels int): each is entered at the levels 1 to ``levels``."""
+def blocks_for(items: DataFrame) -> int:
+    """The blocks that a filter over ``items`` (levels) needs."""
+    return 1 + (items.agg(F.sum("levels")).first()[0] or 0) // ENTRIES_PER_BLOCK
+
+
+def blocks(items: DataFrame, n_blocks: int) -> DataFrame:
+    """The filter over ``items`` (hash long, levels int), each entered at the levels 1 to ``levels``: block, bits."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            yield b.append_column("block", pa.array(_block(b["hash"].to_numpy().view(np.uint64), n_blocks)))
+            yield b.append_column("block", pa.array(block_of(b["hash"].to_numpy().view(np.uint64), n_blocks)))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         maps: dict[int, np.ndarray] = {}
@@ -55,15 +63,25 @@ def build(items: DataFrame, n_blocks: int) -> np.ndarray:
             yield pa.record_batch([pa.array([k], pa.int64()), pa.array([m.tobytes()], pa.binary())], ["block", "bits"])
 
     dealt = items.select("hash", "levels").mapInArrow(deal, "hash long, levels int, block long").repartition("block")
-    out = np.zeros((n_blocks, 2**BLOCK_BITS // 8), np.uint8)
-    for r in dealt.mapInArrow(fill, "block long, bits binary").toLocalIterator():
-        out[r["block"]] |= np.frombuffer(r["bits"], np.uint8)
+    return dealt.mapInArrow(fill, "block long, bits binary")
+
+
+def read(table: DataFrame, first: int, n: int) -> np.ndarray:
+    """``n`` blocks of a filter, from number ``first`` on."""
+    out = np.zeros((n, 2**BLOCK_BITS // 8), np.uint8)
+    for r in table.where((F.col("block") >= first) & (F.col("block") < first + n)).toLocalIterator():
+        out[r["block"] - first] |= np.frombuffer(r["bits"], np.uint8)
     return out
 
 
-def contains(bits: np.ndarray, hashes: np.ndarray, level: np.ndarray | int = 1) -> np.ndarray:
-    """Which of ``hashes`` the filter holds at ``level``."""
-    flat, start = bits.reshape(-1), _block(hashes, len(bits)) << (BLOCK_BITS - 3)
+def build(items: DataFrame, n_blocks: int) -> np.ndarray:
+    """The whole filter over ``items`` as one array."""
+    return read(blocks(items, n_blocks), 0, n_blocks)
+
+
+def contains(bits: np.ndarray, hashes: np.ndarray, level: np.ndarray | int = 1, first: int = 0, n_blocks: int | None = None) -> np.ndarray:
+    """Which of ``hashes`` the filter holds at ``level``; of a part from block ``first`` on, only its own blocks' hashes may be asked for."""
+    flat, start = bits.reshape(-1), (block_of(hashes, n_blocks or len(bits)) - first) << (BLOCK_BITS - 3)
     found = np.ones(len(hashes), bool)
     for at in _places(hashes, level):
         found &= (flat[start + (at >> 3)] >> (at & 7).astype(np.uint8)) & 1 == 1

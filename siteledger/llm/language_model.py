@@ -2,10 +2,10 @@
 
 Counts are kept on a logarithmic scale: an item of level n is entered at the
 levels 1 to n, and probing level after level until the first miss gives it
-back. One filter holds word counts, another the counts of word pairs and, for
-every first word, how much probability its unseen followers get. Their size
-is fixed; where a corpus has more pairs than fit, the rarest level is left out
-first, by the same rule at every size.
+back. One filter holds word counts, one the counts of all word pairs and one, for
+every first word, how much probability its unseen followers get. They grow with
+what they hold. The filter of pairs is stored and broadcast in parts of bounded
+size, one after the other; each part scores the pairs that fall into its blocks.
 
     P(w | v) = (count(v w) - discount) / count(v)    if the pair is held
              = backoff(v) * (count(w) + 1) / (N + V + 1)    otherwise
@@ -22,13 +22,14 @@ gets a row.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.llm import bloom, words
@@ -39,26 +40,29 @@ FACTOR = 1.5
 DISCOUNT = 0.75
 #: Back-off weights are held in steps of 2 ** -1/8.
 STEPS = 8
-#: Blocks of 128 KB for words and for pairs, and the entries of levels that one block takes.
-WORD_BLOCKS, PAIR_BLOCKS = 128, 256
-ENTRIES_PER_BLOCK = 110_000
+#: Blocks of 128 KB of the pairs' filter that are broadcast at once.
+PART = 512
 #: Words whose exact counts are broadcast, at most.
 FREQUENT = 1 << 20
 #: Tokens that a task counts at once.
 TOGETHER = 1 << 20
 END, START = np.uint64(0x0123456789ABCDEF), np.uint64(0x0FEDCBA987654321)
 TOP = np.uint64(32)
+#: Columns that stand for a text where its parts' scores are put together.
+KEY = ["__text_1", "__text_2"]
 BACKOFF = np.uint64(0x5DEECE66D)
 
 
 @dataclass(frozen=True)
 class Model:
-    """``n`` training tokens, ``v`` different ones, and the two filters."""
+    """``n`` training tokens, ``v`` different ones, and the filters; that of the pairs is a table of ``n_blocks`` blocks."""
 
     n: int
     v: int
     words: Broadcast
-    pairs: Broadcast
+    backoff: Broadcast
+    pairs: DataFrame
+    n_blocks: int
 
 
 def tokens(p: words.Portion) -> tuple[np.ndarray, np.ndarray]:
@@ -85,11 +89,11 @@ def counts_of(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 0, np.sqrt(low * np.maximum(high, low)), 0.0)
 
 
-def probe(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+def probe(bits: np.ndarray, hashes: np.ndarray, first: int = 0, n_blocks: int | None = None) -> np.ndarray:
     """The level at which each item is held: probes go on until the first miss."""
     found, live = np.zeros(len(hashes), np.int64), np.arange(len(hashes))
     while len(live):
-        live = live[bloom.contains(bits, hashes[live], found[live] + 1)]
+        live = live[bloom.contains(bits, hashes[live], found[live] + 1, first, n_blocks)]
         found[live] += 1
     return found
 
@@ -116,32 +120,18 @@ def _counted(docs: DataFrame, of_pairs: bool) -> DataFrame:
     return docs.select("text").mapInArrow(run, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
 
 
-def _fitting(counted: DataFrame, blocks: int, name: str) -> DataFrame:
-    """The items with their levels, without the rarest levels where a filter of ``blocks`` has no room for them.
-
-    Most items of a large corpus come once. They are only counted in the first
-    pass; where there is room for them too, the corpus is small and counted again.
-    """
-    once = Observation()
-    more = stored(counted.observe(once, F.count_if(F.col("count") == 1).alias("n")).where("count > 1"), name)
-    room = blocks * ENTRIES_PER_BLOCK - more.agg(F.coalesce(F.sum(level(F.col("count"))), F.lit(0))).first()[0]
-    with_level = (stored(counted, name) if once.get["n"] <= room else more).withColumn("levels", level(F.col("count")))
-    held, least = 0, 1
-    for r in with_level.groupBy("levels").count().orderBy(F.desc("levels")).collect():
-        held += r["levels"] * r["count"]
-        if held > blocks * ENTRIES_PER_BLOCK:
-            least = r["levels"] + 1
-            break
-    return with_level.where(F.col("levels") >= least)
+def _whole(items: DataFrame) -> Broadcast:
+    """The filter over ``items`` (hash, levels) as one broadcast."""
+    n = bloom.blocks_for(items)
+    return items.sparkSession.sparkContext.broadcast(bloom.build(items, n))
 
 
 def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     """The model of ``docs`` (text), and the exact count of every token (hash, count)."""
-    sc = docs.sparkSession.sparkContext
     exact = stored(_counted(docs, of_pairs=False), "word-counts")
     n, v = exact.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    by_word = sc.broadcast(bloom.build(_fitting(exact, WORD_BLOCKS, "frequent-words").select(F.shiftrightunsigned("hash", 32).alias("hash"), "levels"), WORD_BLOCKS))
-    kept = _fitting(_counted(docs, of_pairs=True), PAIR_BLOCKS // 2, "pair-counts")
+    by_word = _whole(exact.select(F.shiftrightunsigned("hash", 32).alias("hash"), level(F.col("count")).alias("levels")))
+    kept = stored(_counted(docs, of_pairs=True), "pair-counts").withColumn("levels", level(F.col("count")))
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -158,9 +148,9 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
             yield pa.record_batch([pa.array(words.mix(h + BACKOFF).view(np.int64)), pa.array(levels)], ["hash", "levels"])
 
     followed = kept.select("hash", "count").mapInArrow(shares, "v long, seen double, unseen double").groupBy("v").agg(F.sum("seen").alias("seen"), F.sum("unseen").alias("unseen"))
-    backoff = followed.mapInArrow(weights, "hash long, levels int").where("levels > 0")
-    items = kept.select("hash", "levels").unionByName(backoff)
-    return Model(n, v, by_word, sc.broadcast(bloom.build(items, PAIR_BLOCKS))), exact
+    backoff = stored(followed.mapInArrow(weights, "hash long, levels int").where("levels > 0"), "backoff")
+    n_blocks = bloom.blocks_for(kept)
+    return Model(n, v, by_word, _whole(backoff), stored(bloom.blocks(kept, n_blocks), "pair-filter"), n_blocks), exact
 
 
 def _before(by_word: np.ndarray, v: np.ndarray) -> np.ndarray:
@@ -195,18 +185,16 @@ def scores(docs: DataFrame, model: Model, exact: DataFrame) -> DataFrame:
                 place = np.minimum(np.searchsorted(known, distinct), max(len(known) - 1, 0))
                 held = known[place] == distinct if len(known) else np.zeros(len(distinct), bool)
                 base = np.where(held, np.log10((count[place] if len(known) else 0) * held + 1.0) - np.log10(total), 0.0)
-                one = counts_of(probe(model.words.value, distinct >> TOP))
-                free = _backoff(model, distinct >> TOP)
                 n_held = words.totals(held[at], first)
                 text = np.repeat(np.arange(p.n), np.diff(first))
                 rare = np.flatnonzero(~held[at])
                 rest = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, first), pa.int32()), pa.array(t[rare].view(np.int64)))
-                sums = [np.bincount(text, x, p.n) for x in (base[at], _pair_scores(t, first, one[at], free[at], model, total))]
                 own = b.slice(p.row, p.n).select(columns)
-                yield pa.record_batch([*own.columns, pa.array(np.diff(first)), pa.array(n_held), *map(pa.array, sums), rest], [*columns, "n_tokens", "n_known", "base_score", "score", "rare"])
+                yield pa.record_batch([*own.columns, pa.array(np.diff(first)), pa.array(n_held), pa.array(np.bincount(text, base[at], p.n)), rest], [*columns, "n_tokens", "n_known", "base_score", "rare"])
 
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
-    found = docs.select(*columns, "text").mapInArrow(run, f"{kinds}, n_tokens long, n_known long, base_score double, score double, rare array<long>")
+    kinds = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"] + [f"{k} long" for k in KEY])
+    columns += KEY
+    found = docs.select("*", *_key()).select(*columns, "text").mapInArrow(run, f"{kinds}, n_tokens long, n_known long, base_score double, rare array<long>")
     found = stored(found.withColumn("row", F.monotonically_increasing_id()), "scored")
     rare = found.select("row", F.explode("rare").alias("hash")).groupBy("row", "hash").count().withColumnRenamed("count", "times")
     count = F.coalesce("count", F.lit(0))
@@ -215,22 +203,55 @@ def scores(docs: DataFrame, model: Model, exact: DataFrame) -> DataFrame:
         .groupBy("row")
         .agg(F.sum(F.when(count > 0, F.col("times")).otherwise(0)).alias("more_known"), F.sum(F.col("times") * (F.log10(count + 1.0) - float(np.log10(total)))).alias("more_base"))
     )
-    return found.drop("rare").join(more, "row", "left").select(
-        *columns, "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+    return found.drop("rare").join(more, "row", "left").join(_by_pairs(docs, model), KEY).select(
+        *columns[: -len(KEY)], "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         (F.col("base_score") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"), "score",
     )
 
 
-def _backoff(model: Model, v: np.ndarray) -> np.ndarray:
-    """The weight of followers that were not seen after each first word."""
-    return 2.0 ** (-probe(model.pairs.value, words.mix(v + BACKOFF)) / STEPS)
+def _key() -> list[Column]:
+    """128 bits that stand for a text."""
+    return [F.xxhash64("text").alias(KEY[0]), F.xxhash64(F.lit(1), "text").alias(KEY[1])]
+
+
+def _by_pairs(docs: DataFrame, model: Model) -> DataFrame:
+    """The ``score`` of every different text, summed over the parts of the pairs' filter."""
+    sc, parts = docs.sparkSession.sparkContext, []
+    for begin in range(0, model.n_blocks, PART):
+        part = sc.broadcast(bloom.read(model.pairs, begin, min(PART, model.n_blocks - begin)))
+        parts.append(stored(docs.select(*_key(), "text").mapInArrow(_scorer(model.n, model.v, model.words, model.backoff, part, begin, model.n_blocks), f"{KEY[0]} long, {KEY[1]} long, score double"), "part-scores"))
+        part.destroy()
+    each = reduce(DataFrame.unionByName, parts)
+    # Equal texts come once per part each, with equal scores.
+    return each.groupBy(*KEY).agg((F.avg("score") * len(parts)).alias("score"))
+
+
+def _scorer(n: int, v: int, by_word: Broadcast, backoff: Broadcast, part: Broadcast, begin: int, n_blocks: int) -> Callable:
+    """log10 P(token | token before), summed over each text's pairs that belong to one part of the filter."""
+    start = np.array([START >> TOP])
 
+    def free(v: np.ndarray) -> np.ndarray:
+        """The weight of followers that were not seen after each first word."""
+        return 2.0 ** (-probe(backoff.value, words.mix(v + BACKOFF)) / STEPS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for p in words.portions(b["text"]):
+                t, first = tokens(p)
+                asked, at = np.unique(pairs(t, first), return_inverse=True)
+                block = bloom.block_of(asked, n_blocks)
+                own = (block >= begin) & (block < begin + len(part.value))
+                seen = np.zeros(len(asked))
+                seen[own] = counts_of(probe(part.value, asked[own], begin, n_blocks))
+                distinct, nth = np.unique(t >> TOP, return_inverse=True)
+                one, weight = counts_of(probe(by_word.value, distinct))[nth], free(distinct)[nth]
+                before, left = np.empty_like(one), np.empty_like(weight)
+                before[1:], left[1:] = one[:-1], weight[:-1]
+                before[first[:-1]], left[first[:-1]] = _before(by_word.value, start)[0], free(start)[0]
+                seen, own = seen[at], own[at]
+                score = np.log10(np.where(seen > 0, np.maximum(seen - DISCOUNT, 0.1) / np.maximum(before, np.maximum(seen, 1)), left * (one + 1) / (n + v + 1)))
+                text = np.repeat(np.arange(p.n), np.diff(first))
+                rows = b.slice(p.row, p.n)
+                yield pa.record_batch([rows[KEY[0]], rows[KEY[1]], pa.array(np.bincount(text, score * own, p.n))], [*KEY, "score"])
 
-def _pair_scores(t: np.ndarray, first: np.ndarray, one: np.ndarray, free: np.ndarray, model: Model, total: int) -> np.ndarray:
-    """log10 P(token | token before) for all tokens; ``one`` has each token's own count, ``free`` its weight as a first word."""
-    distinct, at = np.unique(pairs(t, first), return_inverse=True)
-    seen = counts_of(probe(model.pairs.value, distinct))[at]
-    start, before, weight = np.array([START >> TOP]), np.empty_like(one), np.empty_like(free)
-    before[1:], weight[1:] = one[:-1], free[:-1]
-    before[first[:-1]], weight[first[:-1]] = _before(model.words.value, start)[0], _backoff(model, start)[0]
-    return np.log10(np.where(seen > 0, np.maximum(seen - DISCOUNT, 0.1) / np.maximum(before, np.maximum(seen, 1)), weight * (one + 1) / total))
+    return run

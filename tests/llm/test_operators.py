@@ -173,6 +173,20 @@ def test_language_model_base_is_exact(docs, empty):
     assert language_model.scores(empty.select("doc_id", "text"), *language_model.train(empty)).count() == 0
 
 
+def test_language_model_keeps_every_pair(spark, monkeypatch):
+    # Made-up words: more pairs than two blocks take, each seen once, and the filter read block by block.
+    lines = [(i, " ".join(f"w{j}" for j in RANDOM.integers(0, 5000, 2000))) for i in range(150)]
+    docs = spark.createDataFrame([*lines, (150, lines[0][1])], "doc_id long, text string")
+    model, exact = language_model.train(docs)
+    whole = {r.doc_id: r.score for r in language_model.scores(docs, model, exact).collect()}
+    monkeypatch.setattr(language_model, "PART", 1)
+    parts = {r.doc_id: r.score for r in language_model.scores(docs, model, exact).collect()}
+    assert model.n_blocks > 2 and len(whole) == 151 and whole[0] == whole[150]
+    assert all(math.isclose(whole[i], parts[i], rel_tol=1e-9) for i in whole)
+    pairs = language_model._counted(docs, of_pairs=True).toPandas()["hash"].to_numpy().view(np.uint64)
+    assert language_model.probe(language_model.bloom.read(model.pairs, 0, model.n_blocks), pairs).min() >= 1
+
+
 def test_toxicity_learns_misspelt_insults(spark):
     # Made-up sentences; the insults are the mildest that will do.
     rows = [(i, prose(30) + (f" you {('nitwit', 'dunce')[i % 8 // 4]} " if i % 4 == 0 else " ") + prose(30)) for i in range(400)]
