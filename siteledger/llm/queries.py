@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import siteledger
-from siteledger.llm import decontamination, language_model, line_dedup, main_text, near_duplicates, packing, quality, token_files, toxicity, warc
+from siteledger.llm import decontamination, filter_audit, language_model, line_dedup, main_text, near_duplicates, packing, quality, token_files, toxicity, warc
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -89,3 +89,8 @@ def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the passages that an earlier one has already."""
     return line_dedup.deduplicated(table(spark, root, "documents"))
+
+
+def filter_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five document filters removes, repeats and loses per language, in all 120 orders."""
+    return filter_audit.audit(table(spark, root, "documents"), table(spark, root, "labels"))
