@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import siteledger
-from siteledger.llm import decontamination, filter_audit, language_model, line_dedup, main_text, near_duplicates, packing, quality, token_files, toxicity, warc
+from siteledger.llm import decontamination, filter_audit, language_model, line_dedup, main_text, near_duplicates, packing, quality, token_files, toxicity, url_filter, warc
+
+#: Rules on hosts and paths, and what they say about the pages there.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -94,3 +97,9 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def filter_overlaps(spark: SparkSession, root: str) -> DataFrame:
     """What each of five document filters removes, repeats and loses per language, in all 120 orders."""
     return filter_audit.audit(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether every page is allowed by its URL: by the rule that fits it, else by the character models."""
+    found = url_filter.judged(table(spark, root, "pages").select("page_id", "url"), URL_RULES)
+    return found.select("page_id", "host", "path", "rule", "verdict", "difference")
