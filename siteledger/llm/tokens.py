@@ -1,13 +1,14 @@
 """Token ids of whole texts by a given tokenizer, each distinct piece of text encoded once per worker.
 
 A byte-level tokenizer never joins what stands on two sides of a space that
-starts a word, so texts are cut there, and around single line feeds. The
-pieces repeat a lot; their ids are kept in a hash table of arrays, and a text's
+starts a word, so texts are cut there, and around single line feeds and
+strings of special tokens. The pieces repeat a lot; their ids are kept in a hash table of arrays, and a text's
 ids are gathered from there.
 """
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -24,11 +25,16 @@ END = 0
 
 
 class Encoder:
-    """Encodes portions of text with the tokenizer file at ``path``; strings of special tokens count as ordinary text."""
+    """Encodes portions of text with the tokenizer file at ``path``.
 
-    def __init__(self, path: str):
+    With ``special``, the string of a special token in a text stands for that token, as the tokenizer has it; else it is ordinary text.
+    """
+
+    def __init__(self, path: str, special: bool = True):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special
+        names = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values() if t.special and special]
+        self.special = re.compile(b"|".join(sorted(names, key=len, reverse=True))) if names else None
         vocabulary = self.tokenizer.get_vocab()
         self.width = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.width[list(vocabulary.values())] = [len(t) for t in vocabulary]  # a sign for each byte
@@ -51,16 +57,19 @@ class Encoder:
         ids = self.ids[np.arange(total[-1] if len(total) else 0) + np.repeat(begins - total + counts, counts)]
         return ids, np.concatenate([[0], total])[text_first + np.arange(p.n + 1)]
 
-    @staticmethod
-    def _cut(p: words.Portion) -> tuple[np.ndarray, np.ndarray]:
+    def _cut(self, p: words.Portion) -> tuple[np.ndarray, np.ndarray]:
         d, n = p.data, len(p.data)
         cut = np.zeros(n + 1, bool)
+        # Text before a special token is encoded as if it ended there.
+        marks = np.array([m.span() for m in self.special.finditer(d)] if self.special else [], np.int64).reshape(-1, 2)
+        marks = marks[np.searchsorted(p.offsets, marks[:, 0], "right") == np.searchsorted(p.offsets, marks[:, 1])]
         if n > 2:
             solid = SOLID[d]
+            solid[marks[:, 0]] = False
             cut[1 : n - 1] = (d[1:-1] == 0x20) & solid[2:]
             feed = np.flatnonzero((d[1:-1] == 0x0A) & solid[2:] & solid[:-2]) + 1
             cut[feed] = cut[feed + 1] = True
-        cut[p.offsets] = True
+        cut[p.offsets] = cut[marks] = True
         at = np.flatnonzero(cut)
         return at[:-1], at[1:]
 
@@ -116,6 +125,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, special: bool = True) -> Encoder:
     """The encoder of this worker process."""
-    return Encoder(path)
+    return Encoder(path, special)
