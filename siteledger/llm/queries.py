@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import siteledger
-from siteledger.llm import decontamination, filter_audit, language_model, line_dedup, main_text, near_duplicates, packing, quality, token_files, toxicity, url_filter, warc
+from siteledger.llm import alignment, decontamination, filter_audit, language_model, line_dedup, main_text, near_duplicates, packing, quality, token_files, toxicity, url_filter, warc
 
 #: Rules on hosts and paths, and what they say about the pages there.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -20,9 +20,9 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file used here, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -103,3 +103,8 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether every page is allowed by its URL: by the rule that fits it, else by the character models."""
     found = url_filter.judged(table(spark, root, "pages").select("page_id", "url"), URL_RULES)
     return found.select("page_id", "host", "path", "rule", "verdict", "difference")
+
+
+def tokenizer_links(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how well that agrees with the corpus."""
+    return alignment.alignment(table(spark, root, "documents"), tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))[0]
