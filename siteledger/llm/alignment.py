@@ -39,6 +39,10 @@ from siteledger.llm.tokens import encoder
 
 #: Pairs whose counts are broadcast, at most.
 FREQUENT = 1 << 20
+#: Slots of each encoder's table: a worker holds two of them.
+SLOTS = 1 << 20
+#: Rows worked on at once.
+ROWS = 500
 #: A pair of ids as one number: that of A above these bits, that of B below.
 LOW = 32
 SCHEMA = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, same array<int>, same_times array<int>, pairs array<long>, pair_times array<int>"
@@ -85,7 +89,7 @@ def _signs() -> dict[str, int]:
 @lru_cache(maxsize=1)
 def sides(byte_level: str, piece_model: str) -> Sides:
     """Both tokenizers of this worker process, from their files."""
-    e, m, signs = encoder(byte_level, False), piece_encoder(piece_model), _signs()
+    e, m, signs = encoder(byte_level, False, SLOTS), piece_encoder(piece_model, SLOTS), _signs()
     texts = [b""] * len(e.width)
     for token, i in e.tokenizer.get_vocab().items():
         texts[i] = bytes(signs[c] for c in token)
@@ -170,7 +174,7 @@ def links(docs: DataFrame, byte_level: str, piece_model: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         s = sides(byte_level, piece_model)
-        for b in batches:
+        for b in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
             text = b["text"].cast(pa.large_string())
             spaced = pc.if_else(pc.equal(pc.fill_null(text, ""), ""), "", pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), text, pa.scalar("", pa.large_string())))
             for p in words.portions(spaced):

@@ -12,7 +12,7 @@ import numpy as np
 from sentencepiece import SentencePieceProcessor
 
 from siteledger.llm import words
-from siteledger.llm.tokens import Encoder
+from siteledger.llm.tokens import SLOTS, Encoder
 
 SPACE = "▁"
 
@@ -20,12 +20,13 @@ SPACE = "▁"
 class PieceEncoder(Encoder):
     """Encodes portions of texts that begin with a space; the model at ``path`` would add that space by itself."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, slots: int = SLOTS):
         self.model = SentencePieceProcessor(model_file=path)
         self.pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.pieces):
             raise ValueError(f"{path} has entries with a space after another sign, or with a line feed")
         self.space = self.model.piece_to_id(SPACE)
+        self.slots = slots
         self.forget()
 
     def bytes_of(self, i: int) -> bytes:
@@ -54,6 +55,6 @@ class PieceEncoder(Encoder):
 
 
 @lru_cache(maxsize=2)
-def piece_encoder(path: str) -> PieceEncoder:
+def piece_encoder(path: str, slots: int = SLOTS) -> PieceEncoder:
     """The encoder of this worker process."""
-    return PieceEncoder(path)
+    return PieceEncoder(path, slots)

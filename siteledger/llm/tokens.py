@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from siteledger.llm import words
 
-#: Slots of a worker's table; when half of them are taken, it starts anew.
+#: Slots of an encoder's table, unless told otherwise; when half of them are taken, it starts anew.
 SLOTS = 1 << 22
 #: Bytes that are sure to begin or continue a word: ASCII signs, and first bytes of characters from U+00C0 to U+07FF.
 SOLID = np.zeros(256, bool)
@@ -30,7 +30,7 @@ class Encoder:
     With ``special``, the string of a special token in a text stands for that token, as the tokenizer has it; else it is ordinary text.
     """
 
-    def __init__(self, path: str, special: bool = True):
+    def __init__(self, path: str, special: bool = True, slots: int = SLOTS):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = not special
         names = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values() if t.special and special]
@@ -39,11 +39,12 @@ class Encoder:
         self.width = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.width[list(vocabulary.values())] = [len(t) for t in vocabulary]  # a sign for each byte
         self.bytes = 2 if len(self.width) <= 2**16 else 4  # that hold any id
+        self.slots = slots
         self.forget()
 
     def forget(self) -> None:
-        self.keys = np.zeros(SLOTS, np.uint64)  # 0: free
-        self.begin, self.n = np.zeros(SLOTS, np.int32), np.zeros(SLOTS, np.int32)
+        self.keys = np.zeros(self.slots, np.uint64)  # 0: free
+        self.begin, self.n = np.zeros(self.slots, np.int32), np.zeros(self.slots, np.int32)
         self.ids, self.used, self.taken = np.zeros(1 << 16, np.uint32), 1, 0  # the first id is the end id
 
     def encode(self, p: words.Portion) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +81,7 @@ class Encoder:
         if not len(missing):
             return slot
         new, first = np.unique(keys[missing], return_index=True)
-        if self.taken + len(new) > SLOTS // 2 and self.taken:
+        if self.taken + len(new) > self.slots // 2 and self.taken:
             self.forget()
             return self._find(keys, data, starts, ends)
         first = missing[first]
@@ -99,12 +100,12 @@ class Encoder:
 
     def _look_up(self, keys: np.ndarray) -> np.ndarray:
         """The slot that holds each key, or the free one where it belongs."""
-        slot = (keys >> np.uint64(1)).astype(np.int64) & (SLOTS - 1)
+        slot = (keys >> np.uint64(1)).astype(np.int64) & (self.slots - 1)
         live = np.arange(len(keys))
         while len(live):
             held = self.keys[slot[live]]
             live = live[(held != keys[live]) & (held != 0)]
-            slot[live] = (slot[live] + 1) & (SLOTS - 1)
+            slot[live] = (slot[live] + 1) & (self.slots - 1)
         return slot
 
     def _tokenize(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,6 +126,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str, special: bool = True) -> Encoder:
+def encoder(path: str, special: bool = True, slots: int = SLOTS) -> Encoder:
     """The encoder of this worker process."""
-    return Encoder(path, special)
+    return Encoder(path, special, slots)
