@@ -35,6 +35,9 @@ _VOUCHER_ITEM = (
     "struct<idx:int,item_code:string,warehouse:string,qty:decimal(18,4),uom:string,"
     "done_qty:decimal(18,4),rate:decimal(18,4)>"
 )
+_REPAIR = (
+    "struct<name:string,failure_date:date,completion_date:date,repair_cost:decimal(18,4),docstatus:int>"
+)
 
 DDL: dict[str, str] = {
     "project": (
@@ -112,6 +115,15 @@ DDL: dict[str, str] = {
         "in_time timestamp_ntz, out_time timestamp_ntz, working_hours double, docstatus int, "
         "creation timestamp_ntz"
     ),
+    "staff_record": (
+        "name string, doctype string, employee string, leave_type string, from_date date, to_date date, "
+        "status string, docstatus int, creation timestamp_ntz, payment_days double, "
+        "gross_pay decimal(18,4), net_pay decimal(18,4), modified timestamp_ntz"
+    ),
+    "asset": (
+        "name string, asset_name string, asset_category string, status string, docstatus int, "
+        f"purchase_date date, purchase_amount decimal(18,4), repairs array<{_REPAIR}>"
+    ),
     "part": (
         "p_partkey bigint, p_name string, p_brand string, p_type string, p_size int, "
         "p_retailprice double"
