@@ -19,6 +19,7 @@ row gets a row; markup that is cut off in the middle of a tag loses that tag.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -27,15 +28,19 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siteledger.llm.storage import stored
+
 #: An element is template if it stands on this share of its host's pages, and on so many at least.
 LEAST_SHARE, LEAST_PAGES = 0.1, 5
-#: Parts that each host's pages are dealt to, so that a large host is no bottleneck.
-SALTS = 16
+#: No task gets more than this part of all pages because they are of one host.
+PARTS = 1000
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Never text of an article.
 OUTSIDE = frozenset("head title script style noscript template nav aside form button select textarea iframe object svg canvas audio video dialog menu".split())
 ARTICLE = frozenset(("article", "main"))
+#: Elements in which a slash at the end of a tag closes it.
+FOREIGN = frozenset(("svg", "math"))
 RUNNING = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd table thead tbody tfoot tr td th figure figcaption".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup td th time tt u var wbr".split())
 #: Words in a class, id or role that mark what surrounds an article.
@@ -54,128 +59,150 @@ CUT_OFF = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 
 
 class Node:
-    """An element: its name, the words of its class, id and role, and the elements and texts inside."""
+    """An element: its name, the words of its class, id and role, and the elements and texts inside.
+
+    ``surrounds``: its words mark what surrounds an article. ``holds``: an article stands in it. ``foreign``: it belongs to a drawing or formula.
+    """
 
-    __slots__ = ("tag", "marks", "inside")
+    __slots__ = ("tag", "marks", "inside", "parent", "surrounds", "holds", "foreign")
 
-    def __init__(self, tag: str, marks: str = ""):
-        self.tag, self.marks, self.inside = tag, marks, []
+    def __init__(self, tag: str, marks: str = "", parent: Node | None = None):
+        self.tag, self.marks, self.parent, self.inside, self.holds = tag, marks, parent, [], False
+        self.surrounds = bool(marks) and tag not in ("html", "body", "main") and not AROUND.isdisjoint(re.split(r"[^a-z0-9]+", marks))
+        self.foreign = tag in FOREIGN or (parent is not None and parent.foreign)
 
 
 class Tree(HTMLParser):
-    """Builds the tree of a page; elements that are never closed end with what holds them."""
+    """Builds the tree of a page; elements that are never closed end with what holds them.
+
+    ``nodes`` lists all elements in page order, so work that goes down the tree runs over it forwards and work that goes up runs
+    backwards. Nothing recurses: elements may be nested to any depth.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = Node("html")
-        self.open = [self.root]
+        self.open, self.nodes, self.depth = [self.root], [self.root], Counter()
         self.feed(CUT_OFF.sub("", html))
         self.close()
+        for node in reversed(self.nodes):
+            if node.parent and (node.holds or (node.tag in ARTICLE and not node.surrounds)):
+                node.parent.holds = True
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         closed, limit = CLOSES.get(tag, ((), ()))
-        for k in range(len(self.open) - 1, 0, -1) if closed else ():
+        for k in range(len(self.open) - 1, 0, -1) if any(self.depth[t] for t in closed) else ():
             t = self.open[k].tag
             if t in limit or t in ("article", "body", "div", "section"):
                 break
             if t in closed:
-                del self.open[k:]
-        node = Node(tag, " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower() if attrs else "")
+                self._close(k)
+        node = Node(tag, " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower() if attrs else "", self.open[-1])
         self.open[-1].inside.append(node)
+        self.nodes.append(node)
         if tag not in VOID:
             self.open.append(node)
+            self.depth[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
+        if self.open[-1].foreign and self.open[-1] is self.nodes[-1]:  # elsewhere the slash means nothing
+            self._close(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag == tag:
-                del self.open[k:]
-                return
+        if self.depth[tag]:
+            self._close(next(k for k in range(len(self.open) - 1, 0, -1) if self.open[k].tag == tag))
 
     def handle_data(self, data: str) -> None:
         self.open[-1].inside.append(data)
 
-
-def hashes(node: Node, found: dict[int, int], in_article: bool = False) -> int:
-    """Put the hash of every element that may be template into ``found`` (by the element's identity) and return the node's own."""
-    in_article = in_article or node.tag in ARTICLE
-    parts = [node.tag, node.marks]
-    for x in node.inside:
-        parts.append(" ".join(x.split()) if isinstance(x, str) else str(hashes(x, found, in_article)))
-    own = xxhash.xxh64_intdigest("\x00".join(parts)) - 2**63
-    if node.tag not in INLINE and node.tag not in ("html", "body", "head", "title") and node.tag not in ARTICLE and not (in_article and node.tag in RUNNING):
-        found[id(node)] = own
-    return own
-
-
-def running(node: Node, found: dict[int, int], inside: bool = False) -> int:
-    """Put the characters of running text in every element into ``found`` (by the element's identity) and return the node's own; links don't count."""
-    if node.tag == "a" or node.tag in OUTSIDE:
-        return 0
-    inside = inside or node.tag in RUNNING
-    found[id(node)] = n = sum(running(x, found, inside) if isinstance(x, Node) else inside * len("".join(x.split())) for x in node.inside)
-    return n
-
-
-def articles(node: Node) -> list[Node]:
-    """The outermost articles of a page that are no reader's comments."""
-    if around(node, False):
-        return []
-    if node.tag in ARTICLE:
-        inner = [a for x in node.inside if isinstance(x, Node) for a in articles(x)] if node.tag == "main" else []
-        return inner or [node]
-    return [a for x in node.inside if isinstance(x, Node) for a in articles(x)]
+    def _close(self, k: int) -> None:
+        self.depth.subtract(node.tag for node in self.open[k:])
+        del self.open[k:]
+
+
+def hashes(tree: Tree) -> dict[int, int]:
+    """The hash of every element that may be template, by the element's identity."""
+    in_article: set[int] = set()
+    for node in tree.nodes:
+        if node.tag in ARTICLE or id(node.parent) in in_article:
+            in_article.add(id(node))
+    own: dict[int, int] = {}
+    for node in reversed(tree.nodes):
+        parts = [" ".join(x.split()) if isinstance(x, str) else str(own[id(x)]) for x in node.inside]
+        own[id(node)] = xxhash.xxh64_intdigest("\x00".join([node.tag, node.marks, *parts])) - 2**63
+    may = lambda n: n.tag not in INLINE and n.tag not in ("html", "body", "head", "title") and n.tag not in ARTICLE and not (id(n) in in_article and n.tag in RUNNING)
+    return {id(n): own[id(n)] for n in tree.nodes if may(n)}
+
+
+def running(tree: Tree) -> dict[int, int]:
+    """The characters of running text in every element, by the element's identity; links don't count."""
+    inside: set[int] = set()
+    skipped: set[int] = set()
+    for node in tree.nodes:
+        if node.tag == "a" or node.tag in OUTSIDE or id(node.parent) in skipped:
+            skipped.add(id(node))
+        elif node.tag in RUNNING or id(node.parent) in inside:
+            inside.add(id(node))
+    found: dict[int, int] = {}
+    for node in reversed(tree.nodes):
+        found[id(node)] = sum(found[id(x)] if isinstance(x, Node) else (id(node) in inside) * len("".join(x.split())) for x in node.inside)
+    return found
+
+
+def articles(tree: Tree) -> list[Node]:
+    """The outermost articles of a page that are no reader's comments; of a ``main`` with articles, these."""
+    live: set[int] = set()  # elements with neither an article nor what surrounds one above them
+    for node in tree.nodes:
+        above = node.parent
+        if (above is None or (id(above) in live and above.tag != "article")) and not around(node, False):
+            live.add(id(node))
+    found, holding = [], set()
+    for node in reversed(tree.nodes):
+        if id(node) in live and node.tag in ARTICLE and id(node) not in holding:
+            found.append(node)
+            holding.add(id(node))
+        if id(node) in holding:
+            holding.add(id(node.parent))
+    return found[::-1]
 
 
 def around(node: Node, in_article: bool) -> bool:
     """Is this element known to surround articles rather than to belong to one?"""
     if node.tag in OUTSIDE or node.tag == "footer" or (node.tag == "header" and not in_article):
         return True
-    return bool(node.marks) and node.tag not in ("html", "body", "main") and not AROUND.isdisjoint(re.split(r"[^a-z0-9]+", node.marks)) and not (node.tag != "article" and holds_article(node))
-
-
-def holds_article(node: Node) -> bool:
-    return any(isinstance(x, Node) and ((x.tag in ARTICLE and not (x.marks and around(x, False))) or holds_article(x)) for x in node.inside)
+    return node.surrounds and (node.tag == "article" or not node.holds)
 
 
 def text_of(html: str | None, template: frozenset[int] | set[int] = frozenset()) -> str:
     """The main text of a page of whose site the elements with hashes in ``template`` are known."""
-    return _text(Tree(html or "").root, template)
+    return _text(Tree(html or ""), template)
 
 
-def _text(root: Node, template: frozenset[int] | set[int] = frozenset()) -> str:
-    ids: dict[int, int] = {}
-    sizes: dict[int, int] = {}
-    if template:
-        hashes(root, ids)
-        running(root, sizes)
+def _text(tree: Tree, template: frozenset[int] | set[int] = frozenset()) -> str:
+    ids, sizes = (hashes(tree), running(tree)) if template else ({}, {})
     blocks: list[list[str]] = [[]]
-
-    def walk(node: Node, in_article: bool, own: bool = False) -> None:
-        if around(node, in_article):
-            return
-        if not own and ids.get(id(node)) in template:
-            own = 2 * sizes.get(id(node), 0) > sizes[id(root)]
-            if not own:
-                return
-        block = node.tag not in INLINE
-        if block:
-            blocks.append([])
-        elif node.tag in ("br", "td", "th"):
-            blocks[-1].append(" ")
-        for x in node.inside:
-            if isinstance(x, str):
-                blocks[-1].append(x)
-            else:
-                walk(x, in_article, own)
-        if block:
+    found = articles(tree)
+    in_article = bool(found)
+    # What is still to be read, the next on top; None ends a block. The flag is set in an element that holds most of the page's text.
+    left: list[tuple[Node | str | None, bool]] = [(node, False) for node in reversed(found or [tree.root])]
+    while left:
+        x, own = left.pop()
+        if x is None:
             blocks.append([])
-
-    found = articles(root)
-    for node in found or [root]:
-        walk(node, bool(found))
+        elif isinstance(x, str):
+            blocks[-1].append(x)
+        elif not around(x, in_article):
+            if not own and ids.get(id(x)) in template:
+                own = 2 * sizes[id(x)] > sizes[id(tree.root)]
+                if not own:
+                    continue
+            if x.tag not in INLINE:
+                blocks.append([])
+                left.append((None, own))
+            elif x.tag in ("br", "td", "th"):
+                blocks[-1].append(" ")
+            left += [(y, own) for y in reversed(x.inside)]
     return "\n\n".join(t for b in blocks if (t := " ".join("".join(b).split())))
 
 
@@ -190,11 +217,9 @@ def templates(pages: DataFrame, share: float = LEAST_SHARE, least: int = LEAST_P
         for b in batches:
             texts, held = [], []
             for html in b["html"].to_pylist():
-                found: dict[int, int] = {}
-                root = Tree(html or "").root
-                hashes(root, found)
-                texts.append(xxhash.xxh64_intdigest(_text(root)) - 2**63)
-                held.append([None, *set(found.values())])
+                tree = Tree(html or "")
+                texts.append(xxhash.xxh64_intdigest(_text(tree)) - 2**63)
+                held.append([None, *set(hashes(tree).values())])
             yield pa.record_batch([b["host"], pa.array(texts, pa.int64()), pa.array(held, pa.list_(pa.int64()))], ["host", "text", "hashes"])
 
     each = pages.select(host(F.col("url")).alias("host"), "html").mapInArrow(elements, "host string, text long, hashes array<long>")
@@ -207,10 +232,15 @@ def templates(pages: DataFrame, share: float = LEAST_SHARE, least: int = LEAST_P
 
 def extracted(pages: DataFrame) -> DataFrame:
     """Per page (page_id, url, html): page_id, url and its main ``text``."""
-    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
-    known = templates(pages).select(F.col("host").alias("site"), "template", salts.alias("part"))
-    sited = pages.select("page_id", "url", "html", host(F.col("url")).alias("host"), F.pmod(F.xxhash64("url", "page_id"), F.lit(SALTS)).alias("salt"))
-    rows = sited.join(known, (sited["host"] == known["site"]) & (sited["salt"] == known["part"]), "left").select("page_id", "url", "html", "template")
+    sited = pages.select("page_id", "url", "html", host(F.col("url")).alias("host"))
+    # The pages of a large host are dealt to parts, as many as its size asks for; there are PARTS large hosts at most.
+    counts = stored(sited.groupBy("host").agg(F.count("*").alias("n")), "host-pages")
+    most = max(1, (counts.agg(F.sum("n")).first()[0] or 0) // PARTS)
+    large = F.broadcast(counts.where(F.col("n") > most).select("host", F.ceil(F.col("n") / most).cast("int").alias("parts")))
+    parts = F.coalesce("parts", F.lit(1))
+    known = templates(pages).join(large, "host", "left").select(F.col("host").alias("site"), "template", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    sited = sited.join(large, "host", "left").withColumn("salt", F.pmod(F.xxhash64("url", "page_id"), parts).cast("int"))
+    rows = sited.join(known, (sited["host"] == known["site"]) & (F.col("salt") == F.col("part")), "left").select("page_id", "url", "html", "template")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:

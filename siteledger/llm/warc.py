@@ -32,6 +32,8 @@ from siteledger.llm.storage import file_system, new_folder, stored
 LEAST_SHARED = 0
 #: Bytes of a stream, before compression, from which on the next record begins a new file.
 FILE_BYTES = 1 << 28
+#: Tasks that files or records are dealt to, at most, and records that a task reads.
+MOST_TASKS, TOGETHER = 10_000, 4_096
 #: Pages bear no time of their own.
 DATE = "2000-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -160,7 +162,9 @@ def normalise(held: DataFrame, again: DataFrame, folder: str) -> DataFrame:
                         out.write(member)
                 yield _batch(rows, INDEX)
 
-    return stored(files.repartition("path").mapInArrow(rewrite, INDEX), "archive-index")
+    # A row stands for a whole file, so each gets a task; without a number, adaptive execution would merge the few rows into one.
+    files = stored(files, "archive-files")
+    return stored(files.repartition(max(1, min(files.count(), MOST_TASKS))).mapInArrow(rewrite, INDEX), "archive-index")
 
 
 def read(index: DataFrame) -> DataFrame:
@@ -185,7 +189,9 @@ def read(index: DataFrame) -> DataFrame:
                 rows.append((number(head["WARC-Record-ID"]), None if is_revisit else payload, size, full, head["WARC-Type"], number(head["WARC-Refers-To"]) if is_revisit else None))
             yield _batch(rows, RECORDS)
 
-    return index.select("path", "offset", "size").mapInArrow(load, RECORDS)
+    tasks = max(1, min(index.count() // TOGETHER, MOST_TASKS))
+    places = index.select("path", "offset", "size").repartitionByRange(tasks, "path", "offset").sortWithinPartitions("path", "offset")
+    return places.mapInArrow(load, RECORDS)
 
 
 RECORDS = "page_id long, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"

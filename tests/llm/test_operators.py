@@ -258,6 +258,17 @@ def test_pages(spark):
     assert warc.read(warc.archive(df.limit(0))).count() == 0
 
 
+def test_elements_nested_to_any_depth(spark):
+    # Made-up pages: thousands of elements that are never closed, and drawings closed by a slash before the text.
+    deep = "<div><b>" * 5000
+    pages = [(i, f"https://d.example/{i}", f"<div class='x'>Same on all</div>{deep}<p>deep {i}</p><p>Own {i}</p>") for i in range(6)]
+    pages += [(6, None, "<svg/><p>hi</p>"), (7, None, "<p>a<svg><path/><g/>no</svg>b<math/>c<br/>d<div/>e")]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_text.extracted(df).collect()}
+    assert all(got[i] == f"deep {i}\n\nOwn {i}" for i in range(6)) and got[6] == "hi" and got[7] == "abc d\n\ne"
+    assert main_text.extracted(df.limit(0)).count() == 0
+
+
 def test_copied_pages_keep_their_text(spark):
     # Made-up pages: one under many addresses, one that differs only in a date, and others of the same host.
     same = "<div class='x'>Same on all</div>"
