@@ -19,8 +19,9 @@ row gets a row; markup that is cut off in the middle of a tag loses that tag.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -43,6 +44,10 @@ ARTICLE = frozenset(("article", "main"))
 FOREIGN = frozenset(("svg", "math"))
 RUNNING = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd table thead tbody tfoot tr td th figure figcaption".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup td th time tt u var wbr".split())
+NEVER_TEMPLATE = INLINE | ARTICLE | {"html", "body", "head", "title"}
+NEVER_TEMPLATE_INSIDE = NEVER_TEMPLATE | RUNNING
+#: Elements whose classes say nothing.
+UNMARKED = frozenset(("html", "body", "main"))
 #: Words in a class, id or role that mark what surrounds an article.
 AROUND = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr masthead menu modal nav navbar "
@@ -58,18 +63,25 @@ CLOSES = {
 CUT_OFF = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 
 
+@lru_cache(maxsize=10_000)
+def surrounding(marks: str) -> bool:
+    return not AROUND.isdisjoint(re.split(r"[^a-z0-9]+", marks))
+
+
 class Node:
     """An element: its name, the words of its class, id and role, and the elements and texts inside.
 
-    ``surrounds``: its words mark what surrounds an article. ``holds``: an article stands in it. ``foreign``: it belongs to a drawing or formula.
+    ``surrounds``: its words mark what surrounds an article. ``holds``: an article stands in it.
+    ``foreign``: it belongs to a drawing or formula. ``in_article``: it is an article or stands in one.
     """
 
-    __slots__ = ("tag", "marks", "inside", "parent", "surrounds", "holds", "foreign")
+    __slots__ = ("tag", "marks", "inside", "parent", "surrounds", "holds", "foreign", "in_article")
 
     def __init__(self, tag: str, marks: str = "", parent: Node | None = None):
         self.tag, self.marks, self.parent, self.inside, self.holds = tag, marks, parent, [], False
-        self.surrounds = bool(marks) and tag not in ("html", "body", "main") and not AROUND.isdisjoint(re.split(r"[^a-z0-9]+", marks))
+        self.surrounds = marks != "" and tag not in UNMARKED and surrounding(marks)
         self.foreign = tag in FOREIGN or (parent is not None and parent.foreign)
+        self.in_article = tag in ARTICLE or (parent is not None and parent.in_article)
 
 
 class Tree(HTMLParser):
@@ -82,7 +94,7 @@ class Tree(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = Node("html")
-        self.open, self.nodes, self.depth = [self.root], [self.root], Counter()
+        self.open, self.nodes, self.depth = [self.root], [self.root], defaultdict(int)
         self.feed(CUT_OFF.sub("", html))
         self.close()
         for node in reversed(self.nodes):
@@ -91,7 +103,7 @@ class Tree(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         closed, limit = CLOSES.get(tag, ((), ()))
-        for k in range(len(self.open) - 1, 0, -1) if any(self.depth[t] for t in closed) else ():
+        for k in range(len(self.open) - 1, 0, -1) if closed and any(self.depth[t] for t in closed) else ():
             t = self.open[k].tag
             if t in limit or t in ("article", "body", "div", "section"):
                 break
@@ -116,23 +128,23 @@ class Tree(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.open[-1].inside.append(data)
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Lines aren't counted: nothing here asks for them."""
+        return j
+
     def _close(self, k: int) -> None:
-        self.depth.subtract(node.tag for node in self.open[k:])
+        for node in self.open[k:]:
+            self.depth[node.tag] -= 1
         del self.open[k:]
 
 
 def hashes(tree: Tree) -> dict[int, int]:
     """The hash of every element that may be template, by the element's identity."""
-    in_article: set[int] = set()
-    for node in tree.nodes:
-        if node.tag in ARTICLE or id(node.parent) in in_article:
-            in_article.add(id(node))
     own: dict[int, int] = {}
     for node in reversed(tree.nodes):
         parts = [" ".join(x.split()) if isinstance(x, str) else str(own[id(x)]) for x in node.inside]
         own[id(node)] = xxhash.xxh64_intdigest("\x00".join([node.tag, node.marks, *parts])) - 2**63
-    may = lambda n: n.tag not in INLINE and n.tag not in ("html", "body", "head", "title") and n.tag not in ARTICLE and not (id(n) in in_article and n.tag in RUNNING)
-    return {id(n): own[id(n)] for n in tree.nodes if may(n)}
+    return {id(n): own[id(n)] for n in tree.nodes if n.tag not in (NEVER_TEMPLATE_INSIDE if n.in_article else NEVER_TEMPLATE)}
 
 
 def running(tree: Tree) -> dict[int, int]:
@@ -180,7 +192,8 @@ def text_of(html: str | None, template: frozenset[int] | set[int] = frozenset())
 
 
 def _text(tree: Tree, template: frozenset[int] | set[int] = frozenset()) -> str:
-    ids, sizes = (hashes(tree), running(tree)) if template else ({}, {})
+    ids = hashes(tree) if template else {}
+    sizes: dict[int, int] = {}
     blocks: list[list[str]] = [[]]
     found = articles(tree)
     in_article = bool(found)
@@ -194,6 +207,7 @@ def _text(tree: Tree, template: frozenset[int] | set[int] = frozenset()) -> str:
             blocks[-1].append(x)
         elif not around(x, in_article):
             if not own and ids.get(id(x)) in template:
+                sizes = sizes or running(tree)
                 own = 2 * sizes[id(x)] > sizes[id(tree.root)]
                 if not own:
                     continue

@@ -174,17 +174,25 @@ def test_language_model_base_is_exact(docs, empty):
 
 
 def test_language_model_keeps_every_pair(spark, monkeypatch):
-    # Made-up words: more pairs than two blocks take, each seen once, and the filter read block by block.
-    lines = [(i, " ".join(f"w{j}" for j in RANDOM.integers(0, 5000, 2000))) for i in range(150)]
-    docs = spark.createDataFrame([*lines, (150, lines[0][1])], "doc_id long, text string")
-    model, exact = language_model.train(docs)
-    whole = {r.doc_id: r.score for r in language_model.scores(docs, model, exact).collect()}
-    monkeypatch.setattr(language_model, "PART", 1)
-    parts = {r.doc_id: r.score for r in language_model.scores(docs, model, exact).collect()}
-    assert model.n_blocks > 2 and len(whole) == 151 and whole[0] == whole[150]
-    assert all(math.isclose(whole[i], parts[i], rel_tol=1e-9) for i in whole)
-    pairs = language_model._counted(docs, of_pairs=True).toPandas()["hash"].to_numpy().view(np.uint64)
-    assert language_model.probe(language_model.bloom.read(model.pairs, 0, model.n_blocks), pairs).min() >= 1
+    # Made-up words: pairs seen once, twice and often; with no room for broadcasts, the buckets answer for all of them.
+    lines = [(i, " ".join(f"w{j}" for j in RANDOM.integers(0, 300 if i % 3 else 20_000, 1500))) for i in range(60)]
+    docs = spark.createDataFrame([*lines, (60, lines[0][1]), (61, None), (62, "unseen words w1 w2")], "doc_id long, text string")
+    monkeypatch.setattr(language_model, "BUCKET", 20_000)
+    got = {}
+    for shared in (512, 6, 0):
+        monkeypatch.setattr(language_model, "SHARED", shared)
+        model, exact = language_model.train(docs.where("doc_id < 60"))
+        assert model.buckets > 3 and (model.rest is None) == (shared == 512)
+        got[shared] = {r.doc_id: r.score for r in language_model.scores(docs, model, exact).collect()}
+    words_of = {i: [None, *(t or "").split(), None] for i, t in docs.collect()}
+    one = Counter(w for i in range(60) for w in words_of[i][1:])
+    two = Counter(p for i in range(60) for p in zip(words_of[i], words_of[i][1:]))
+    rough = lambda c: float(language_model.counts_of(language_model.levels_of(np.array([c])))[0]) if c else 0.0
+    n, v, prior = sum(one.values()), len(one), language_model.PRIOR
+    for i, own in words_of.items():
+        p = lambda a, b: (rough(two[a, b]) + prior * (rough(one[b]) + 1) / (n + v + 1)) / (max(rough(one[a]), rough(two[a, b])) + prior)
+        want = sum(math.log10(p(a, b)) for a, b in zip(own, own[1:]))
+        assert all(math.isclose(got[s][i], want, rel_tol=0.02) for s in got), i
 
 
 def test_toxicity_learns_misspelt_insults(spark):
@@ -265,7 +273,7 @@ def test_elements_nested_to_any_depth(spark):
     pages += [(6, None, "<svg/><p>hi</p>"), (7, None, "<p>a<svg><path/><g/>no</svg>b<math/>c<br/>d<div/>e")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
     got = {r.page_id: r.text for r in main_text.extracted(df).collect()}
-    assert all(got[i] == f"deep {i}\n\nOwn {i}" for i in range(6)) and got[6] == "hi" and got[7] == "abc d\n\ne"
+    assert all(got[i] == f"deep {i}\n\nOwn {i}" for i in range(6)) and got[6] == "hi" and got[7] == "ab\n\nc d\n\ne"
     assert main_text.extracted(df.limit(0)).count() == 0
 
 
