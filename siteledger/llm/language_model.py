@@ -41,7 +41,7 @@ from siteledger.llm.storage import stored
 #: Counts of one level differ by less than this factor.
 FACTOR = 1.5
 #: How many occurrences of the first word the second one's own probability weighs as much as.
-PRIOR = 30.0
+PRIOR = 300.0
 #: Blocks of 128 KB of the pairs' filters that are broadcast, at most.
 SHARED = 512
 #: The lowest level of each tier but the first.
