@@ -8,11 +8,11 @@ grow with what they hold.
     P(w | v) = (count(v w) + PRIOR * P(w)) / (count(v) + PRIOR),   P(w) = (count(w) + 1) / (N + V + 1)
 
 Pairs are dealt to buckets by their hash. A bucket's pairs are counted in one
-place, and those of each tier of levels get a filter of their own there. The
-tiers of the most frequent pairs, as many as a bounded broadcast takes, go to all
-workers. A text's pairs that aren't found in them are few; they go to the
-buckets, where the filters of the other tiers answer for them. So every text is
-read once, however large the filters are.
+place, and those of each tier of levels get a filter of their own there. As
+many filters as a bounded broadcast takes, those of frequent pairs first, go to
+all workers. A text's pairs that aren't found in them go to the buckets, where
+the other filters answer for them. So every text is read once, however large
+the filters are.
 
 Words are runs without white space, A-Z read as a-z; every text ends with an
 end token. In the filters words are known by 32 bits of their hash. The base
@@ -58,11 +58,12 @@ RESULTS = ["n_tokens", "n_known", "base_score", "score"]
 
 @dataclass(frozen=True)
 class Shared:
-    """Filters of the pairs' frequent tiers: ``bits`` by block, and of each tier and bucket the first block and how many there are."""
+    """Filters of pairs: ``bits`` by block, of each tier and bucket the first block and how many there are, and the buckets that lack some."""
 
     bits: np.ndarray
     first: np.ndarray
     blocks: np.ndarray
+    partial: np.ndarray
 
     def levels(self, pairs: np.ndarray) -> np.ndarray:
         """The level of each pair; 0 where no filter here holds it."""
@@ -82,7 +83,7 @@ class Model:
     v: int
     words: Broadcast
     shared: Broadcast
-    rest: DataFrame | None
+    rest: DataFrame
     buckets: int
 
 
@@ -194,22 +195,28 @@ def pair_filters(docs: DataFrame, buckets: int) -> DataFrame:
     return each.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(merge, "bucket long, tier long, blocks long, bits binary")
 
 
-def _shared(filters: DataFrame, buckets: int) -> tuple[Shared, int]:
-    """The filters of the most frequent tiers that fit into SHARED blocks together, and the lowest of these tiers."""
+def _shared(filters: DataFrame, buckets: int) -> tuple[Shared, DataFrame]:
+    """As many filters as SHARED blocks take, those of frequent tiers first and in a tier by bucket; and the filters left."""
     sizes = dict(filters.groupBy("tier").agg(F.sum("blocks")).collect())
-    least, room = len(TIERS) + 1, SHARED
-    while least and sizes.get(least - 1, 0) <= room:
-        least -= 1
-        room -= sizes.get(least, 0)
-    n = sum(sizes.get(t, 0) for t in range(least, len(TIERS) + 1))
-    bits = np.zeros((n, bloom.BLOCK_BYTES), np.uint8)
-    first, blocks, at = np.zeros((len(TIERS) + 1 - least, buckets), np.int64), np.zeros((len(TIERS) + 1 - least, buckets), np.int64), 0
-    for r in filters.where(F.col("tier") >= least).toLocalIterator():
+    room, tier = SHARED, len(TIERS)
+    while tier >= 0 and sizes.get(tier, 0) <= room:
+        room -= sizes.get(tier, 0)
+        tier -= 1
+    # Of the first tier that doesn't fit as a whole, the filters of some buckets still do.
+    blocks = np.zeros(buckets, np.int64)
+    for r in filters.where(F.col("tier") == tier).select("bucket", "blocks").toLocalIterator():
+        blocks[r["bucket"]] = r["blocks"]
+    end = int(np.searchsorted(np.cumsum(blocks), room, "right")) if tier >= 0 else 0
+    is_shared = (F.col("tier") > tier) | ((F.col("tier") == tier) & (F.col("bucket") < end))
+    n = SHARED - room + int(blocks[:end].sum())
+    bits, at = np.zeros((n, bloom.BLOCK_BYTES), np.uint8), 0
+    first, held = np.zeros((len(TIERS) + 1, buckets), np.int64), np.zeros((len(TIERS) + 1, buckets), np.int64)
+    for r in filters.where(is_shared).toLocalIterator():
         place = len(TIERS) - r["tier"], r["bucket"]  # frequent tiers are asked first
-        first[place], blocks[place] = at, r["blocks"]
+        first[place], held[place] = at, r["blocks"]
         bits[at : at + r["blocks"]] = np.frombuffer(r["bits"], np.uint8).reshape(-1, bloom.BLOCK_BYTES)
         at += r["blocks"]
-    return Shared(bits, first, blocks), least
+    return Shared(bits, first, held, np.arange(buckets) >= (end if tier <= 0 else 0) if tier >= 0 else np.zeros(buckets, bool)), filters.where(~is_shared)
 
 
 def train(docs: DataFrame) -> tuple[Model, DataFrame]:
@@ -221,8 +228,8 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     by_word = sc.broadcast(bloom.build(of_words, bloom.blocks_for(of_words)))
     buckets = 1 + n // BUCKET
     filters = stored(pair_filters(docs, buckets), "pair-filters")
-    shared, least = _shared(filters, buckets)
-    return Model(n, v, by_word, sc.broadcast(shared), filters.where(F.col("tier") < least) if least else None, buckets), exact
+    shared, rest = _shared(filters, buckets)
+    return Model(n, v, by_word, sc.broadcast(shared), rest, buckets), exact
 
 
 def scores(docs: DataFrame, model: Model, exact: DataFrame) -> DataFrame:
@@ -230,8 +237,8 @@ def scores(docs: DataFrame, model: Model, exact: DataFrame) -> DataFrame:
 
     ``exact`` has the training tokens' counts. Both scores are log10 probabilities of the whole text.
     """
-    n, v, by_word, shared, seek = model.n, model.v, model.words, model.shared, model.rest is not None
-    total = n + v + 1
+    n, v, by_word, shared, seek = model.n, model.v, model.words, model.shared, bool(model.shared.value.partial.any())
+    total, model_buckets = n + v + 1, model.buckets
     frequent, least = most_frequent(exact, "hash", FREQUENT)
     own = [c for c in docs.columns if c != "text" and c not in RESULTS]
 
@@ -255,7 +262,7 @@ def scores(docs: DataFrame, model: Model, exact: DataFrame) -> DataFrame:
                 seen = counts_of(shared.value.levels(asked))[nth]
                 weight = PRIOR * (one + 1) / total
                 score = np.log10((seen + weight) / (np.maximum(before, seen) + PRIOR))
-                unseen = np.flatnonzero(seen == 0) if seek else rare[:0]
+                unseen = np.flatnonzero((seen == 0) & shared.value.partial[bucket_of(asked, model_buckets)][nth])
                 yield pa.record_batch(
                     [*b.slice(p.row, p.n).select(own).columns, pa.array(np.diff(first)), pa.array(words.totals(held[at], first)), pa.array(np.bincount(text, base, p.n)),
                      pa.array(np.bincount(text, score, p.n)), _parts(t, rare, first), _parts(both, unseen, first)],

@@ -179,10 +179,10 @@ def test_language_model_keeps_every_pair(spark, monkeypatch):
     docs = spark.createDataFrame([*lines, (60, lines[0][1]), (61, None), (62, "unseen words w1 w2")], "doc_id long, text string")
     monkeypatch.setattr(language_model, "BUCKET", 20_000)
     got = {}
-    for shared in (512, 6, 0):
+    for shared in (512, 13, 3, 0):
         monkeypatch.setattr(language_model, "SHARED", shared)
         model, exact = language_model.train(docs.where("doc_id < 60"))
-        assert model.buckets > 3 and (model.rest is None) == (shared == 512)
+        assert model.buckets > 3 and model.rest.isEmpty() == (shared == 512)
         got[shared] = {r.doc_id: r.score for r in language_model.scores(docs, model, exact).collect()}
     words_of = {i: [None, *(t or "").split(), None] for i, t in docs.collect()}
     one = Counter(w for i in range(60) for w in words_of[i][1:])
