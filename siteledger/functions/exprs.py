@@ -152,9 +152,7 @@ def number_text(text: str | Column) -> Column:
 def number_value(number: str | Column) -> Column:
     """A number's text from :func:`number_text` as decimal(18,4): rounded to 4
     places, 0 when empty, infinite or too large."""
-    m = col(number)
-    rounded = F.round(F.when(m != "", m.try_cast("decimal(38,10)")), 4)  # rounding may carry a value past the type
-    return F.coalesce(rounded.try_cast(MONEY), F.lit(0).cast(MONEY))
+    return F.coalesce(col(number).try_cast(MONEY), F.lit(0).cast(MONEY))  # the cast rounds, once
 
 
 def number_prefix(text: str | Column) -> Column:

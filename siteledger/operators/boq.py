@@ -29,7 +29,7 @@ from siteledger.functions.exprs import (
     mul_money,
     n0_money,
 )
-from siteledger.operators.mirror import project_task_mirror
+from siteledger.operators.mirror import project_task_mirror, with_mirrors
 from siteledger.sources.tables import Tables, apply_changes, cut_lineage
 
 BLOCK = 4096
@@ -304,7 +304,7 @@ def sync_tasks_from_boq(lines: DataFrame, tasks: DataFrame, projects: DataFrame)
     deleted, status untouched, a blank description keeps the old one,
     Sections are group milestones), ``lines`` (BOQ lines with their task
     link stored) and ``projects`` (``boq_total`` refreshed to the rolled-up
-    total). When two lines link one task, the later one wins.
+    total, and the stored task mirror rebuilt). When two lines link one task, the later one wins.
     """
     plan, rejects = sync_plan(lines, tasks)
     # What a sync doesn't write, a stored task keeps.
@@ -341,7 +341,7 @@ def sync_tasks_from_boq(lines: DataFrame, tasks: DataFrame, projects: DataFrame)
         "rejects": rejects,
         "tasks": new_tasks,
         "lines": new_lines,
-        "projects": new_projects,
+        "projects": with_mirrors(new_projects, mirror, synced),
         "mirror": mirror,
     }
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteledger.functions.exprs import MONEY, TASK_STATUSES, decimal_or_zero
+from siteledger.functions.exprs import MONEY, TASK_STATUSES, decimal_or_zero, n0_money
 from siteledger.sources.tables import Tables
 
 # Task fields an inline edit may change.
@@ -77,7 +77,7 @@ def apply_task_edits(edits: DataFrame, tasks: DataFrame) -> dict[str, DataFrame]
     def same_text(a: str, b: str) -> Column:
         return F.coalesce(F.col(a), F.lit("")) == F.coalesce(F.col(b), F.lit(""))
 
-    same_amount = F.col("boq_amount").eqNullSafe(F.col("o_amount"))
+    same_amount = n0_money("boq_amount") == n0_money("o_amount")  # no amount is an amount of 0
     changed = ~(same_text("status", "o_status") & same_text("subject", "o_subject") & same_amount)
     result = j.select("task", "status", "subject", "boq_amount", changed.alias("changed"))
     changed_tasks = (
@@ -118,5 +118,5 @@ r AS (
   FROM p JOIN task t ON t.name = p.task)
 SELECT task, status, subject, boq_amount,
   NOT (COALESCE(status, '') = COALESCE(os, '') AND COALESCE(subject, '') = COALESCE(oj, '')
-       AND boq_amount IS NOT DISTINCT FROM oa) AS changed
+       AND COALESCE(boq_amount, 0) = COALESCE(oa, 0)) AS changed
 FROM r"""

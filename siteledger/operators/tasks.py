@@ -1,6 +1,7 @@
 """Task trees: subtree closure, card roll-ups, budget against actual, integrity.
 
-The subtree relation is built by walking ``parent_task`` links one level
+Sums over subtrees hold one row per task (:func:`subtree_sums`). The subtree
+relation itself, for jobs that list what is below a task, is built by walking ``parent_task`` links one level
 per equi-join, never by a range join on nested-set bounds (which plans as
 a nested loop). Each level's frontier is checkpointed into the shared
 checkpoint folder, so lineage stays short however deep the tree is, and
@@ -86,6 +87,45 @@ def walk_ancestors(tasks: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs, cyc
 
 
+def subtree_sums(tasks: DataFrame, values: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sums of ``values`` (task, numbers) over every task and all tasks below it, and the tasks on a cycle, which take no part.
+
+    One row per task at any time: it knows the sum over the tasks fewer than
+    2**k levels below it and its ancestor 2**k levels up. A step hands each sum
+    to that ancestor and doubles k, so the number of steps grows with the
+    logarithm of the tree's depth. Where rows still have an ancestor when
+    nothing changes any more, they follow a cycle.
+    """
+    sums = [c for c in values.columns if c != "task"]
+    links = parent_edges(tasks).select(F.col("child").alias("task"), F.col("parent").alias("up"))
+    names = tasks.select(F.col("name").alias("task")).distinct()
+
+    def summed(names: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return _doubled(cut_lineage(names.join(links, "task", "left").join(values, "task", "left").na.fill(0, sums)), sums)
+
+    found, cyclic = summed(names, links)
+    if not cyclic.isEmpty():
+        found, _ = summed(names.join(cyclic, "task", "left_anti"), links.join(cyclic.select(F.col("task").alias("up")), "up", "left_anti"))
+    return found.select("task", *sums), cyclic
+
+
+def _doubled(state: DataFrame, sums: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The steps of :func:`subtree_sums`; sums are only right where no task is cyclic."""
+    before = None
+    while True:
+        linked = state.filter(F.col("up").isNotNull())
+        live = tuple(linked.agg(F.count(F.lit(1)), F.countDistinct("up")).first())
+        # Depths have no gaps, so an unchanged number of rows with an ancestor means that all of these end in a cycle;
+        # an unchanged number of ancestors means that all of them are on it.
+        if not live[0] or live == before:
+            return state, linked.select(F.col("up").alias("task")).distinct()
+        before = live
+        given = linked.groupBy(F.col("up").alias("task")).agg(*(F.sum(c).alias(f"__{c}") for c in sums), F.count(F.lit(1)).alias("__n"))
+        next_up = state.select(F.col("task").alias("up"), F.col("up").alias("__up"))
+        total = lambda c: (F.col(c) + F.coalesce(f"__{c}", F.lit(0))).cast(state.schema[c].dataType)
+        state = cut_lineage(state.join(next_up, "up", "left").join(given, "task", "left").select("task", F.col("__up").alias("up"), *(total(c).alias(c) for c in sums)))
+
+
 def task_closure(tasks: DataFrame) -> DataFrame:
     """Subtree relation ``(ancestor, task, depth)``.
 
@@ -133,23 +173,14 @@ def task_job_cards(tasks: DataFrame, cards: DataFrame, closure: DataFrame | None
     )
 
 
-def subtree_card_totals(tasks: DataFrame, cards: DataFrame, closure: DataFrame | None = None) -> DataFrame:
-    """Per task: number and total cost of the cards in its subtree (0 when none).
-
-    Cards are first aggregated per booked task, so the closure join sees at
-    most one row per task rather than one per card.
-    """
-    closure = closure if closure is not None else task_closure(tasks)
-    per_task = cards.groupBy(F.col("task")).agg(
-        F.count(F.lit(1)).alias("__n"), F.sum(card_cost()).alias("__cost")
-    )
-    rolled = (
-        closure.join(per_task, "task")
-        .groupBy(F.col("ancestor").alias("task"))
-        .agg(F.sum("__n").alias("cards"), F.sum("__cost").alias("total_cost"))
-    )
-    all_tasks = tasks.select(F.col("name").alias("task"))
-    out = all_tasks.join(rolled, "task", "left")
+def subtree_card_totals(tasks: DataFrame, cards: DataFrame) -> DataFrame:
+    """Per task: number and total cost of the cards in its subtree (0 when none); only group tasks cover what is below them."""
+    own = cards.groupBy("task").agg(F.count(F.lit(1)).alias("cards"), F.sum(card_cost()).cast(TOTAL).alias("total_cost"))
+    below, cyclic = subtree_sums(tasks, own)
+    # A task that is no group keeps its own cards; one on a cycle has none.
+    alone = tasks.filter(~F.coalesce("is_group", F.lit(False))).select(F.col("name").alias("task")).join(own, "task").join(cyclic, "task", "left_anti")
+    groups = tasks.filter("is_group").select(F.col("name").alias("task")).join(below, "task")
+    out = tasks.select(F.col("name").alias("task")).join(alone.unionByName(groups), "task", "left")
     return out.select(
         "task",
         F.coalesce("cards", F.lit(0)).cast("bigint").alias("cards"),
@@ -227,7 +258,7 @@ def tree_integrity(tasks: DataFrame) -> DataFrame:
         F.when(exists & bounded & ~inside, F.lit("bounds")),
     )
     links = j.select("task", F.explode(F.filter(issues, lambda x: x.isNotNull())).alias("issue"))
-    _, cyclic = walk_ancestors(tasks)
+    _, cyclic = subtree_sums(tasks, tasks.select(F.col("name").alias("task")))
     return links.unionByName(cyclic.select("task", F.lit("cycle").alias("issue")))
 
 

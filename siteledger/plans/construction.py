@@ -177,9 +177,14 @@ def task_status_mix(tasks: DataFrame) -> DataFrame:
     return status_mix(tasks.filter(F.col("status").isin(OPEN_OR_WORKING)))
 
 
+def draft_requests(vouchers: DataFrame) -> DataFrame:
+    """Material requests that aren't submitted yet."""
+    return vouchers.filter((F.col("doctype") == "Material Request") & (F.col("docstatus") == 0))
+
+
 def kpis(tables: Tables, as_of=AS_OF, capped: bool = False) -> DataFrame:
     """Headline counts: open projects, active and overdue tasks, tasks completed
-    this month and this month's job cards.
+    this month, this month's job cards and draft material requests.
 
     Counts are over the full relations; ``capped=True`` counts the capped
     lists instead, as a page showing only those lists would.
@@ -188,13 +193,15 @@ def kpis(tables: Tables, as_of=AS_OF, capped: bool = False) -> DataFrame:
     p = tables.project
     c = tables.job_card
     m = month_start(as_of)
+    drafts = draft_requests(tables.voucher)
     if capped:
+        drafts = drafts.limit(5)
         projects = open_projects(p).agg(F.count(F.lit(1)).alias("projects"))
         active = active_tasks(t).agg(F.count(F.lit(1)).alias("active_tasks"))
         overdue = overdue_tasks(t, as_of).agg(F.count(F.lit(1)).alias("overdue_tasks"))
         cards = month_job_cards(c, as_of).agg(F.count(F.lit(1)).alias("month_cards"))
         done = completed_since(t, m).agg(F.count(F.lit(1)).alias("completed_month"))
-        return one_row(projects, active, overdue, done, cards)
+        return one_row(projects, active, overdue, done, cards, drafts.agg(F.count(F.lit(1)).alias("draft_requests")))
     task_row = t.agg(
         count_if(F.col("status").isin(OPEN_OR_WORKING)).alias("active_tasks"),
         count_if(F.col("status").isin(OPEN_OR_WORKING) & (F.col("exp_end_date") < lit_date(as_of))).alias(
@@ -206,7 +213,7 @@ def kpis(tables: Tables, as_of=AS_OF, capped: bool = False) -> DataFrame:
     )
     projects = p.agg(count_if(F.col("status") == "Open").alias("projects"))
     cards = month_cards(c, as_of).agg(F.count(F.lit(1)).alias("month_cards"))
-    return one_row(projects, task_row, cards)
+    return one_row(projects, task_row, cards, drafts.agg(F.count(F.lit(1)).alias("draft_requests")))
 
 
 def construction(tables: Tables, as_of=AS_OF) -> dict[str, DataFrame]:
@@ -341,5 +348,6 @@ SELECT
   (SELECT COUNT(*) FROM task WHERE status IN ('Open', 'Working')) AS active_tasks,
   (SELECT COUNT(*) FROM task WHERE status IN ('Open', 'Working') AND exp_end_date < DATE '2026-03-20') AS overdue_tasks,
   (SELECT COUNT(*) FROM task WHERE status = 'Completed' AND modified >= TIMESTAMP '2026-03-01 00:00:00') AS completed_month,
-  (SELECT COUNT(*) FROM job_card WHERE CAST(creation AS DATE) >= DATE '2026-03-01') AS month_cards
+  (SELECT COUNT(*) FROM job_card WHERE CAST(creation AS DATE) >= DATE '2026-03-01') AS month_cards,
+  (SELECT COUNT(*) FROM voucher WHERE doctype = 'Material Request' AND docstatus = 0) AS draft_requests
 """

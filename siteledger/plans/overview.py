@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from siteledger.functions.combine import one_row
 from siteledger.functions.exprs import TOTAL, count_if, lit_date, month_start, pct, sum0
 from siteledger.functions.ranking import ranked
-from siteledger.plans.construction import card_total_cost, month_cards, open_projects
+from siteledger.plans.construction import card_total_cost, draft_requests, month_cards, open_projects
 from siteledger.plans.equipment import OPERATIONAL, assets_by_status
 from siteledger.plans.finance import draft_total, open_sales_orders
 from siteledger.plans.labour import attendance_today_by_status, submitted_on
@@ -106,7 +106,6 @@ def overview(
     a register that is not given are left out.
     """
     t = tables
-    cards = month_cards(t.job_card, as_of).select("name", "status", card_total_cost().alias("total_cost"))
     m = lit_date(month_start(as_of))
 
     def month_sum(df: DataFrame) -> DataFrame:
@@ -117,7 +116,7 @@ def overview(
             t.project, t.task, t.employee, t.attendance, t.sales_invoice, t.purchase_invoice, assets, as_of
         ),
         "projects": open_projects(t.project, 5),
-        "fjc": ranked(cards, [F.col("name").asc()], 100),
+        "fjc": month_cards_by_name(t.job_card, as_of),
         "job_card_month_summary": month_job_card_summary(t.job_card, as_of),
         "att_today": attendance_today_by_status(t.attendance, as_of),
         "assets": assets_by_status(assets),
@@ -133,6 +132,24 @@ def overview(
     return out
 
 
+def month_cards_by_name(cards: DataFrame, as_of=AS_OF, k: int | None = 100) -> DataFrame:
+    """This month's job cards in order of their names, with their total cost."""
+    return ranked(month_cards(cards, as_of).select("name", "status", card_total_cost().alias("total_cost")), [F.col("name").asc()], k)
+
+
+def draft_request_count(vouchers: DataFrame) -> DataFrame:
+    """How many material requests aren't submitted yet, as one row."""
+    return draft_requests(vouchers).agg(F.count(F.lit(1)).alias("count"))
+
+
+def run_month_cards_by_name(spark: SparkSession, root: str, as_of=AS_OF, k: int | None = 100) -> DataFrame:
+    return month_cards_by_name(Tables(spark, root).job_card, as_of, k)
+
+
+def run_draft_request_count(spark: SparkSession, root: str) -> DataFrame:
+    return draft_request_count(Tables(spark, root).voucher)
+
+
 def run_month_job_card_summary(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return month_job_card_summary(Tables(spark, root).job_card, as_of)
 
@@ -145,3 +162,11 @@ SELECT COUNT(*) AS total,
   COALESCE(SUM(COALESCE(total_material_cost, 0) + COALESCE(total_service_cost, 0)), 0) AS total_cost
 FROM job_card WHERE CAST(creation AS DATE) >= DATE '2026-03-01'
 """
+
+MONTH_CARDS_BY_NAME_SQL = """
+SELECT ROW_NUMBER() OVER (ORDER BY name) AS position, name, status,
+  COALESCE(total_material_cost, 0) + COALESCE(total_service_cost, 0) AS total_cost
+FROM job_card WHERE CAST(creation AS DATE) >= DATE '2026-03-01' ORDER BY name LIMIT 100
+"""
+
+DRAFT_REQUEST_COUNT_SQL = "SELECT COUNT(*) AS count FROM voucher WHERE doctype = 'Material Request' AND docstatus = 0"

@@ -5,7 +5,7 @@ import decimal
 import pytest
 from pyspark.sql import functions as F
 
-from siteledger.operators import boq
+from siteledger.operators import boq, mirror
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -120,6 +120,9 @@ def test_sync_is_idempotent(spark, data_dir):
     lines1 = first["lines"].checkpoint()
     second_plan, _ = boq.sync_plan(lines1, tasks1)
     assert second_plan.filter(F.col("created")).count() == 0
+    synced = first["plan"].select("project").distinct()
+    stale = mirror.stale_task_mirrors(first["projects"].checkpoint(), tasks1).join(synced, "project")
+    assert stale.count() > 0 and stale.filter("changed").isEmpty()
     assert tasks1.count() == t.task.count() + first["plan"].filter(F.col("created")).select("task").distinct().count()
 
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from siteledger.plans import construction as c
+from siteledger.plans import overview
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -16,6 +17,8 @@ CASES = [
     (c.run_project_progress, c.PROJECT_PROGRESS_SQL),
     (c.run_task_status_mix, c.TASK_STATUS_MIX_SQL),
     (c.run_construction_kpis, c.CONSTRUCTION_KPIS_SQL),
+    (overview.run_month_cards_by_name, overview.MONTH_CARDS_BY_NAME_SQL),
+    (overview.run_draft_request_count, overview.DRAFT_REQUEST_COUNT_SQL),
 ]
 
 

@@ -59,3 +59,11 @@ def test_add_months_clamps():
     assert add_months(dt.date(2024, 8, 31), -6) == dt.date(2024, 2, 29)
     assert add_months(dt.date(2026, 3, 20), -6) == dt.date(2025, 9, 20)
     assert add_months(dt.date(2025, 1, 31), 1) == dt.date(2025, 2, 28)
+
+
+def test_pasted_numbers_are_rounded_once(spark):
+    from siteledger.functions.exprs import number_prefix
+
+    texts = {"0.00004999999999999": "0.0000", "0.00005": "0.0001", "12abc": "12.0000", "1e3": "1000.0000", "99999999999999.99999": "0.0000", "$5": "0.0000", "1e99": "0.0000"}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", number_prefix("t").cast("string").alias("n")).collect()
+    assert {r.t: r.n for r in rows} == texts

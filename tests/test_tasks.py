@@ -61,3 +61,22 @@ def test_closure_matches_nested_set_on_valid_tree(spark):
     }
     assert got == want
     assert tk.tree_integrity(t).count() == 0
+
+
+def test_subtree_sums_on_a_long_chain_and_cycles(spark):
+    # 1,200 levels; a cycle of three with a tail of ten into it; a wide group.
+    up = {f"g{i}": f"g{i - 1}" for i in range(1, 1200)} | {"c0": "c1", "c1": "c2", "c2": "c0", "t0": "c1"}
+    up |= {f"t{i}": f"t{i - 1}" for i in range(1, 10)} | {f"w{i}": "g7" for i in range(50)}
+    names = ["g0", *up]
+    tasks = spark.createDataFrame([(n, up.get(n), n[0] != "w", "P", None, None) for n in names], TASK_SCHEMA)
+    values = spark.createDataFrame([(n, i % 7) for i, n in enumerate(names) if i % 3], "task string, v long")
+    own = {n: i % 7 if i % 3 else 0 for i, n in enumerate(names)}
+    want = {n: v for n, v in own.items() if n[0] != "c"}
+    for n in want.copy():
+        above = up.get(n)
+        while above in want:
+            want[above] += own[n]
+            above = up.get(above)
+    sums, cyclic = tk.subtree_sums(tasks, values)
+    assert {r.task for r in cyclic.collect()} == {"c0", "c1", "c2"}
+    assert {r.task: r.v for r in sums.collect()} == want
