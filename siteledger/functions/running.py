@@ -1,4 +1,4 @@
-"""Running totals and neighbouring rows per key, without one task per key.
+"""Running totals, lowest values and neighbouring rows per key, without one task per key.
 
 A window over a key sorts all rows of that key in one task. Here the rows are
 range-partitioned and sorted on the key and the order within it, so a key with
@@ -40,6 +40,14 @@ def running_sum(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
     return _with_summary(rows.withColumn(name, own), key, summary).withColumn(name, F.col(name) + F.col("__before")).drop("__before")
 
 
+def lowest_before(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Adds ``name``: the least ``value`` that isn't NULL among the key's earlier rows, NULL without any. ``rows`` come from :func:`in_order`."""
+    before = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    summary = rows.groupBy(key, BLOCK).agg(F.min(value).alias("__min")).select(key, BLOCK, F.min("__min").over(before).alias("__before"))
+    own = F.min(value).over(Window.partitionBy(key, BLOCK).orderBy(NTH).rowsBetween(Window.unboundedPreceding, -1))
+    return _with_summary(rows.withColumn(name, own), key, summary).withColumn(name, F.least(name, "__before")).drop("__before")
+
+
 def nearest(rows: DataFrame, key: str, values: dict[str, str], later: bool = False, itself: bool = False) -> DataFrame:
     """Adds a column for each of ``values`` (name: source column): the nearest source that isn't NULL among the key's earlier rows.
 
