@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.functions.exprs import TOTAL, filled, n0_money
-from siteledger.sources.tables import Tables, cut_lineage
+from siteledger.sources.tables import Tables, cut_lineage, shared_dir, write_snapshot
 
 
 def parent_edges(tasks: DataFrame) -> DataFrame:
@@ -126,6 +126,32 @@ def _doubled(state: DataFrame, sums: list[str]) -> tuple[DataFrame, DataFrame]:
         state = cut_lineage(state.join(next_up, "up", "left").join(given, "task", "left").select("task", F.col("__up").alias("up"), *(total(c).alias(c) for c in sums)))
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the shared folder. A checkpoint would hand on what the optimizer knows of it, which doubles with every self-join."""
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(write_snapshot(df, shared_dir(spark), "steps"))
+
+
+def sums_from_root(state: DataFrame) -> DataFrame:
+    """Sums of numbers over every node and all its ancestors: ``state`` has ``node``, ``up`` (NULL for a root) and the numbers.
+
+    A step adds the sums of the ancestor 2**k links up and doubles k, so the number of steps grows with the logarithm of
+    the tree's depth. Nodes below an unknown one, and those that follow a cycle, lead to no root and are left out.
+    """
+    sums = [c for c in state.columns if c not in ("node", "up")]
+    state, before = _written(state), None
+    while True:
+        linked = state.filter(F.col("up").isNotNull())
+        live = linked.count()
+        # Depths have no gaps, so what remains when nothing changes any more follows a cycle.
+        if not live or live == before:
+            return state.filter(F.col("up").isNull()).drop("up")
+        before = live
+        above = state.select(F.col("node").alias("up"), F.col("up").alias("__up"), *(F.col(c).alias(f"__{c}") for c in sums))
+        moved = linked.join(above, "up").select("node", F.col("__up").alias("up"), *((F.col(c) + F.col(f"__{c}")).alias(c) for c in sums))
+        state = _written(state.filter(F.col("up").isNull()).unionByName(moved))
+
+
 def task_closure(tasks: DataFrame) -> DataFrame:
     """Subtree relation ``(ancestor, task, depth)``.
 

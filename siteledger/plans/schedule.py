@@ -1,12 +1,10 @@
 """Project schedule: Gantt rows, spans, calendars and statistics for all projects.
 
 A Gantt view lists a project, then depth-first its task tree with each
-task's job cards. Here every project's rows are built at once: the task
-tree is walked downwards one level per equi-join, each row carries its
-path of sort keys from the project root, and the depth-first position is
-the rank of that path. Ranking uses a range-partitioned global sort, so a
-project holding a large share of all tasks is spread over many tasks
-instead of one window partition.
+task's job cards. Here every project's rows are built at once: the rows under
+each task are counted, siblings are laid one after the other, and each row's position is
+summed up along its ancestors in doubling steps. Siblings are range-partitioned, so a task or
+project that holds a large share of all rows is spread over many partitions.
 """
 
 from __future__ import annotations
@@ -17,9 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siteledger.functions.combine import one_row
-from siteledger.functions.exprs import TOTAL, blank, count_if, filled, lit_date, n0_money
+from siteledger.functions.exprs import TOTAL, count_if, filled, lit_date, n0_money, ns
 from siteledger.functions.ranking import number_all
-from siteledger.sources.tables import Tables, cut_lineage
+from siteledger.functions.running import in_order, running_sum
+from siteledger.operators.tasks import subtree_sums, sums_from_root
+from siteledger.sources.tables import Tables
 
 AS_OF = dt.date(2026, 3, 20)
 EPOCH = dt.date(1970, 1, 1)
@@ -205,87 +205,72 @@ def schedule_rows(projects: DataFrame, tasks: DataFrame, cards: DataFrame, as_of
     ascending sorts place NULL, then creation and name) come before its
     child tasks (by ``lft`` with NULL last, then name). Tasks whose
     parent is not among the project's tasks are dropped with their subtrees.
-    """
-    t = tasks.filter(F.col("project").isNotNull()).select(
-        "name", "project", "parent_task", "lft", "subject", "status", "progress", "exp_start_date", "exp_end_date",
-        "is_group", "boq_amount",
-    )
-    t = t.join(projects.select(F.col("name").alias("project")), "project", "left_semi")
-    roots = t.filter(~filled("parent_task")).select(
-        "*",
-        F.array(_task_key()).alias("path"),
-        F.lit(1).alias("depth"),
-        F.concat(F.lit("P::"), F.col("project")).alias("parent_key"),
-    )
-    links = t.filter(filled("parent_task"))
-    levels = []
-    frontier = cut_lineage(roots)
-    while not frontier.isEmpty():
-        levels.append(frontier)
-        parent = frontier.select(
-            F.col("name").alias("parent_task"),
-            F.col("project").alias("__pp"),
-            F.col("path").alias("__path"),
-            F.col("depth").alias("__depth"),
-        )
-        nxt = links.join(parent, "parent_task").filter(F.col("project") == F.col("__pp")).select(
-            *t.columns,
-            F.concat("__path", F.array(_task_key())).alias("path"),
-            (F.col("__depth") + 1).alias("depth"),
-            F.concat(F.lit("T::"), F.col("parent_task")).alias("parent_key"),
-        )
-        frontier = cut_lineage(nxt)
-    spark = tasks.sparkSession
-    placed = spark.createDataFrame([], roots.schema)
-    for lvl in levels:
-        placed = placed.unionByName(lvl)
 
-    t0 = lit_date(as_of)
-    late = (F.col("exp_end_date") < t0) & ~F.coalesce(F.col("status").isin(CLOSED), F.lit(False))
-    task_rows = placed.select(
+    A row comes after its parent and after all rows under its earlier siblings.
+    So its position is the sum of such distances from the project down to it, and trees of any
+    depth take few steps.
+    """
+    t = project_tasks(projects, tasks)
+    owner = t.select(F.col("name").alias("parent_task"), F.col("project").alias("__pp"))
+    t = t.join(owner, "parent_task", "left").filter(~filled("parent_task") | (F.col("__pp") == F.col("project"))).withColumn("parent_task", ns("parent_task"))
+    c = cards.drop("project").join(t.select(F.col("name").alias("task"), "project"), "task")
+    own = c.groupBy("task").agg(F.count(F.lit(1)).alias("size"))
+    own = t.select(F.col("name").alias("task")).join(own, "task", "left").select("task", (F.coalesce("size", F.lit(0)) + 1).alias("size"))
+    sizes, _ = subtree_sums(t, own)  # rows under each task, its own included
+
+    late = (F.col("exp_end_date") < lit_date(as_of)) & ~F.coalesce(F.col("status").isin(CLOSED), F.lit(False))
+    task_rows = t.join(sizes.withColumnRenamed("task", "name"), "name").select(
         "project",
-        F.col("path"),
         F.concat(F.lit("T::"), F.col("name")).alias("row_key"),
-        "parent_key",
+        F.coalesce(F.concat(F.lit("T::"), F.col("parent_task")), F.concat(F.lit("P::"), F.col("project"))).alias("parent_key"),
         F.when(F.col("is_group"), F.lit("parent")).otherwise(F.lit("child")).alias("kind"),
-        F.col("depth").cast("int").alias("depth"),
         F.col("subject").alias("label"),
         F.when(late, F.lit("Overdue")).otherwise(F.col("status")).alias("status"),
         F.coalesce(F.col("progress").cast("double"), F.lit(0.0)).alias("progress"),
         F.col("exp_start_date").alias("start_date"),
         F.col("exp_end_date").alias("end_date"),
         F.col("boq_amount").cast(TOTAL).alias("cost"),
+        _task_key().cast(_KEY).alias("among"),
+        "size",
     )
-    c = cards.select(
-        F.col("name").alias("c_name"),
-        "task",
-        F.col("status").alias("c_status"),
-        "scheduled_date",
-        "completion_date",
-        "creation",
-        "total_material_cost",
-        "total_service_cost",
-    ).join(
-        placed.select(F.col("name").alias("task"), "project", F.col("path").alias("__path"), F.col("depth").alias("__depth")),
-        "task",
-    )
-    card_rows = c.select(
+    card_rows = c.withColumn("c_name", F.col("name")).select(
         "project",
-        F.concat("__path", F.array(_card_key())).alias("path"),
-        F.concat(F.lit("J::"), F.col("c_name")).alias("row_key"),
+        F.concat(F.lit("J::"), F.col("name")).alias("row_key"),
         F.concat(F.lit("T::"), F.col("task")).alias("parent_key"),
         F.lit("jobcard").alias("kind"),
-        (F.col("__depth") + 1).cast("int").alias("depth"),
-        F.col("c_name").alias("label"),
-        F.col("c_status").alias("status"),
-        F.when(F.col("c_status") == "Completed", F.lit(100.0)).otherwise(F.lit(0.0)).alias("progress"),
+        F.col("name").alias("label"),
+        "status",
+        F.when(F.col("status") == "Completed", F.lit(100.0)).otherwise(F.lit(0.0)).alias("progress"),
         F.col("scheduled_date").alias("start_date"),
         F.coalesce("completion_date", "scheduled_date").alias("end_date"),
         (n0_money("total_material_cost") + n0_money("total_service_cost")).cast(TOTAL).alias("cost"),
+        _card_key().cast(_KEY).alias("among"),
+        F.lit(1).cast("bigint").alias("size"),
+    )
+    rows = in_order(task_rows.unionByName(card_rows), "parent_key", [F.col("among").asc()])
+    rows = running_sum(rows, "parent_key", "size", "__end").withColumn("after", F.col("__end") - F.col("size") + 1)
+    nodes = rows.filter(F.col("kind") != "jobcard").select(F.col("row_key").alias("node"), F.when(F.startswith("parent_key", F.lit("T::")), F.col("parent_key")).alias("up"), "after", F.lit(1).alias("depth"))
+    start = projects.select(F.concat(F.lit("P::"), F.col("name")).alias("node"), F.lit(0).cast("bigint").alias("after"), F.lit(0).alias("depth"))
+    parents = sums_from_root(nodes).unionByName(start).select(F.col("node").alias("parent_key"), F.col("after").alias("__before"), F.col("depth").alias("__depth"))
+    below = rows.join(parents, "parent_key").select(
+        "project",
+        (F.col("__before") + F.col("after") + 1).alias("position"),
+        "row_key",
+        "parent_key",
+        "kind",
+        (F.col("__depth") + 1).alias("depth"),
+        "label",
+        "status",
+        "progress",
+        "start_date",
+        "end_date",
+        "cost",
+        (F.col("size") > 1).alias("has_children"),
     )
-    p = projects.select(
+    used = t.filter(F.col("parent_task").isNull()).select(F.col("project").alias("name"), F.lit(True).alias("has_children")).distinct()
+    top = projects.join(used, "name", "left").select(
         F.col("name").alias("project"),
-        F.array().cast(f"array<{_KEY}>").alias("path"),
+        F.lit(1).cast("bigint").alias("position"),
         F.concat(F.lit("P::"), F.col("name")).alias("row_key"),
         F.lit(None).cast("string").alias("parent_key"),
         F.lit("project").alias("kind"),
@@ -296,44 +281,14 @@ def schedule_rows(projects: DataFrame, tasks: DataFrame, cards: DataFrame, as_of
         F.col("expected_start_date").alias("start_date"),
         F.col("expected_end_date").alias("end_date"),
         F.lit(None).cast(TOTAL).alias("cost"),
+        F.coalesce("has_children", F.lit(False)).alias("has_children"),
     )
-    rows = p.unionByName(task_rows.withColumn("path", F.col("path").cast(f"array<{_KEY}>"))).unionByName(
-        card_rows.withColumn("path", F.col("path").cast(f"array<{_KEY}>"))
-    )
-    kids = rows.filter(F.col("parent_key").isNotNull()).groupBy(F.col("parent_key").alias("row_key")).agg(
-        F.lit(True).alias("has_children")
-    )
-    rows = rows.join(kids, "row_key", "left").withColumn("has_children", F.coalesce("has_children", F.lit(False)))
-    numbered = number_all(rows, [F.col("project").asc(), F.col("path").asc()], position="__g")
-    first = numbered.groupBy("project").agg(F.min("__g").alias("__first"))
-    out = numbered.join(first, "project")
-    return out.select(
-        "project",
-        (F.col("__g") - F.col("__first") + 1).cast("bigint").alias("position"),
-        "row_key",
-        "parent_key",
-        "kind",
-        "depth",
-        "label",
-        "status",
-        "progress",
-        "start_date",
-        "end_date",
-        "cost",
-        "has_children",
-    )
+    return top.unionByName(below)
 
 
 def shown_tasks(tasks: DataFrame) -> DataFrame:
     """Names of the tasks reached from a root downwards: not those below an unknown parent or on a cycle."""
-    level = tasks.filter(blank("parent_task")).select("name").distinct()
-    links = tasks.filter(filled("parent_task")).select("name", "parent_task")
-    shown = level = cut_lineage(level)
-    while not level.isEmpty():
-        below = links.join(level.select(F.col("name").alias("parent_task")), "parent_task", "left_semi").select("name").distinct()
-        level = cut_lineage(below.join(shown, "name", "left_anti"))
-        shown = shown.unionByName(level)
-    return shown
+    return sums_from_root(tasks.select(F.col("name").alias("node"), ns("parent_task").alias("up"))).withColumnRenamed("node", "name")
 
 
 def schedule_bars(projects: DataFrame, tasks: DataFrame, cards: DataFrame, only: str | None = None) -> DataFrame:

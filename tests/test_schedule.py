@@ -77,3 +77,22 @@ def test_group_tasks_count_only_without_others(spark):
     assert tuple(sc.portfolio_stats(projects, tasks, cards).first()) == (1, 0, 1, 0, 0, 2)
     assert tuple(sc.portfolio_stats(projects, tasks, cards, only="B").first()) == (1, 0, 0, 1, 0, 1)
     assert tuple(sc.portfolio_stats(projects, tasks, cards, only="C").first()) == (0, 0, 0, 0, 0, 0)
+
+
+def test_deep_trees_with_broken_links(spark):
+    """A made-up chain of 1,200 tasks in steps that don't grow with its depth, beside a cycle, an unknown parent and a parent of another project."""
+    from siteledger.sources.schemas import schema
+
+    def table(name, rows):
+        fields = schema(name)
+        return spark.createDataFrame([tuple(r.get(f) for f in fields.names) for r in rows], fields)
+
+    links = [("t0", ""), *((f"t{i}", f"t{i - 1}") for i in range(1, 1200)), ("x", "y"), ("y", "x"), ("z", "x"), ("lost", "nobody"), ("lost2", "lost")]
+    tasks = table("task", [{"name": n, "project": "P", "parent_task": up or None, "is_group": True} for n, up in links] + [{"name": "q", "project": "Q", "parent_task": "t0"}])
+    projects, cards = table("project", [{"name": "P"}, {"name": "Q"}]), table("job_card", [{"name": "c", "task": "t600"}, {"name": "d", "task": "z"}])
+    rows = {r.row_key: r for r in sc.schedule_rows(projects, tasks, cards).collect()}
+    want = ["P::P", *(f"T::t{i}" for i in range(601)), "J::c", *(f"T::t{i}" for i in range(601, 1200))]
+    assert [k for k, r in sorted(rows.items(), key=lambda x: x[1].position) if r.project == "P"] == want
+    assert [rows[k].position for k in want] == list(range(1, 1203)) and rows["J::c"].depth == 602 and rows["T::t1199"].depth == 1200
+    assert rows["P::P"].has_children and rows["T::t5"].has_children and not rows["T::t1199"].has_children and not rows["P::Q"].has_children
+    assert {r.name for r in sc.shown_tasks(tasks).collect()} == {"q", *(f"t{i}" for i in range(1200))}
