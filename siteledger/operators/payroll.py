@@ -40,7 +40,8 @@ def payroll_attendance_audit(staff: DataFrame, attendance: DataFrame) -> DataFra
         .groupBy("employee", "day")
         .agg(F.max("worked").alias("worked"), F.max("on_leave").alias("on_leave"), F.sum("slips").alias("slips"))
     )
-    sums = slip_days.join(day, ["employee", "day"]).groupBy("slip").agg(
+    # A merge join: Spark estimates the days by the size of the slips, and would broadcast a month of rows for each.
+    sums = slip_days.hint("merge").join(day, ["employee", "day"]).groupBy("slip").agg(
         F.sum("worked").alias("worked"), F.sum(F.col("on_leave") * (1 - F.col("worked"))).alias("leave"), F.max(F.col("slips") > 1).alias("twice")
     )
     n = lambda c: F.coalesce(c, F.lit(0.0))

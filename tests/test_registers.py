@@ -73,6 +73,29 @@ def test_payroll_days(spark):
     assert got == {"S1": (1.5, 1.5, 1.0, True), "S2": (0.0, 0.0, 0.0, True), "S4": (0.0, 0.0, 1.0, False)}
 
 
+def test_days_of_few_long_slips_are_not_broadcast(spark):
+    slips = spark.range(400).selectExpr(
+        "concat('S', id) AS name",
+        "'Salary Slip' AS doctype",
+        "concat('e', id) AS employee",
+        "string(null) AS leave_type",
+        "date'2014-01-01' AS from_date",
+        "date'2023-12-31' AS to_date",
+        "string(null) AS status",
+        "1 AS docstatus",
+        "3652D AS payment_days",
+    )
+    came = spark.range(400).selectExpr("concat('e', id) AS employee", "date'2021-05-05' AS attendance_date", "'Present' AS status", "1 AS docstatus")
+    limit = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(limit)
+    try:
+        spark.conf.set(limit, "64m")  # room for a row per slip, not for one per day
+        rows = payroll.payroll_attendance_audit(slips, came).collect()
+    finally:
+        spark.conf.set(limit, before)
+    assert len(rows) == 400 and {tuple(r)[3:] for r in rows} == {(1.0, 0.0, 3651.0, False)}
+
+
 @pytest.mark.parametrize("least", [0.2, 0.5, 0.75, 1.0])
 def test_suggestions_match_comparing_all_pairs(spark, least):
     titles = ["Wall brick red", "RED wall, brick!", "wall", "wall floor tile grey 12", "Über-Träger 5", "", None, "unknown words only", "floor floor"]
